@@ -1,5 +1,7 @@
 """A table of hourly level counts that daily loads keep current, late messages included."""
 
+from datetime import UTC, date, datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,12 @@ def hourly_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, f"hour_start timestamp, {COUNTS_SCHEMA}, loads bigint, last_load date", "hour_start")
 
 
+def arrived_on(messages: DataFrame, day: date) -> DataFrame:
+    """The messages that the broker received on a UTC date, by a filter that reaches the scan."""
+    midnight = datetime.combine(day, time(tzinfo=UTC))
+    return messages.where((F.col("broker_time") >= midnight) & (F.col("broker_time") < midnight + timedelta(days=1)))
+
+
 def load_days(messages: DataFrame, table: StoredTable) -> None:
     """Add whole days of messages to an `hourly_table`, as one load per UTC date of arrival, oldest first.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.times import DAY, floor_time
+from logweir.functions.times import utc_date
 from logweir.jobs import hourly
 from logweir.jobs.archive import LogArchive
 from logweir.operators import delivery, records
@@ -71,8 +71,8 @@ def incremental_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of hourly counts by daily loads, and repeat the last load as a scheduler's retry would."""
     messages, table = _messages(spark, data_dir), hourly.hourly_table(spark, work_folder(spark, "hourly"))
     hourly.load_days(messages, table)
-    last_midnight = messages.agg(floor_time(F.max("broker_time"), DAY)).scalar()
-    hourly.load_days(messages.where(F.col("broker_time") >= last_midnight), table)
+    if last_day := messages.agg(utc_date(F.max("broker_time"))).first()[0]:
+        hourly.load_days(hourly.arrived_on(messages, last_day), table)
     return table.read()
 
 
