@@ -25,20 +25,27 @@ def learn_templates(records: DataFrame, min_records: int = 3, min_variants: int
     traces of any depth agree. A word needs `min_records` occurrences to be known at all, and a place with
     `min_variants` different words in otherwise equal patterns is a variable. A null message has no template.
     """
-    lines = _lines(records.select("record_id", "message").dropDuplicates(["record_id"]))
+    lines = _lines(records.select("record_id", "message").dropDuplicates(["record_id"]), "record_id", "message")
     vocabulary = materialize(_vocabulary(lines, min_records), "vocabulary")
-    patterns = materialize(_patterns(lines, vocabulary), "line-patterns")
-    templates = _merge_variants(patterns.select("pattern").dropna().distinct(), min_variants)
-    in_order = F.array_sort(F.collect_list(F.struct("line", "template")))["template"]
-    texts = patterns.join(templates, "pattern", "left").groupBy("record_id").agg(F.array_compact(in_order).alias("lines"))
-    template = F.when(F.size("lines") > 0, F.array_join(F.array_distinct(F.array_remove("lines", "")), "\n"))
-    template_id = F.when(template.isNotNull(), F.xxhash64(template))
-    return texts.select("record_id", template_id.alias("template_id"), template.alias("template"))
+    patterns = _join_lines(_line_patterns(lines, vocabulary), "record_id", "pattern")
+    patterns = materialize(patterns, "record-patterns")
+    parts = materialize(_lines(patterns.select("pattern").dropna().distinct(), "pattern", "pattern"), "pattern-lines")
+    merged = _merge_variants(parts.select("text").distinct(), min_variants)
+    templates = materialize(_join_lines(parts.join(merged, "text"), "pattern", "template"), "templates")
+    templates = templates.select("pattern", F.xxhash64("template").alias("template_id"), "template")
+    return patterns.join(templates, "pattern", "left").drop("pattern")
 
 
-def _lines(records: DataFrame) -> DataFrame:
-    lines = records.select("record_id", F.posexplode_outer(F.split(F.lower("message"), r"[\r\n]+")).alias("line", "text"))
-    return lines.select("record_id", "line", F.trim(F.regexp_replace("text", r"\s+", " ")).alias("text"))
+def _lines(rows: DataFrame, key: str, text: str) -> DataFrame:
+    lines = rows.select(key, F.posexplode_outer(F.split(F.lower(text), "\n")).alias("line", "text"))
+    return lines.withColumn("text", F.trim(F.regexp_replace("text", r"\s{2,}|[^\S ]", " ")))
+
+
+def _join_lines(lines: DataFrame, key: str, text: str) -> DataFrame:
+    """Each key's different lines that are not blank, in order; null if it has only a null line."""
+    in_order = F.sort_array(F.collect_list(F.struct("line", text)))[text]
+    joined = F.array_join(F.array_distinct(F.array_remove(in_order, "")), "\n")
+    return lines.groupBy(key).agg(F.when(F.count(text) > 0, joined).alias(text))
 
 
 def _words(rows: DataFrame, text: str, *keep: str) -> DataFrame:
@@ -54,8 +61,8 @@ def _vocabulary(lines: DataFrame, min_records: int) -> DataFrame:
     return known.where(F.col("records") >= min_records).drop("records")
 
 
-def _patterns(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each record's different line patterns, with the first `line` that has each."""
+def _line_patterns(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each line of each record as a `pattern`, with `VARIABLE` for the words of too little spread."""
     word = F.struct("place", "word", F.coalesce("spread", F.lit(0)).alias("spread"))
     matched = (
         _words(lines, "text", "record_id", "line")
@@ -69,18 +76,18 @@ def _patterns(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
     least = F.greatest(_FIXED_RATIO * median, F.least(F.zeroifnull(F.get("spreads", 1)), F.lit(1)))
     kept = F.transform("words", lambda entry: F.when(entry["spread"] >= F.col("least"), entry["word"]).otherwise(VARIABLE))
     pattern = F.when(F.col("words")[0]["word"].isNotNull(), F.array_join(kept, " "))
-    return matched.withColumn("least", least).groupBy("record_id", pattern.alias("pattern")).agg(F.min("line").alias("line"))
+    return matched.withColumn("least", least).select("record_id", "line", pattern.alias("pattern"))
 
 
 def _merge_variants(patterns: DataFrame, min_variants: int) -> DataFrame:
-    """Each pattern's `template`. A pass only ever adds variables, so the passes come to an end."""
-    mapping = materialize(patterns.withColumn("template", F.col("pattern")), "templates")
+    """The `template` of each line pattern in `text`. A pass only ever adds variables, so the passes end."""
+    mapping = patterns.withColumn("template", F.col("text"))
     while True:
+        mapping = materialize(mapping, "line-templates")
         widened = materialize(_widen(mapping.select("template").distinct(), min_variants), "widened-templates")
         if widened.isEmpty():
             return mapping
-        merged = mapping.join(widened, "template", "left").select("pattern", F.coalesce("wider", "template").alias("template"))
-        mapping = materialize(merged, "templates")
+        mapping = mapping.join(widened, "template", "left").select("text", F.coalesce("wider", "template").alias("template"))
 
 
 def _widen(templates: DataFrame, min_variants: int) -> DataFrame:

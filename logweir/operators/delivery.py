@@ -156,9 +156,9 @@ def lateness_loss(
 def clock_skew(messages: DataFrame, tolerance: Duration = LATENESS) -> DataFrame:
     """Each server's lag from a log's own time to its arrival, and whether its median is out of tolerance."""
     logs = timed_messages(messages.where(F.col("server_id").isNotNull()))
-    lags = exact_median(materialize(logs.select("server_id", _lag()), "lags"), "server_id", "lag_us")
+    lags = materialize(logs.select("server_id", _lag(), "msg_offset"), "lags")
     median, limit = F.col("median"), times.to_seconds(tolerance) * MICROS
-    return lags.select(
+    return exact_median(lags, "server_id", "lag_us", tie_break="msg_offset").select(
         "server_id",
         F.col("rows").alias("messages"),
         F.col("least").alias("min_lag_us"),

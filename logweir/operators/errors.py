@@ -66,19 +66,13 @@ def warnings_before_errors(logs: DataFrame, recent: Duration = "30 seconds") ->
     time and at the start of the recent past, and takes the difference.
     """
     is_warning, at, time = F.col("is_warning"), F.col("at"), F.col("event_time")
-
-    def readings(rows: DataFrame) -> DataFrame:
-        moments = F.when(is_warning == 1, F.array(time)).otherwise(
-            F.array(time, times.shift(time, -times.to_seconds(recent)))
-        )
-        return rows.withColumn("at", F.explode(moments))
-
     records = logs.where(is_level("WARN", "ERROR")).select(
         "record_id", "server_id", time, is_level("WARN").cast("int").alias("is_warning")
     )
+    both_ends = F.array(time, times.shift(time, -times.to_seconds(recent)))
+    readings = records.withColumn("at", F.explode(F.when(is_warning == 1, F.array(time)).otherwise(both_ends)))
     # At equal times errors come first, so that they see only strictly earlier warnings.
-    order = ["at", "is_warning", "record_id"]
-    series = Series.balanced(readings(records.distinct()), ["server_id"], order, like=readings(records)).preceding(
+    series = Series.balanced(readings, ["server_id"], ["at", "is_warning", "record_id"], distinct=True).preceding(
         warnings=total(is_warning),
         warned_at=greatest(F.when(is_warning == 1, at)),
         warning_id=latest(F.when(is_warning == 1, F.col("record_id"))),

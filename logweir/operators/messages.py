@@ -17,12 +17,9 @@ ROUTINE_LEVELS = ("DEBUG", "INFO")
 
 
 def server_series(logs: DataFrame, *columns: Column | str) -> Series:
-    """Each server's distinct records in order of time and id, with the given further columns.
-
-    Copies are dropped by an aggregation, so even a flood of them shrinks before the shuffle.
-    """
+    """Each server's distinct records in order of time and id, with the given further columns."""
     rows = logs.select("server_id", "event_time", "record_id", *columns)
-    return Series.balanced(rows.distinct(), ["server_id"], ["event_time", "record_id"], like=rows)
+    return Series.balanced(rows, ["server_id"], ["event_time", "record_id"], distinct=True)
 
 
 def message_templates(logs: DataFrame) -> DataFrame:

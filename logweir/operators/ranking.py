@@ -5,10 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.operators.series import SLICE, Series, so_far
-
-# Values within about 3 % of each other share a band, and all 64-bit integers fit in fewer than 3,000 bands.
-_BANDS_PER_E_FOLD = 32
+from logweir.operators.series import Series, so_far
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -20,36 +17,29 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Per key: the number of `rows`, and the `least`, lower `median` and `greatest` of an integer column.
+def exact_median(rows: DataFrame, key: str, value: str, tie_break: str) -> DataFrame:
+    """Per key: the number of `rows`, and the `least`, lower `median` and `greatest` of a column.
 
-    Spark's own `median` gathers all values of a key in one buffer. Here a histogram finds the bin that
-    holds each median, and only that bin's values are ordered. Bins never cross the slices of a `Series`,
-    so they stay small however the values crowd. `rows` is read several times.
+    Spark's own `median` gathers all values of a key in one buffer. Here the sizes of a key's slices show
+    which of them holds the median, and only that one is ranked. `tie_break` spreads equal values over
+    slices. `rows` is read several times.
     """
-    number = F.col(value).cast("double")
-    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
-    binned = Series.balanced(rows.select(key, value), [key], [value]).rows.withColumn("band", band)
-    bin_key, whole = [key, SLICE, "band"], Window.partitionBy(key)
-    bins = binned.groupBy(*bin_key).agg(F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high"))
-    bins = bins.withColumns(
+    series, whole = Series.balanced(rows, [key], [value, tie_break]), Window.partitionBy(key)
+    slices = series.rows.groupBy(*series.group).agg(
+        F.count("*").alias("size"), F.min(value).alias("least"), F.max(value).alias("greatest")
+    )
+    slices = slices.withColumns(
         {
             "rows": F.sum("size").over(whole),
-            "least": F.min("low").over(whole),
-            "greatest": F.max("high").over(whole),
-            "below": F.sum("size").over(so_far(whole.orderBy("low"))) - F.col("size"),
+            "least": F.min("least").over(whole),
+            "greatest": F.max("greatest").over(whole),
+            "below": F.sum("size").over(so_far(series.across_slices)) - F.col("size"),
         }
     )
-    middle_bins = bins.withColumn("wanted", F.shiftright(F.col("rows") + 1, 1) - F.col("below")).where(
-        F.col("wanted").between(1, F.col("size"))
-    )
-    summary = [key, "rows", "least", "greatest"]
+    wanted = F.shiftright(F.col("rows") + 1, 1) - F.col("below")
     return (
-        binned.join(middle_bins, bin_key)
-        .groupBy(*summary, "wanted", value)
-        .agg(F.count("*").alias("size"))
-        .withColumn("reached", F.sum("size").over(so_far(whole.orderBy(value))))
-        .where(F.col("reached") >= F.col("wanted"))
-        .groupBy(*summary)
-        .agg(F.min(value).alias("median"))
+        series.rows.join(slices.where(wanted.between(1, F.col("size"))), series.group)
+        .withColumn("place", F.row_number().over(series.within_slice))
+        .where(F.col("place") == wanted)
+        .select(key, "rows", "least", F.col(value).alias("median"), "greatest")
     )

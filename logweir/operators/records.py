@@ -18,19 +18,19 @@ EVENT_LEVELS = {"click": "DEBUG", "view": "INFO", "purchase": "INFO", "signup":
 def decode_messages(messages: DataFrame, with_message: bool = True) -> DataFrame:
     """Add the payload's `epoch_seconds`, `log_level` and `message` to every message.
 
-    `well_formed` tells whether `msg_value` is a UTF-8 JSON object; if not, all fields are null. Jobs that
-    only count pass `with_message=False`, which lets the parser skip the text.
+    All fields are null unless `msg_value` is a JSON object. Stray bytes inside a string do not cost a log its
+    count, but `well_formed` is true only for valid UTF-8. Jobs that only count pass `with_message=False`,
+    which lets the parser skip the text.
     """
     columns = {"timestamp": "epoch_seconds", "level": "log_level", **({"message": "message"} if with_message else {})}
-    decoded = payloads.decode_json(payloads.payload_text(F.col("msg_value")), list(columns))
-    payload = F.col("payload")
+    text, payload = F.col("msg_value").cast("string"), F.col("payload")
     # The parser can give fields from the sound part of a broken payload, so doubtful ones get a second look.
     doubtful = payload[payloads.DOUBTFUL]
-    well_formed = payload.isNotNull() & (doubtful.isNull() | payloads.is_json_object(doubtful))
-    fields = {column: F.when(well_formed, payload[field]) for field, column in columns.items()}
+    is_object = payload.isNotNull() & (doubtful.isNull() | payloads.is_json_object(doubtful))
+    fields = {column: F.when(is_object, payload[field]) for field, column in columns.items()}
     # A filter on a projected field would be given its own copy of the parser. Behind a generator it is not.
-    exploded = messages.withColumn("payload", F.explode(F.array(decoded)))
-    return exploded.withColumns({**fields, "well_formed": well_formed}).drop("payload")
+    exploded = messages.withColumn("payload", F.explode(F.array(payloads.decode_json(text, list(columns)))))
+    return exploded.withColumns({**fields, "well_formed": is_object & F.is_valid_utf8(text)}).drop("payload")
 
 
 def with_event_time(records: DataFrame) -> DataFrame:

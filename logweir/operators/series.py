@@ -7,11 +7,14 @@ those of the plain window, wherever the cuts fall.
 """
 
 import json
+import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from logweir.functions.times import DAY, slot_of
 
@@ -73,20 +76,33 @@ class Series:
 
     @classmethod
     def balanced(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        distinct: bool = False,
+        like: DataFrame | None = None,
     ) -> "Series":
-        """Slice at quantiles of keys and order, so that neither a busy key nor a burst fills a task.
+        """Slice the long sequences at quantiles, so that neither a busy key nor a burst fills a task.
 
-        Keys and order are numbers or timestamps. The quantiles are estimated now, from `like` if that is
-        a cheaper table of the same shape, and become constants of the plan: a retried task cuts alike.
+        Keys and order are numbers or timestamps. The quantiles are estimated now, from `like` if that is a
+        cheaper table of the same shape, and become constants of the plan, so a retried task cuts alike.
+        With `distinct`, rows at the same position are copies, of which one is kept.
         """
         types = dict(rows.dtypes)
         parts = [(F.unix_micros(c) if types[c] == "timestamp" else F.col(c)).alias(c) for c in (*keys, *order)]
         positions = (rows if like is None else like).select(*parts)
-        cuts = _quantiles(positions)
-        cut_array = F.from_json(F.lit(json.dumps(cuts)), f"array<{positions.schema.simpleString()}>")
-        may_span = parts[0].isin(sorted({cut[keys[0]] for cut in cuts})) if keys else F.lit(True)
-        return cls(rows.withColumn(SLICE, _rank(F.struct(*parts), cut_array, len(cuts))), keys, order, may_span)
+        quantiles = _quantiles(positions)
+        # A sequence that holds at most one quantile is shorter than two slices, and stays whole.
+        held = Counter(quantile[: len(keys)] for quantile in quantiles)
+        cuts = sorted({quantile for quantile in quantiles if held[quantile[: len(keys)]] > 1})
+        may_span = parts[0].isin(sorted({cut[0] for cut in cuts})) if keys else F.lit(True)
+
+        # Copies are dropped in the slices' own sort, unless one row has so many that it repeats as a quantile.
+        flooded = distinct and len(set(quantiles)) < len(quantiles)
+        sliced = _with_slice(rows.distinct() if flooded else rows, F.struct(*parts), cuts, positions.schema)
+        series = cls(sliced, keys, order, may_span)
+        return series._without_copies() if distinct and not flooded else series
 
     @property
     def group(self) -> list[str]:
@@ -145,10 +161,17 @@ class Series:
         def crosses_cut(window: WindowSpec) -> Column:
             return continues(window) & (F.lag(SLICE).over(window) != F.col(SLICE))
 
-        pieces = fold(self.rows, self.group, continues)
+        whole = fold(self.rows.where(~self.may_span), self.group, continues)
+        pieces = fold(self.rows.where(self.may_span), self.group, continues)
         # Inner pieces are complete and stay spread by slice. Edge pieces, two per slice, meet under null.
         pieces = pieces.withColumn("inside", F.when((F.col("run") > 1) & ~F.col("is_last"), F.col(SLICE)))
-        return fold(pieces, [*self.keys, "inside"], crosses_cut).select(*self.keys, *aggregates)
+        joined = fold(pieces, [*self.keys, "inside"], crosses_cut)
+        return whole.select(*self.keys, *aggregates).unionByName(joined.select(*self.keys, *aggregates))
+
+    def _without_copies(self) -> "Series":
+        position = F.struct(*self.order)
+        marked = self.rows.withColumn("is_copy", F.lag(position).over(self.within_slice).eqNullSafe(position))
+        return replace(self, rows=marked.where(~F.col("is_copy")).drop("is_copy"))
 
 
 def earlier(window: WindowSpec) -> WindowSpec:
@@ -161,17 +184,23 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _quantiles(positions: DataFrame) -> list[dict]:
+def _quantiles(positions: DataFrame) -> list[Row]:
     """Fewer than `MAX_SLICES` ascending positions that split the rows about evenly."""
     tasks = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probes = min(tasks * _SLICES_PER_TASK, MAX_SLICES) * _PROBES_PER_SLICE
     drawn = sorted(positions.sample(min(1.0, probes / max(positions.count(), 1)), seed=0).collect())
-    return [cut.asDict() for cut in sorted(set(drawn[_PROBES_PER_SLICE:probes:_PROBES_PER_SLICE]))]
+    step = max(_PROBES_PER_SLICE, math.ceil(len(drawn) / MAX_SLICES))
+    return drawn[step::step]
 
 
-def _rank(position: Column, cuts: Column, count: int) -> Column:
-    """How many of the `count` ascending cuts lie at or before `position`, by binary search."""
-    steps = F.lit([2**power for power in range(count.bit_length(), -1, -1)])
-    return F.aggregate(
-        steps, F.lit(0), lambda rank, step: F.when(F.get(cuts, rank + step - 1) <= position, rank + step).otherwise(rank)
-    )
+def _with_slice(rows: DataFrame, position: Column, cuts: list[Row], cut_type: StructType) -> DataFrame:
+    """Add `SLICE`, the number of ascending cuts at or before `position`, one binary digit at a time.
+
+    Plain projections, unlike a loop in a higher-order function, stay inside generated code.
+    """
+    rows = rows.withColumn(SLICE, F.lit(0))
+    for digit in reversed(range(len(cuts).bit_length())):
+        middles = json.dumps([cut.asDict() for cut in cuts[2**digit - 1 :: 2 * 2**digit]])
+        middle = F.get(F.from_json(F.lit(middles), ArrayType(cut_type)), F.col(SLICE))
+        rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(middle <= position, 1).otherwise(0))
+    return rows
