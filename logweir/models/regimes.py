@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.levels import COUNT_COLUMNS, LEVELS, count_name, is_level
@@ -44,13 +44,13 @@ def estimate_level_mixes(logs: DataFrame, iterations: int = 10) -> DataFrame:
 
 
 def _improve(observed: DataFrame, fit: Mapping[str, tuple[float, Mix]]) -> dict[str, tuple[float, Mix]]:
-    log_odds = _log_likelihood(*fit["wave"]) - _log_likelihood(*fit["calm"])
-    shared = observed.withColumns(
-        {"calm": F.col("times") / (1 + F.exp(log_odds)), "wave": F.col("times") / (1 + F.exp(-log_odds))}
+    (calm_weight, calm_mix), (wave_weight, wave_mix) = fit["calm"], fit["wave"]
+    evidence = (F.col(count_name(level)) * (_log(wave_mix[level]) - _log(calm_mix[level])) for level in LEVELS)
+    shared = observed.withColumn("log_odds", sum(evidence, _log(wave_weight) - _log(calm_weight))).selectExpr(
+        "*", "times / (1 + exp(log_odds)) AS calm", "times / (1 + exp(-log_odds)) AS wave"
     )
-    sums = shared.agg(
-        *(F.array(F.sum(regime), *(F.sum(F.col(regime) * F.col(name)) for name in COUNT_COLUMNS)) for regime in fit)
-    ).first()
+    totals = [", ".join(f"sum({regime} * {factor})" for factor in ("1", *COUNT_COLUMNS)) for regime in fit]
+    sums = shared.selectExpr(*(f"array({columns})" for columns in totals)).first()
     all_intervals = sum(intervals for intervals, *_ in sums)
     improved = {}
     for regime, (intervals, *counts) in zip(fit, sums):
@@ -60,8 +60,5 @@ def _improve(observed: DataFrame, fit: Mapping[str, tuple[float, Mix]]) -> dict[
     return improved
 
 
-def _log_likelihood(weight: float, mix: Mix) -> Column:
-    def log(probability: float) -> float:
-        return math.log(probability) if probability else _IMPOSSIBLE
-
-    return sum((F.col(count_name(level)) * log(mix[level]) for level in LEVELS), F.lit(log(weight)))
+def _log(probability: float) -> float:
+    return math.log(probability) if probability else _IMPOSSIBLE

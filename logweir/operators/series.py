@@ -96,7 +96,7 @@ class Series:
         # A sequence that holds at most one quantile is shorter than two slices, and stays whole.
         held = Counter(quantile[: len(keys)] for quantile in quantiles)
         cuts = sorted({quantile for quantile in quantiles if held[quantile[: len(keys)]] > 1})
-        may_span = parts[0].isin(sorted({cut[0] for cut in cuts})) if keys else F.lit(True)
+        may_span = parts[0].isin(sorted({cut[0] for cut in cuts})) if keys else F.lit(bool(cuts))
 
         # Copies are dropped in the slices' own sort, unless one row has so many that it repeats as a quantile.
         flooded = distinct and len(set(quantiles)) < len(quantiles)

@@ -55,14 +55,13 @@ def frequent_messages(records: DataFrame, share: float = 0.001) -> DataFrame:
             F.count("*").alias("records"),
             F.call_function("approx_top_k_accumulate", F.col("message"), F.lit(counters)).alias("sketch"),
         )
+        # Without a key, Spark would make a sketch of an empty partition, which it then cannot serialize.
+        .groupBy(F.col("records") > 0)
         .agg(
             F.sum("records").alias("total_records"),
             F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters)).alias("sketch"),
         )
     )
     items = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(counters))
-    return (
-        merged.where(F.col("total_records") > 0)
-        .select(F.inline(items).alias("message", "estimated_records"), "total_records")
-        .where(F.col("estimated_records") >= 0.75 * share * F.col("total_records"))
-    )
+    estimates = merged.select(F.inline(items).alias("message", "estimated_records"), "total_records")
+    return estimates.where(F.col("estimated_records") >= 0.75 * share * F.col("total_records"))

@@ -18,6 +18,9 @@ MESSAGE_SCHEMA = (
     "broker_time timestamp, server_id bigint"
 )
 
+# A row group is the least that one task can read, and decoding payloads takes far longer than reading them.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
+
 
 class Topic(Protocol):
     """What jobs need from a topic."""
@@ -128,12 +131,12 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         if self._filled_by_stream():
             raise ValueError(f"{self.path} is filled by a stream and cannot take a table")
-        messages.write.mode("append").parquet(self.path)
+        messages.write.mode("append").options(**SMALL_ROW_GROUPS).parquet(self.path)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         if not self._filled_by_stream() and storage.last_matching_name(self.spark, f"{self.path}/*.parquet"):
             raise ValueError(f"{self.path} is filled by tables and cannot take a stream")
-        return messages.writeStream.format("parquet").option("path", self.path)
+        return messages.writeStream.format("parquet").options(path=self.path, **SMALL_ROW_GROUPS)
 
     def _filled_by_stream(self) -> bool:
         return storage.exists(self.spark, f"{self.path}/_spark_metadata")

@@ -1,9 +1,9 @@
 """The live job: count the log topic's levels in sliding event-time windows, and serve what changes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,6 +34,9 @@ class LiveJob:
     deduplicate: count a message once however often its sender delivered it.
     on_error: 'raise' or 'skip', for a failed write to the serving table.
     console_rows: how many changed windows to print per batch; 0 prints nothing.
+    state_partitions: how many tasks share the state, fixed by the first start on a checkpoint. Each writes
+        a file per batch, and counts reach them already added up, so the default is a sixteenth of the
+        session's shuffle partitions. Deduplication, whose state grows with the traffic, takes them all.
     """
 
     length: Duration = WINDOW_LENGTH
@@ -45,6 +48,7 @@ class LiveJob:
     deduplicate: bool = False
     on_error: str = "raise"
     console_rows: int = 0
+    state_partitions: int | None = None
 
     def counts(self, messages: DataFrame) -> DataFrame:
         """The running level counts per window. Payloads without a usable time are passed over."""
@@ -54,9 +58,11 @@ class LiveJob:
         logs = drop_resends(logs, self.lateness) if self.deduplicate else with_lateness(logs, self.lateness)
         return windowed_level_counts(logs, self.length, self.slide, self.levels)
 
-    def append_to(self, messages: DataFrame, serving: ServingTable, checkpoint: str) -> StreamingQuery:
+    def append_to(
+        self, messages: DataFrame, serving: ServingTable, checkpoint: str, after_batch: Callable[[], None] | None = None
+    ) -> StreamingQuery:
         """Append a new revision of every changed window to the serving table."""
-        return self._start(messages, serving.append, checkpoint)
+        return self._start(messages, serving.append, checkpoint, after_batch)
 
     def upsert_into(self, messages: DataFrame, windows: StoredTable, checkpoint: str) -> StreamingQuery:
         """Keep a `window_table` at one row per window, replacing changed ones with the outcome 'streamed'."""
@@ -72,8 +78,8 @@ class LiveJob:
             raise ValueError("without a lateness limit no window ever closes")
         writer = self.counts(messages).writeStream.outputMode("append").format("parquet").option("path", folder)
         # Windows that the last input closed are written by one more batch, which has no input.
-        settings = {**self._state_settings(), "spark.sql.streaming.noDataMicroBatches.enabled": "true"}
-        with session_settings(messages.sparkSession, settings):
+        spark, flush = messages.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+        with session_settings(spark, {**self._state_settings(spark), **flush}):
             return launch(writer, checkpoint, self.every)
 
     def quarantine_future(self, messages: DataFrame, quarantine: Topic, checkpoint: str) -> StreamingQuery:
@@ -83,10 +89,16 @@ class LiveJob:
         future = timed_messages(messages).where(is_future_dated(self.lead)).select(messages.columns)
         return launch(quarantine.stream_writer(future), checkpoint, self.every)
 
-    def _start(self, messages: DataFrame, store: Sink, checkpoint: str) -> StreamingQuery:
+    def _start(
+        self, messages: DataFrame, store: Sink, checkpoint: str, after_batch: Callable[[], None] | None = None
+    ) -> StreamingQuery:
         sinks = [console_sink(self.console_rows)] if self.console_rows else []
-        with session_settings(messages.sparkSession, self._state_settings()):
-            return fan_out(self.counts(messages), [*sinks, guarded(store, self.on_error)], checkpoint, self.every)
-
-    def _state_settings(self) -> dict[str, str]:
-        return LARGE_STATE if self.deduplicate else {}
+        sinks.append(guarded(store, self.on_error))
+        with session_settings(messages.sparkSession, self._state_settings(messages.sparkSession)):
+            return fan_out(self.counts(messages), sinks, checkpoint, self.every, after_batch=after_batch)
+
+    def _state_settings(self, spark: SparkSession) -> dict[str, str]:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        default = tasks if self.deduplicate else max(tasks // 16, min(tasks, 4))
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions or default)}
+        return {**partitions, **LARGE_STATE} if self.deduplicate else partitions

@@ -5,33 +5,41 @@ fixes the cuts, so that settings can be tried on past traffic with repeatable re
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.times import utc_date
-from logweir.session import session_settings
 from logweir.sources import storage
 from logweir.sources.serving import ServingTable
-from logweir.sources.topics import FolderTopic
+from logweir.sources.topics import SMALL_ROW_GROUPS, FolderTopic
 from logweir.streaming.live import LiveJob
 
 
 def replay_by_day(job: LiveJob, messages: DataFrame, serving: ServingTable) -> list[date]:
     """Stream messages through `job`, one batch per UTC date of arrival. Returns the date of each batch."""
-    if job.every is not None:
-        raise ValueError("a replay needs a job that ends by itself (every=None)")
     spark = messages.sparkSession
     folder = storage.work_folder(spark, "replay")
-    messages.withColumn("day", utc_date("broker_time")).write.partitionBy("day").parquet(f"{folder}/waiting")
+    needed = messages.columns if job.deduplicate else ["msg_value", "broker_time"]
+    by_day = messages.select(*needed, utc_date("broker_time").alias("day")).write.partitionBy("day")
+    by_day.options(**SMALL_ROW_GROUPS).parquet(f"{folder}/waiting")
     days = [name.removeprefix("day=") for name in storage.matching_names(spark, f"{folder}/waiting/day=*")]
-    topic = FolderTopic(spark, f"{folder}/topic", {"recursiveFileLookup": "true"})
-    # A batch without input between two days would move the watermark on early.
-    with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        for day in days:
+    topic, waiting = FolderTopic(spark, f"{folder}/topic", {"recursiveFileLookup": "true"}), iter(days)
+
+    def deliver_next_day() -> None:
+        if day := next(waiting, None):
             storage.move(spark, f"{folder}/waiting/day={day}", f"{topic.path}/{day}")
-            job.append_to(topic.subscribe(), serving, f"{folder}/checkpoint").awaitTermination()
+
+    # Each day lands as the batch before it ends, so the stream never finds half a day, or two, or a pause.
+    if days:
+        deliver_next_day()
+        query = replace(job, every=0).append_to(topic.subscribe(), serving, f"{folder}/progress", deliver_next_day)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
     return [date.fromisoformat(day) for day in days]
 
 

@@ -17,12 +17,14 @@ Sink = Callable[[DataFrame, Load], None]
 
 ERROR_POLICIES = ("raise", "skip")
 
-# For streams whose state grows with the fleet or the traffic: keep it off the heap, and upload only changes.
+# For streams whose state grows with the fleet or the traffic: keep it off the heap, upload only changes,
+# and spare the extra lookup per write that counting its rows would take.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -45,17 +47,19 @@ def fan_out(
     sinks: Sequence[Sink],
     checkpoint: str,
     every: Duration | None = TRIGGER,
-    summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    summarize: Callable[[DataFrame], DataFrame] | None = None,
+    after_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Start a stream that gives each batch's changed rows, or what `summarize` makes of them, to all sinks.
 
-    The sinks share one read of the source and one state, so they agree, and if one fails all stop.
+    The sinks share one read of the source and one state, so they agree, and if one fails all stop. They
+    are not called for a batch without rows; `after_batch` is called for every batch.
     """
     # The query's id lasts as long as its checkpoint, and so tells a resumed stream from one that starts over.
     query_id: Future[str] = Future()
 
     def deliver(batch: DataFrame, number: int) -> None:
-        rows = summarize(batch).persist()
+        rows = (summarize(batch) if summarize else batch).persist()
         try:
             # Counting also commits the batch's state, which Spark demands even if every sink then skips it.
             if rows.count():
@@ -63,6 +67,8 @@ def fan_out(
                     sink(rows, Load(query_id.result(), number))
         finally:
             rows.unpersist()
+        if after_batch:
+            after_batch()
 
     query = launch(stream.writeStream.outputMode("update").foreachBatch(deliver), checkpoint, every)
     query_id.set_result(query.id)

@@ -1,5 +1,7 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with DuckDB's, and looking at plans."""
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -7,16 +9,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("topic_messages", "log_records", "log_data", "wave_labels", "level_aliases", "events")
-
 
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
     """Run a statement over the tables of a data folder, in a zone other than UTC."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'Asia/Kolkata'")
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
@@ -43,3 +42,10 @@ def _canonical(table: pa.Table) -> pa.Table:
     table = table.cast(pa.schema(zip(table.column_names, types)))
     exact_first = sorted(table.column_names, key=lambda name: pa.types.is_floating(table[name].type))
     return table.sort_by([(name, "ascending") for name in exact_first])
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text of a DataFrame's physical plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from logweir.session import build_session
+from logweir.sources.topics import FolderTopic
+from tests import made_up
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +32,34 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    """A data folder with a week of realistic logs."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A data folder full of skew, ties, copies and odd values."""
+    return made_up.write_folder(tmp_path_factory.mktemp("awkward"), made_up.awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """A data folder whose tables have no rows."""
+    return made_up.write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def topic(spark, tmp_path) -> FolderTopic:
+    """An empty topic on which every file that `made_up.land` adds is one micro-batch."""
+    (tmp_path / "topic_messages.parquet").mkdir()
+    return FolderTopic(spark, str(tmp_path / "topic_messages.parquet"), {"maxFilesPerTrigger": "1"})
+
+
+@pytest.fixture
+def progress(tmp_path) -> str:
+    """A new checkpoint folder."""
+    return str(tmp_path / "progress")

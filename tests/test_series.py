@@ -1,0 +1,89 @@
+"""Sliced series must give what a plain loop gives, and must spread any kind of hot spot."""
+
+import itertools
+import random
+import statistics
+
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from logweir.operators.components import nearby_components
+from logweir.operators.ranking import exact_median
+from logweir.operators.series import Series, greatest, latest, total
+from logweir.session import session_settings
+from tests.compare import physical_plan
+from tests.made_up import plain
+
+
+def numbers(spark, rows, *names):
+    return spark.createDataFrame(pa.table(list(zip(*rows)), names=list(names)))
+
+
+@pytest.fixture(scope="module")
+def sequences():
+    draw = random.Random(3)
+    keys = [0] * 2000 + [draw.randint(-40, 40) for _ in range(1000)]
+    values = itertools.chain.from_iterable([draw.choice([None, 1, 5, -2])] * draw.choice([1, 1, 2, 300]) for _ in keys)
+    return sorted((key, step, value) for step, (key, value) in enumerate(zip(keys, values)))
+
+
+@pytest.mark.parametrize("tasks", ["1", "8", "64"])
+def test_running_values_and_runs_do_not_depend_on_the_cuts(spark, sequences, tasks):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+        series = Series.balanced(numbers(spark, sequences, "key", "step", "value"), ["key"], ["step"])
+    value, running, runs = F.col("value"), [], []
+    for _, rows in itertools.groupby(sequences, lambda row: row[0]):
+        seen = []
+        for row in rows:
+            running.append((*row, sum(seen), max(seen, default=None), seen[-1] if seen else None))
+            seen += [] if row[2] is None else [row[2]]
+    for (key, same), rows in itertools.groupby(sequences, lambda row: (row[0], row[2])):
+        steps = [row[1] for row in rows]
+        runs.append((key, steps[0], same, len(steps)))
+
+    result = series.preceding(sum=total(value), max=greatest(value), last=latest(value)).rows
+    assert plain(result.select("key", "step", "value", "sum", "max", "last")) == running
+    folded = series.with_columns(size=F.lit(1)).fold_runs(
+        lambda window: F.lag(value).over(window).eqNullSafe(value),
+        step=F.min("step"),
+        value=F.max(value),
+        size=F.sum("size"),
+    )
+    assert plain(folded) == runs
+
+
+def test_a_hot_key_at_one_instant_is_spread_over_slices(spark):
+    hot = F.col("id") % 3 == 0
+    rows = spark.range(90_000).select("id", *(F.when(hot, 7).otherwise(F.col("id") % 500).alias(c) for c in ("key", "time")))
+    series = Series.balanced(rows, ["key"], ["time", "id"])
+    assert series.rows.groupBy(*series.group).count().agg(F.max("count")).first()[0] < 90_000 / 16
+
+
+def test_without_a_long_sequence_the_plan_is_a_plain_window(spark):
+    rows = spark.range(20_000).select("id", (F.col("id") % 5000).alias("key"))
+    plan = physical_plan(Series.balanced(rows, ["key"], ["id"], distinct=True).preceding(n=total(F.lit(1))).rows)
+    assert plan.count(") Exchange") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize("copies, shuffles", [(2, 1), (3000, 2)])
+def test_only_a_flood_of_copies_costs_a_shuffle(spark, sequences, copies, shuffles):
+    rows = numbers(spark, sequences + sequences[500:501] * copies, "key", "step", "value")
+    series = Series.balanced(rows, ["key"], ["step"], distinct=True)
+    assert plain(series.rows.select("key", "step", "value")) == sequences
+    assert physical_plan(series.rows.select(F.row_number().over(series.within_slice))).count(") Exchange") == shuffles
+
+
+def test_exact_median_with_crowded_values(spark, sequences):
+    rows = [(key, step, step % 7 if value is None else value * 10**15) for key, step, value in sequences]
+    groups = {key: [row[2] for row in group] for key, group in itertools.groupby(rows, lambda row: row[0])}
+    expected = [(key, len(v), min(v), statistics.median_low(v), max(v)) for key, v in groups.items()]
+    assert plain(exact_median(numbers(spark, rows, "key", "step", "value"), "key", "value", "step")) == expected
+
+
+def test_components_that_interleave_across_many_blocks(spark):
+    # Three chains with steps of 3. Two of them join at the far end, and the third breaks in the middle.
+    links = [(node, node) for node in range(600)] + [(node, node - 3) for node in range(3, 600) if node != 302]
+    links.append((598, 597))
+    expected = [(node, 0 if node % 3 < 2 else 2 if node < 302 else 302) for node in range(600)]
+    assert plain(nearby_components(numbers(spark, links, "node", "other"), reach=3, block=10)) == expected
