@@ -140,7 +140,9 @@ def _option(text: str) -> tuple[str, str]:
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each sets `command` to the function that runs it."""
     topic = argparse.ArgumentParser(add_help=False)
-    topic.add_argument("--option", type=_option, action="append", default=[], metavar="NAME=VALUE", help="for the topic")
+    topic.add_argument(
+        "--option", type=_option, action="append", default=[], metavar="NAME=VALUE", help="for the topic's connector"
+    )
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="write all rows to this new Parquet folder instead of printing some")
     output.add_argument("--rows", type=int, default=50, help="rows to print (default: 50)")

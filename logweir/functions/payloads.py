@@ -45,6 +45,14 @@ def encode_key(epoch_seconds: Column) -> Column:
     return F.regexp_replace(six_places, r"0{1,5}$", "")
 
 
+def message_fingerprint() -> Column:
+    """A SHA-256 digest of a message's sender, key and payload. A message that is sent again has the same one."""
+    # The lengths keep null apart from empty, and the end of a key from the start of a payload.
+    parts = ("msg_key", "msg_value")
+    head = F.array("server_id", *(F.octet_length(part) for part in parts)).cast("string").cast("binary")
+    return F.unhex(F.sha2(F.concat(head, *(F.coalesce(part, F.lit(b"")) for part in parts)), 256))
+
+
 def payload_size(payload: Column | str) -> Column:
     """The length of a payload in bytes, 0 for null."""
     return F.coalesce(F.octet_length(payload), F.lit(0)).cast("long")

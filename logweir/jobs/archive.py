@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from logweir.functions.levels import LEVELS, is_level
 from logweir.functions.payloads import payload_size
 from logweir.functions.times import ALLOWED_LEAD, Duration, utc_date
+from logweir.operators.lookup import lookup
 from logweir.operators.records import is_future_dated, parse_logs
 from logweir.sources.stored import StoredTable
 
@@ -45,6 +46,7 @@ class LogArchive:
     def add(self, messages: DataFrame, lead: Duration = ALLOWED_LEAD) -> None:
         """Validate and store the messages that lie beyond the last archived offset of their partition."""
         marks = self.stored.version().marks
+        # One number per partition of the topic, as in a stream's checkpoint.
         ends = dict(messages.groupBy("partition_id").agg(F.max("msg_offset")).collect())
         spans = [
             {"partition_id": partition, "after": marks.get(_mark(partition), -1), "until": end}
@@ -53,8 +55,8 @@ class LogArchive:
         spans = [span for span in spans if span["until"] > span["after"]]
         if not spans:
             return
-        # One row per partition of the topic.
-        pending = messages.join(messages.sparkSession.createDataFrame(pa.Table.from_pylist(spans)), "partition_id")
+        span_table = messages.sparkSession.createDataFrame(pa.Table.from_pylist(spans))
+        pending = lookup(messages, span_table, ["partition_id"], spread_by=["msg_offset"])
         logs = parse_logs(pending.where(F.col("msg_offset").between(F.col("after") + 1, F.col("until"))))
         judged = logs.withColumns({"reason": rejection_reason(lead), "payload_bytes": payload_size("msg_value")})
         valid = F.col("reason").isNull()

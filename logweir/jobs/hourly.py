@@ -17,7 +17,8 @@ from logweir.sources.stored import Load, StoredTable
 
 def hourly_table(spark: SparkSession, path: str) -> StoredTable:
     """One row per hour of event time: its counts, how many loads added to it, and the date of the last."""
-    return StoredTable(spark, path, f"hour_start timestamp, {COUNTS_SCHEMA}, loads bigint, last_load date", "hour_start")
+    schema = f"hour_start timestamp, {COUNTS_SCHEMA}, loads bigint, last_load date"
+    return StoredTable(spark, path, schema, "hour_start")
 
 
 def arrived_on(messages: DataFrame, day: date) -> DataFrame:

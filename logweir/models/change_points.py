@@ -21,7 +21,7 @@ _SQUARED_NORMAL_P90 = 2.706
 _LEAST_NOISE = 1e-6
 
 
-def error_share_stretches(windows: DataFrame, min_length: Duration = "10 minutes", strictness: float = 2.0) -> DataFrame:
+def error_share_stretches(windows: DataFrame, min_length: Duration = "10 minutes", strictness: float = 2) -> DataFrame:
     """Split a `served_timeline` into stretches of steady error share, each a 'regression' or 'recovery'.
 
     The split minimises the weighted squared deviation from each stretch's mean, plus a penalty per cut of

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.times import HOUR, slot_of, slot_start
+from logweir.functions.times import DAY, HOUR, slot_of, slot_start
 from logweir.sources.storage import materialize
 
 logger = logging.getLogger(__name__)
@@ -16,9 +16,8 @@ _STORM_FACTOR = 3
 
 def hourly_volume(messages: DataFrame) -> DataFrame:
     """Messages per partition, `day` since the epoch and `hour` of that day, in UTC."""
-    hours = messages.groupBy("partition_id", slot_of("broker_time", HOUR).alias("slot")).agg(F.count("*").alias("messages"))
-    day, hour = F.floor(F.col("slot") / 24), F.pmod("slot", F.lit(24))
-    return hours.select("partition_id", day.alias("day"), hour.alias("hour"), "messages")
+    day, hour = slot_of("broker_time", DAY), F.pmod(slot_of("broker_time", HOUR), F.lit(24))
+    return messages.groupBy("partition_id", day.alias("day"), hour.alias("hour")).agg(F.count("*").alias("messages"))
 
 
 def forecast_day(volume: DataFrame, first_day: int, day: int) -> DataFrame:

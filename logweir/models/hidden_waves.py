@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from logweir.functions.levels import LEVELS, is_level
 from logweir.models.regimes import CALM_MIX, WAVE_MIX, Mix
 from logweir.operators.messages import server_series
-from logweir.operators.series import SLICE
+from logweir.operators.series import SLICE, Series
 
 # A matrix is its four entries row by row, with calm before wave: numbers, columns or arrays.
 _ENTRIES = ("calm_calm", "calm_wave", "wave_calm", "wave_wave")
@@ -38,36 +38,46 @@ class WaveModel:
         """The matrix of moves between the states."""
         return (1 - self.begins, self.begins, self.ends, 1 - self.ends)
 
+    @property
+    def open_ends(self) -> dict[str, float]:
+        """The weight of a wave `before` a server's first record, and `after` its last, where nothing is known."""
+        return {"before": self.at_first, "after": 0.5}
+
 
 def wave_probabilities(logs: DataFrame, model: WaveModel | None = None) -> DataFrame:
     """For each distinct record of a known level, the probability of a wave given all its server's levels."""
     model = model or WaveModel()
     level = F.array_position(F.lit(list(LEVELS)), F.col("log_level")).cast("int").alias("level")
     series = server_series(logs.where(is_level(*LEVELS)), level)
-    calm, wave = (F.element_at(F.lit([mix[name] for name in LEVELS]), F.col("level")) for mix in (model.calm_mix, model.wave_mix))
-    emission, entries = (calm, 0.0, 0.0, wave), [F.col(name) for name in _ENTRIES]
+    calm = F.element_at(F.lit([model.calm_mix[name] for name in LEVELS]), F.col("level"))
+    wave = F.element_at(F.lit([model.wave_mix[name] for name in LEVELS]), F.col("level"))
+    emission = (calm, 0.0, 0.0, wave)
+    # Only servers with a cut in them have context, so it has fewer than 2 * MAX_SLICES rows.
+    context = F.broadcast(_slice_context(series, emission, model))
+    rows = series.rows.join(context, series.group, "left").fillna(model.open_ends)
+    before, after = F.col("before"), F.col("after")
+    probability = _wave_share((1 - before) * calm * (1 - after), before * wave * after).alias("wave_probability")
+    return _sweep(rows, series.group, series.order, emission, model).select("record_id", "server_id", probability)
+
 
+def _slice_context(series: Series, emission: Sequence, model: WaveModel) -> DataFrame:
+    """What the slices `before` and `after` each slice of a long sequence say about a wave."""
     spanning = series.rows.where(series.may_span).repartition(*series.group)
     chained = _with_products(spanning, series.group, series.order, _times(emission, model.transition))
+    through_row = _times([F.col(name) for name in _ENTRIES], emission)
+    whole = [f"whole_{name}" for name in _ENTRIES]
     slices = (
         chained.withColumn("place", F.monotonically_increasing_id())
         .groupBy(*series.group)
-        .agg(*(F.max_by(value, "place").alias(f"whole_{name}") for name, value in zip(_ENTRIES, _times(entries, emission))))
-        .withColumns({"before": F.lit(model.at_first), "after": F.lit(0.5)})
-    )
-    whole = [F.col(f"whole_{name}") for name in _ENTRIES]
-    context = _sweep(slices, series.keys, [SLICE], whole, model).select(*series.group, "before", "after")
-
-    # Only servers with a cut in them have context, so it has fewer than 2 * MAX_SLICES rows.
-    rows = series.rows.join(F.broadcast(context), series.group, "left").fillna({"before": model.at_first, "after": 0.5})
-    before, after = F.col("before"), F.col("after")
-    probability = _wave_share((1 - before) * calm * (1 - after), before * wave * after)
-    return _sweep(rows, series.group, series.order, emission, model).select(
-        "record_id", "server_id", probability.alias("wave_probability")
+        .agg(*(F.max_by(value, "place").alias(name) for name, value in zip(whole, through_row)))
+        .withColumns({side: F.lit(weight) for side, weight in model.open_ends.items()})
     )
+    return _sweep(slices, series.keys, [SLICE], [F.col(name) for name in whole], model).drop(*whole)
 
 
-def _sweep(rows: DataFrame, group: Sequence[str], order: Sequence[str], evidence: Sequence, model: WaveModel) -> DataFrame:
+def _sweep(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], evidence: Sequence, model: WaveModel
+) -> DataFrame:
     """Carry `before` from each group's start, and `after` from its end, to every row.
 
     Both are the weight that the evidence on that side of a row gives to a wave, against calm.

@@ -9,6 +9,7 @@ in one place only. Case and spacing are ignored.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.operators.lookup import lookup
 from logweir.sources.storage import materialize
 
 VARIABLE = "<*>"
@@ -26,14 +27,13 @@ def learn_templates(records: DataFrame, min_records: int = 3, min_variants: int
     `min_variants` different words in otherwise equal patterns is a variable. A null message has no template.
     """
     lines = _lines(records.select("record_id", "message").dropDuplicates(["record_id"]), "record_id", "message")
-    vocabulary = materialize(_vocabulary(lines, min_records), "vocabulary")
-    patterns = _join_lines(_line_patterns(lines, vocabulary), "record_id", "pattern")
+    patterns = _join_lines(_line_patterns(lines, _vocabulary(lines, min_records)), "record_id", "pattern")
     patterns = materialize(patterns, "record-patterns")
     parts = materialize(_lines(patterns.select("pattern").dropna().distinct(), "pattern", "pattern"), "pattern-lines")
-    merged = _merge_variants(parts.select("text").distinct(), min_variants)
-    templates = materialize(_join_lines(parts.join(merged, "text"), "pattern", "template"), "templates")
+    merged = lookup(parts, _merge_variants(parts.select("text").distinct(), min_variants), ["text"], ["pattern"])
+    templates = _join_lines(merged, "pattern", "template")
     templates = templates.select("pattern", F.xxhash64("template").alias("template_id"), "template")
-    return patterns.join(templates, "pattern", "left").drop("pattern")
+    return lookup(patterns, templates, ["pattern"], spread_by=["record_id"]).drop("pattern")
 
 
 def _lines(rows: DataFrame, key: str, text: str) -> DataFrame:
@@ -65,8 +65,7 @@ def _line_patterns(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Each line of each record as a `pattern`, with `VARIABLE` for the words of too little spread."""
     word = F.struct("place", "word", F.coalesce("spread", F.lit(0)).alias("spread"))
     matched = (
-        _words(lines, "text", "record_id", "line")
-        .join(vocabulary, _SLOT, "left")
+        lookup(_words(lines, "text", "record_id", "line"), vocabulary, _SLOT, spread_by=["record_id"])
         .groupBy("record_id", "line")
         .agg(F.sort_array(F.collect_list(word)).alias("words"))
         .withColumn("spreads", F.sort_array("words.spread", asc=False))
@@ -74,7 +73,7 @@ def _line_patterns(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
     median = F.element_at("spreads", F.ceil(F.size("spreads") / 2).cast("int"))
     # Unknown words are variables, unless there are not even two known ones: then the line is a one-off.
     least = F.greatest(_FIXED_RATIO * median, F.least(F.zeroifnull(F.get("spreads", 1)), F.lit(1)))
-    kept = F.transform("words", lambda entry: F.when(entry["spread"] >= F.col("least"), entry["word"]).otherwise(VARIABLE))
+    kept = F.transform("words", lambda at: F.when(at["spread"] >= F.col("least"), at["word"]).otherwise(VARIABLE))
     pattern = F.when(F.col("words")[0]["word"].isNotNull(), F.array_join(kept, " "))
     return matched.withColumn("least", least).select("record_id", "line", pattern.alias("pattern"))
 
@@ -87,7 +86,8 @@ def _merge_variants(patterns: DataFrame, min_variants: int) -> DataFrame:
         widened = materialize(_widen(mapping.select("template").distinct(), min_variants), "widened-templates")
         if widened.isEmpty():
             return mapping
-        mapping = mapping.join(widened, "template", "left").select("text", F.coalesce("wider", "template").alias("template"))
+        widest = F.coalesce("wider", "template").alias("template")
+        mapping = lookup(mapping, widened, ["template"], spread_by=["text"]).select("text", widest)
 
 
 def _widen(templates: DataFrame, min_variants: int) -> DataFrame:
@@ -109,11 +109,13 @@ def _widen(templates: DataFrame, min_variants: int) -> DataFrame:
     is_variable = F.col("word") == VARIABLE
     places = _words(hashed, "template", "whole", "fixed_words")
     places = places.withColumn("rest", F.col("whole").bitwiseXOR(mark(F.col("word"), F.col("place"))))
-    varying = places.groupBy("rest", "place").agg((F.bool_or(is_variable) | (F.count("*") >= min_variants)).alias("varies"))
+    varies = F.bool_or(is_variable) | (F.count("*") >= min_variants)
+    varying = places.groupBy("rest", "place").agg(varies.alias("varies")).where("varies")
     # The last fixed word stays, or all short lines would end up in one template.
+    fixed = places.where(~is_variable & (F.col("fixed_words") > 1))
     opened = (
-        places.where(~is_variable & (F.col("fixed_words") > 1))
-        .join(varying.where("varies"), ["rest", "place"])
+        lookup(fixed, varying, ["rest", "place"], spread_by=["whole"])
+        .where("varies")
         .groupBy("whole")
         .agg(F.collect_set("place").alias("places"))
     )

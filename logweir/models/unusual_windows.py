@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logweir.functions.levels import COUNT_COLUMNS, count_levels, sum_each, total_count
 from logweir.functions.text import message_template
 from logweir.operators.counts import sliding_window, window_bounds
+from logweir.operators.lookup import lookup
 from logweir.operators.series import Series, total
 from logweir.sources.storage import materialize
 
@@ -21,11 +22,14 @@ def unusual_windows(logs: DataFrame) -> DataFrame:
     compare fairly. `level_score` covers the whole level mix, and `message_score` the template that is most
     in excess, which `odd_template` names. `score` is their sum.
     """
-    key, records = ["server_id", "window_start"], F.col("records")
-    template = F.coalesce(message_template("message"), F.lit("")).alias("template")
-    cells = logs.select("*", template).groupBy("server_id", sliding_window(), "template")
-    cells = materialize(window_bounds(cells.agg(F.count("*").alias("lines"), *count_levels())).drop("window_end"), "window-templates")
-    windows = cells.groupBy(*key).agg(F.sum("lines").alias("records"), *sum_each())
+    key, records, lines = ["server_id", "window_start"], F.col("records"), F.col("lines")
+    cells = (
+        logs.withColumn("template", F.coalesce(message_template("message"), F.lit("")))
+        .groupBy("server_id", sliding_window(), "template")
+        .agg(F.count("*").alias("lines"), *count_levels())
+    )
+    cells = materialize(window_bounds(cells).drop("window_end"), "window-templates")
+    windows = materialize(cells.groupBy(*key).agg(F.sum("lines").alias("records"), *sum_each()), "window-levels")
 
     weight = F.least(_FULL_WEIGHT_RECORDS / records, F.lit(1.0))
     levels = [*map(F.col, COUNT_COLUMNS), records - total_count()]
@@ -33,21 +37,26 @@ def unusual_windows(logs: DataFrame) -> DataFrame:
     all_mass = sum(masses) or 1.0
     level_score = sum(_deviance(count, records * (mass / all_mass)) for count, mass in zip(levels, masses))
 
-    sized = cells.select(*key, "template", "lines").join(windows.select(*key, records, level_score.alias("level_score")), key)
-    usual = materialize(sized.groupBy("template").agg((F.sum(weight * F.col("lines")) / all_mass).alias("share")), "usual-templates")
+    windows = windows.select(*key, records, _steady(level_score, "level"))
+    sized = cells.select(*key, "template", lines).join(windows, key)
+    usual = sized.groupBy("template").agg((F.sum(weight * lines) / all_mass).alias("share"))
     expected = records * F.col("share")
-    # Rounded, so that ties do not turn on the order in which floating-point sums were taken.
-    excess = F.round(F.when(F.col("lines") > expected, _deviance(F.col("lines"), expected)).otherwise(0.0), 6)
+    excess = _steady(F.when(lines > expected, _deviance(lines, expected)).otherwise(0.0), "message")
     scored = (
-        sized.join(usual, "template")
-        .groupBy(*key, records, F.round("level_score", 6).alias("level_score"))
-        .agg(F.max(F.struct(excess.alias("message_score"), F.col("template").alias("odd_template"))).alias("oddest"))
+        lookup(sized, usual, ["template"], spread_by=key)
+        .groupBy(*key, records, "level_score")
+        .agg(F.max(F.struct(excess, F.col("template").alias("odd_template"))).alias("oddest"))
         .select(*key, records, "level_score", "oddest.*")
         .withColumn("score", F.col("level_score") + F.col("message_score"))
     )
-    ranked = Series.balanced(materialize(scored, "window-scores").withColumn("lead", -F.col("score")), [], ["lead", *key])
+    ranked = Series.balanced(materialize(scored, "scores").withColumn("lead", -F.col("score")), [], ["lead", *key])
     return ranked.preceding(ahead=total(F.lit(1))).rows.select(*scored.columns, (F.col("ahead") + 1).alias("place"))
 
 
+def _steady(score: Column, kind: str) -> Column:
+    """A score to six places, so that ties do not turn on the order in which floating-point sums were taken."""
+    return (F.rint(score * 1e6) / 1e6).alias(f"{kind}_score")
+
+
 def _deviance(observed: Column, expected: Column) -> Column:
     return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0) - observed + expected

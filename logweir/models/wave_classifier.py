@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logweir.functions.levels import is_level
 from logweir.functions.times import HOUR, WINDOW_SLIDE, slot_of, slot_start
 from logweir.models.regimes import CALM_MIX
+from logweir.operators.lookup import lookup
 from logweir.sources.storage import materialize
 
 logger = logging.getLogger(__name__)
@@ -47,7 +48,7 @@ def window_features(logs: DataFrame) -> DataFrame:
     )
     windows = materialize(windows.where(F.col("records") > 0), "window-features")
     fleet = windows.groupBy("window_start").agg(F.avg("share_within").alias("fleet_share"))
-    return windows.join(fleet, "window_start").withColumn("volume", F.log("records"))
+    return lookup(windows, fleet, ["window_start"], spread_by=["server_id"]).withColumn("volume", F.log("records"))
 
 
 def classify_windows(logs: DataFrame, labels: DataFrame, hold_out_every: int = 4) -> DataFrame:
@@ -78,7 +79,8 @@ def _train(examples: DataFrame) -> Column:
     """The fitted score as an expression. Without examples of both verdicts it is the window's error share."""
     if examples.select("is_wave").distinct().count() < 2:
         return F.col("share_within")
-    rows = examples.select(array_to_vector(F.array(*FEATURES)).alias("features"), F.col("is_wave").cast("double").alias("label"))
-    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(rows)
-    log_odds = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)), F.lit(model.intercept))
-    return 1 / (1 + F.exp(-log_odds))
+    features, label = array_to_vector(F.array(*FEATURES)), F.col("is_wave").cast("double")
+    regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
+    model = regression.fit(examples.select(features.alias("features"), label.alias("label")))
+    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))

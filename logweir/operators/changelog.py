@@ -44,12 +44,12 @@ def served_timeline(serving: DataFrame) -> DataFrame:
 
 def revision_deltas(serving: DataFrame) -> DataFrame:
     """Each revision's number and what it added to its window. Unlike the revisions, these can be summed."""
-    rows = _revisions(serving).preceding(earlier_revisions=total(F.lit(1)), previous=latest(F.struct(*COUNT_COLUMNS))).rows
+    rows = _revisions(serving).preceding(earlier=total(F.lit(1)), previous=latest(F.struct(*COUNT_COLUMNS))).rows
     deltas = [
         (F.zeroifnull(name) - F.zeroifnull(f"previous.{name}")).alias(name.replace("_count", "_delta"))
         for name in COUNT_COLUMNS
     ]
-    return rows.select("id", *BOUNDS, (F.col("earlier_revisions") + 1).alias("revision"), *deltas)
+    return rows.select("id", *BOUNDS, (F.col("earlier") + 1).alias("revision"), *deltas)
 
 
 def violations(serving: DataFrame) -> DataFrame:

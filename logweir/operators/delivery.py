@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from logweir.functions import times
 from logweir.functions.levels import COUNT_COLUMNS, count_levels, is_level, percent, sum_each
-from logweir.functions.payloads import payload_size, payload_text
+from logweir.functions.payloads import message_fingerprint, payload_size, payload_text
 from logweir.functions.times import ALLOWED_LEAD, HOUR, LATENESS, MICROS, TRIGGER, WINDOW_LENGTH, WINDOW_SLIDE, Duration
 from logweir.operators.counts import sliding_window, window_bounds
+from logweir.operators.lookup import lookup
 from logweir.operators.ranking import exact_median
 from logweir.operators.records import is_future_dated, parse_logs, timed_messages
 from logweir.operators.series import Series, greatest, so_far
@@ -17,8 +18,8 @@ from logweir.sources.storage import materialize
 
 CANDIDATE_LIMITS = (0, 15, 30, 60, 300, 3600, 86400)
 
-# JSON's name for the first letters of each type that Spark finds in parsed JSON. All others are numbers.
-_JSON_TYPES = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "OBJE": "object", "ARRA": "array"}
+# JSON's name for each type that Spark finds in parsed JSON. All other types are numbers.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
 
 
 def offset_audit(messages: DataFrame) -> DataFrame:
@@ -58,7 +59,8 @@ def field_census(messages: DataFrame) -> DataFrame:
     """Every top-level field and JSON type that the payloads carry, how often, and from when to when."""
     fields = F.try_variant_get(F.try_parse_json(payload_text(F.col("msg_value"))), "$", "map<string,variant>")
     type_names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    json_type = F.coalesce(F.try_element_at(type_names, F.left(F.schema_of_variant("value"), F.lit(4))), F.lit("number"))
+    spark_type = F.substring_index(F.schema_of_variant("value"), "<", 1)
+    json_type = F.coalesce(F.try_element_at(type_names, spark_type), F.lit("number"))
     return (
         messages.select("broker_time", F.explode(fields).alias("field_name", "value"))
         .groupBy("field_name", json_type.alias("json_type"))
@@ -119,10 +121,10 @@ def rebuild_changelog(
     panes = materialize(panes.drop("pane"), "trigger-panes")
     triggers = Series.by_day(panes.groupBy("trigger_start").agg(F.max("event_time").alias("newest")), "trigger_start")
     triggers = triggers.preceding(one_back=greatest(F.col("newest"))).preceding(two_back=greatest(F.col("one_back")))
-    cutoffs = triggers.rows.select("trigger_start", times.shift("two_back", -times.to_seconds(lateness)).alias("cutoff"))
+    cutoff = times.shift("two_back", -times.to_seconds(lateness)).alias("cutoff")
     entered = (
         window_bounds(panes.groupBy("trigger_start", sliding_window()).agg(*sum_each()))
-        .join(cutoffs, "trigger_start")
+        .join(triggers.rows.select("trigger_start", cutoff), "trigger_start")
         .where(F.col("cutoff").isNull() | (F.col("window_end") > F.col("cutoff")))
     )
     # A window has at most one row here for each trigger during which it was open.
@@ -153,12 +155,34 @@ def lateness_loss(
     return arrivals.rows.agg(F.array(*curve).alias("curve")).select(F.inline("curve"))
 
 
-def clock_skew(messages: DataFrame, tolerance: Duration = LATENESS) -> DataFrame:
-    """Each server's lag from a log's own time to its arrival, and whether its median is out of tolerance."""
-    logs = timed_messages(messages.where(F.col("server_id").isNotNull()))
-    lags = materialize(logs.select("server_id", _lag(), "msg_offset"), "lags")
+def resend_report(messages: DataFrame) -> DataFrame:
+    """Per server: how many of its messages repeat an earlier one, and the longest time until such a repeat.
+
+    That time is how long a deduplicating job has to remember a message.
+    """
+    copies = messages.groupBy("server_id", message_fingerprint()).agg(
+        F.count("*").alias("messages"), times.micros_between(F.min("broker_time"), F.max("broker_time")).alias("delay")
+    )
+    resends = F.sum("messages") - F.count("*")
+    return copies.groupBy("server_id").agg(
+        F.sum("messages").alias("messages"),
+        resends.alias("resends"),
+        percent(resends, F.sum("messages")).alias("resend_percent"),
+        F.max(F.when(F.col("messages") > 1, F.col("delay"))).alias("longest_delay_us"),
+    )
+
+
+def lagged_logs(messages: DataFrame) -> DataFrame:
+    """The timed messages' levels, senders and `lag_us` from event time to arrival, decoded once and stored."""
+    logs = timed_messages(messages).select("event_time", "log_level", "server_id", "msg_offset", _lag())
+    return materialize(logs, "lags")
+
+
+def clock_skew(logs: DataFrame, tolerance: Duration = LATENESS) -> DataFrame:
+    """Each server's lags in `lagged_logs`, and whether their median puts it 'ahead' or 'behind'."""
+    known = logs.where(F.col("server_id").isNotNull())
     median, limit = F.col("median"), times.to_seconds(tolerance) * MICROS
-    return exact_median(lags, "server_id", "lag_us", tie_break="msg_offset").select(
+    return exact_median(known, "server_id", "lag_us", tie_break="msg_offset").select(
         "server_id",
         F.col("rows").alias("messages"),
         F.col("least").alias("min_lag_us"),
@@ -168,6 +192,15 @@ def clock_skew(messages: DataFrame, tolerance: Duration = LATENESS) -> DataFrame
     )
 
 
+def correct_clocks(logs: DataFrame, tolerance: Duration = LATENESS) -> DataFrame:
+    """`lagged_logs` with the event times of each server that is ahead or behind moved by its median lag."""
+    skewed = clock_skew(logs, tolerance).where(F.col("verdict") != "ok").select("server_id", "median_lag_us")
+    corrected = F.timestamp_micros(F.unix_micros("event_time") + F.zeroifnull("median_lag_us"))
+    return lookup(logs, skewed, ["server_id"], spread_by=["msg_offset"]).select(
+        "server_id", corrected.alias("event_time"), "log_level"
+    )
+
+
 def lag_quantiles(messages: DataFrame, percents: Sequence[int] = (50, 95, 99), accuracy: int = 2000) -> DataFrame:
     """Percentiles of the lag per hour of arrival, each within 1/`accuracy` of its true rank."""
     fractions = [pct / 100 for pct in percents]

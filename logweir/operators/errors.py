@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from logweir.functions import times
 from logweir.functions.levels import is_level, percent
-from logweir.functions.times import HOUR, Duration
+from logweir.functions.times import DAY, HOUR, Duration
 from logweir.operators.messages import LOG_COLUMNS, server_series
 from logweir.operators.ranking import top_per_group
 from logweir.operators.series import SLICE, Series, earlier, greatest, latest, so_far, total
+from logweir.sources.storage import materialize
 
 
 def top_error_servers(logs: DataFrame, limit: int = 5) -> DataFrame:
@@ -20,8 +21,37 @@ def top_error_servers(logs: DataFrame, limit: int = 5) -> DataFrame:
     )
     totals = counts.groupBy("hour_start").agg(F.sum("errors").alias("all_errors"))
     top = top_per_group(counts, ["hour_start"], [F.desc("errors"), "server_id"], limit)
-    share = percent(F.col("errors"), F.col("all_errors"))
-    return top.join(totals, "hour_start").select("hour_start", "place", "server_id", "errors", share.alias("share_percent"))
+    share = percent(F.col("errors"), F.col("all_errors")).alias("share_percent")
+    return top.join(totals, "hour_start").select("hour_start", "place", "server_id", "errors", share)
+
+
+def new_kinds(logs: DataFrame, templates: DataFrame, quiet_days: int = 3) -> DataFrame:
+    """The templates that occur on a UTC date but on none of the `quiet_days` before it, and how far they spread.
+
+    `templates` gives each `record_id` its `template`. A date is judged only if each of those days had logs;
+    otherwise everything would be new where the logs begin.
+    """
+    per_server = (
+        logs.select("record_id", "server_id", "event_time")
+        .dropDuplicates(["record_id"])
+        .join(templates.where(F.col("template") != ""), "record_id")
+        .groupBy(times.slot_of("event_time", DAY).alias("day"), "template", "server_id")
+        .agg(F.count("*").alias("records"), F.min("event_time").alias("first_seen"))
+    )
+    kinds = per_server.groupBy("day", "template").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.min_by("server_id", F.struct("first_seen", "server_id")).alias("first_server_id"),
+        F.sum("records").alias("records"),
+        F.count("*").alias("servers"),
+    )
+    kinds = materialize(kinds, "kinds")
+    days_after = F.explode(F.sequence(F.col("day") + 1, F.col("day") + quiet_days))
+    judged = kinds.select("day").distinct().withColumn("day", days_after).groupBy("day").count()
+    return (
+        kinds.join(kinds.withColumn("day", days_after), ["day", "template"], "left_anti")
+        .join(judged.where(F.col("count") == quiet_days), "day", "left_semi")
+        .select(times.utc_date("first_seen").alias("log_date"), *kinds.drop("day").columns)
+    )
 
 
 def error_context(logs: DataFrame, lines: int = 2) -> DataFrame:

@@ -83,7 +83,7 @@ def spike_scores(windows: DataFrame, baseline: Duration = "15 minutes") -> DataF
     days = F.sequence(own_day, times.slot_of(times.shift("window_start", reach), DAY))
     frame = Window.partitionBy("day").orderBy("second").rangeBetween(-reach, -WINDOW_LENGTH)
     errors = F.col("error_count")
-    rows = windows.select("window_start", errors, F.unix_seconds("window_start").alias("second"), F.explode(days).alias("day"))
+    rows = windows.withColumn("second", F.unix_seconds("window_start")).withColumn("day", F.explode(days))
     measured = rows.withColumns(
         {
             "baseline_windows": F.count(errors).over(frame),

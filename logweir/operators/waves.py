@@ -8,6 +8,7 @@ from logweir.functions.levels import is_level
 from logweir.functions.text import message_template
 from logweir.functions.times import DAY, WINDOW_SLIDE, Duration
 from logweir.operators.components import nearby_components
+from logweir.operators.lookup import lookup
 from logweir.operators.ranking import top_per_group
 from logweir.operators.series import Series, greatest
 from logweir.sources.storage import materialize
@@ -66,8 +67,10 @@ def wave_templates(logs: DataFrame, waves: DataFrame, limit: int = 3) -> DataFra
         .agg(F.count("*").alias("errors"))
     )
     panes = F.sequence(times.slot_of("wave_start", WINDOW_SLIDE), times.slot_of("wave_end", WINDOW_SLIDE) - 1)
+    wave_panes = waves.select("server_id", "wave_start", F.explode(panes).alias("pane"))
     counts = (
-        errors.join(waves.select("server_id", "wave_start", F.explode(panes).alias("pane")), ["server_id", "pane"])
+        lookup(errors, wave_panes, ["server_id", "pane"], spread_by=["message_template"])
+        .where(F.col("wave_start").isNotNull())
         .groupBy("server_id", "wave_start", "message_template")
         .agg(F.sum("errors").alias("errors"))
     )
@@ -96,14 +99,12 @@ def incidents(waves: DataFrame, recurs_within: Duration = "15 minutes") -> DataF
         .unionByName(starts.withColumn("other", node))
         .distinct()
     )
-    components = materialize(nearby_components(links, reach, block=max(DAY // WINDOW_SLIDE, 64 * reach)), "incidents")
+    components = nearby_components(links, reach, block=max(DAY // WINDOW_SLIDE, 64 * reach))
 
-    sizes = (
-        waves.join(components, "node")
-        .groupBy("component")
-        .agg(F.count("*").alias("incident_waves"), F.count_distinct("server_id").alias("incident_servers"))
-    )
-    incident_start = times.slot_start(F.col("component"), WINDOW_SLIDE).alias("incident_start")
-    return waves.join(components.join(sizes, "component"), "node").select(
-        "server_id", "wave_start", incident_start, "incident_waves", "incident_servers"
+    members = lookup(waves, components, ["node"], spread_by=["server_id"])
+    sizes = members.groupBy("component").agg(
+        F.min("wave_start").alias("incident_start"),
+        F.count("*").alias("incident_waves"),
+        F.count_distinct("server_id").alias("incident_servers"),
     )
+    return lookup(members, sizes, ["component"], spread_by=["server_id", "node"]).drop("component", "node")

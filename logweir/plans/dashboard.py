@@ -114,7 +114,8 @@ def threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 THRESHOLD_BREACHES_SQL = f"""
 WITH {SERVING},
 high AS (
-    SELECT *, epoch_us(window_start) // 15000000 - row_number() OVER (PARTITION BY log_level ORDER BY window_start) AS run
+    SELECT *,
+        epoch_us(window_start) // 15000000 - row_number() OVER (PARTITION BY log_level ORDER BY window_start) AS run
     FROM {by_level("timeline")} WHERE log_count >= 80)
 SELECT log_level, min(window_start) AS breach_start, max(window_end) AS breach_end, count(*) AS windows,
     max(log_count) AS peak_count
@@ -133,7 +134,8 @@ SELECT window_start, error_count, count(*) OVER baseline AS baseline_windows,
     CASE WHEN min(error_count) OVER baseline < max(error_count) OVER baseline
         THEN (error_count - baseline_mean) / stddev_samp(error_count) OVER baseline END AS z_score
 FROM timeline
-WINDOW baseline AS (ORDER BY window_start RANGE BETWEEN INTERVAL 15 MINUTE PRECEDING AND INTERVAL 30 SECOND PRECEDING)"""
+WINDOW baseline AS (
+    ORDER BY window_start RANGE BETWEEN INTERVAL 15 MINUTE PRECEDING AND INTERVAL 30 SECOND PRECEDING)"""
 
 
 def smoothed_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +145,7 @@ def smoothed_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SMOOTHED_ERROR_COUNTS_SQL = f"""
 WITH RECURSIVE {SERVING},
-numbered AS MATERIALIZED (SELECT window_start, error_count, row_number() OVER (ORDER BY window_start) AS n FROM timeline),
+numbered AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY window_start) AS n FROM timeline),
 steps(n, smoothed) AS (
     SELECT n, error_count::DOUBLE FROM numbered WHERE n = 1
     UNION ALL

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.functions.levels import is_level
+from logweir.models.templates import learn_templates
 from logweir.operators import errors, waves
 from logweir.operators.records import server_logs
 from logweir.plans.sql_parts import RECORDS, TEMPLATE, in_windows
@@ -12,8 +14,7 @@ hot AS (
     SELECT server_id, window_start, window_end FROM {in_windows("server_logs")} GROUP BY ALL
     HAVING count(*) >= 5 AND 2 * count(*) FILTER (log_level = 'ERROR') >= count(*)),
 opening AS (
-    SELECT *, coalesce(window_start > lag(window_end) OVER (PARTITION BY server_id ORDER BY window_start), true) AS opens
-    FROM hot),
+    SELECT *, window_start > lag(window_end) OVER (PARTITION BY server_id ORDER BY window_start) AS opens FROM hot),
 waves AS (
     SELECT server_id, min(window_start) AS wave_start, max(window_end) AS wave_end
     FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY server_id ORDER BY window_start) AS wave FROM opening)
@@ -61,7 +62,7 @@ def incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INCIDENT_GROUPS_SQL = f"""
 WITH RECURSIVE {RECORDS}, {_WAVES},
-nodes AS MATERIALIZED (SELECT server_id, wave_start, row_number() OVER (ORDER BY wave_start, server_id) AS n FROM waves),
+nodes AS MATERIALIZED (SELECT server_id, wave_start, row_number() OVER () AS n FROM waves),
 links AS MATERIALIZED (
     SELECT a.n, b.n AS other FROM nodes a JOIN nodes b
     ON b.wave_start BETWEEN a.wave_start - INTERVAL 15 MINUTE AND a.wave_start + INTERVAL 15 MINUTE
@@ -87,6 +88,15 @@ SELECT hour_start, (row_number() OVER (PARTITION BY hour_start ORDER BY errors D
 FROM counts QUALIFY place <= 5"""
 
 
+def new_error_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of error that turn up after three days without them: when, on which server first, and on how many.
+
+    Kinds are learned templates, so a known error about a new name or host is nothing new.
+    """
+    logged = _logs(spark, data_dir).where(is_level("ERROR"))
+    return errors.new_kinds(logged, learn_templates(logged))
+
+
 def error_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every error with the two lines that its server logged before and after it."""
     return errors.error_context(_logs(spark, data_dir))

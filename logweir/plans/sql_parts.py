@@ -56,7 +56,7 @@ timeline AS (
 def in_windows(source: str = "logs", overlap: int = 2) -> str:
     """Each row of `source` once for every window that holds it. Windows last `overlap` slides of 15 s."""
     return f"""(
-    SELECT *, make_timestamp((us // 15000000 - back) * 15000000) AS window_start,
+    SELECT *, make_timestamp(us - (us % 15000000 + 15000000) % 15000000 - back * 15000000) AS window_start,
         window_start + INTERVAL {15 * overlap} SECOND AS window_end
     FROM (SELECT *, unnest(range({overlap})) AS back FROM {source}))"""
 
@@ -80,7 +80,8 @@ def revisions_by_batch(batch: str, counted: str = "true", drops_late: bool = Tru
     return f"""
 batched AS (SELECT *, {batch} AS batch FROM logs WHERE {counted}),
 cutoffs AS (
-    SELECT batch, max(max(us)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - 30000000 AS cutoff
+    SELECT batch,
+        max(max(us)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - 30000000 AS cutoff
     FROM (SELECT DISTINCT {batch} AS batch FROM parsed) LEFT JOIN batched USING (batch) GROUP BY batch),
 added AS (
     SELECT batch, window_start, window_end, {LEVEL_COUNTS} FROM {in_windows("batched")} JOIN cutoffs USING (batch)

@@ -177,7 +177,8 @@ judged AS (
 changes AS (
     SELECT *, 2 * errors >= n AS opens FROM judged WHERE opens OR 5 * errors <= n
     QUALIFY opens <> lag(opens, 1, false) OVER (PARTITION BY server_id ORDER BY window_end))
-SELECT server_id, window_end AS opened_at, lead(window_end) OVER (PARTITION BY server_id ORDER BY window_end) AS cleared_at
+SELECT server_id, window_end AS opened_at,
+    lead(window_end) OVER (PARTITION BY server_id ORDER BY window_end) AS cleared_at
 FROM changes QUALIFY opens"""
 
 

@@ -7,7 +7,16 @@ from logweir.functions.times import utc_date
 from logweir.jobs import hourly
 from logweir.jobs.archive import LogArchive
 from logweir.operators import delivery, records
-from logweir.plans.sql_parts import COUNTS, KNOWN_LEVEL, LEVEL_COUNTS, MESSAGES, in_windows, revisions_by_batch
+from logweir.operators.counts import windowed_level_counts
+from logweir.plans.sql_parts import (
+    COUNTS,
+    KNOWN_LEVEL,
+    LEVEL_COUNTS,
+    MESSAGES,
+    in_windows,
+    revisions_by_batch,
+    window_counts,
+)
 from logweir.sources import tables
 from logweir.sources.storage import work_folder
 from logweir.sources.topics import FolderTopic
@@ -162,7 +171,7 @@ LEFT JOIN arrivals ON behind > limit_seconds::BIGINT * 1000000 GROUP BY limit_se
 
 def server_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's exact median lag, and whether it puts the server's logs in wrong or closed windows."""
-    return delivery.clock_skew(_messages(spark, data_dir))
+    return delivery.clock_skew(delivery.lagged_logs(_messages(spark, data_dir)))
 
 
 SERVER_CLOCK_SKEW_SQL = f"""
@@ -171,10 +180,39 @@ servers AS (
     SELECT server_id, count(*) AS messages, list_sort(list(epoch_us(broker_time) - us)) AS lags
     FROM logs WHERE server_id IS NOT NULL GROUP BY ALL)
 SELECT server_id, messages, lags[1] AS min_lag_us, lags[(messages + 1) // 2] AS median_lag_us, lags[-1] AS max_lag_us,
-    CASE WHEN median_lag_us < -30000000 THEN 'ahead' WHEN median_lag_us > 30000000 THEN 'behind' ELSE 'ok' END AS verdict
+    CASE WHEN median_lag_us < -30000000 THEN 'ahead' WHEN median_lag_us > 30000000 THEN 'behind'
+        ELSE 'ok' END AS verdict
 FROM servers"""
 
 
+def clock_corrected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's sliding level counts after the clocks of skewed servers are set right by their median lag."""
+    return windowed_level_counts(delivery.correct_clocks(delivery.lagged_logs(_messages(spark, data_dir))))
+
+
+CLOCK_CORRECTED_COUNTS_SQL = f"""
+WITH {MESSAGES},
+corrected AS (
+    SELECT us + coalesce(median_lag_us, 0) AS us, log_level
+    FROM logs LEFT JOIN (SELECT * FROM ({SERVER_CLOCK_SKEW_SQL}) WHERE verdict <> 'ok') USING (server_id))
+{window_counts("corrected")}"""
+
+
+def resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each server sends a message again and how much later, to decide on deduplication."""
+    return delivery.resend_report(_messages(spark, data_dir))
+
+
+RESEND_REPORT_SQL = """
+WITH deliveries AS (
+    SELECT server_id, row_number() OVER same > 1 AS again,
+        epoch_us(broker_time) - epoch_us(first_value(broker_time) OVER same) AS delay
+    FROM topic_messages WINDOW same AS (PARTITION BY server_id, msg_key, msg_value ORDER BY broker_time))
+SELECT server_id, count(*) AS messages, count(*) FILTER (again) AS resends,
+    100.0::DOUBLE * resends / messages AS resend_percent, max(delay) FILTER (again) AS longest_delay_us
+FROM deliveries GROUP BY server_id"""
+
+
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median, 95th and 99th percentile of each hour's delivery lag."""
     return delivery.lag_quantiles(_messages(spark, data_dir))

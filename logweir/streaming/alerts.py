@@ -81,7 +81,8 @@ class WaveAlerts:
         since = F.lit(datetime.fromisoformat(first_day).replace(tzinfo=UTC))
 
         servers = verdicts.select("server_id").distinct()
-        until_then = self.changes.read(known_days - days).groupBy("server_id").agg(F.max_by("is_open", "at").alias("was"))
+        settled = self.changes.read(known_days - days)
+        until_then = settled.groupBy("server_id").agg(F.max_by("is_open", "at").alias("was"))
         at_first = servers.join(until_then, "server_id", "left").select(
             "server_id", times.shift(since, -1).alias("at"), F.coalesce("was", F.lit(False)).alias("is_open")
         )

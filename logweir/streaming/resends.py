@@ -3,9 +3,9 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from logweir.functions.payloads import message_fingerprint
 from logweir.functions.times import Duration
 from logweir.streaming.sinks import with_lateness
 
@@ -17,17 +17,11 @@ def drop_resends(logs: DataFrame, lateness: Duration | None) -> DataFrame:
     has passed. Spark's streaming deduplication shuffles every copy to one task, so copies that lie close
     together are dropped before that, and a flood of one message does not swamp its task.
     """
-    narrow = logs.select(_fingerprint().alias("fingerprint"), "event_time", "log_level")
+    narrow = logs.select(message_fingerprint().alias("fingerprint"), "event_time", "log_level")
     thinned = narrow.mapInArrow(_distinct_per_batch, narrow.schema)
     return with_lateness(thinned, lateness).dropDuplicates(["fingerprint", "event_time"])
 
 
-def _fingerprint() -> Column:
-    # The lengths keep a null key apart from an empty one, and the end of a key from the start of a payload.
-    head = F.to_json(F.array("server_id", F.octet_length("msg_key").cast("long"))).cast("binary")
-    return F.unhex(F.sha2(F.concat(head, F.coalesce("msg_key", F.lit(b"")), "msg_value"), 256))
-
-
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()

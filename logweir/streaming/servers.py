@@ -44,12 +44,12 @@ class ServerStatus:
         newest = heard.agg(F.max(F.unix_micros("last_seen"))).first()[0]
         clock = max(newest, self.stored.version().marks.get(_CLOCK, newest))
         is_silent = F.unix_micros(times.shift("last_seen", self.silence)) < clock
-        known = heard.where(F.col("server_id").isNotNull())
-        self.stored.rewrite(
-            lambda stored: replace_by_key(stored.drop("is_silent"), known, ["server_id"]).withColumn("is_silent", is_silent),
-            load=load,
-            marks={_CLOCK: clock},
-        )
+
+        def refreshed(stored: DataFrame) -> DataFrame:
+            known = heard.where(F.col("server_id").isNotNull())
+            return replace_by_key(stored.drop("is_silent"), known, ["server_id"]).withColumn("is_silent", is_silent)
+
+        self.stored.rewrite(refreshed, load=load, marks={_CLOCK: clock})
 
 
 class ServerSessions:

@@ -124,13 +124,14 @@ def write_folder(folder: Path, tables: dict[str, list[tuple]]) -> str:
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """Shuffled tables with a hot server, floods of copies, ties, runs across midnight, and odd values."""
     draw = random.Random(seed)
+    verdicts, kinds = [True, False, None], ["error", "view", "x", None]
     tables = {
         "log_records": _awkward_records(draw),
         "topic_messages": _awkward_messages(draw),
         "log_data": _awkward_serving(draw),
-        "wave_labels": [(n, draw.randint(1, 3), at(15 * draw.randint(-20, 20)), draw.choice([True, False, None])) for n in range(60)],
+        "wave_labels": [(n, n % 3, at(15 * draw.randint(-20, 20)), draw.choice(verdicts)) for n in range(60)],
         "level_aliases": [("fatal", "ERROR"), ("error", "ERROR"), ("warn", "WARN"), ("info", "INFO")],
-        "events": [(at(time), kind) for time in (None, 0, 14.999999, 15, 5400) for kind in ("error", "view", "x", None)],
+        "events": [(at(time), kind) for time in (None, 0, 14.999999, 15, 5400) for kind in kinds],
     }
     for rows in tables.values():
         draw.shuffle(rows)
@@ -161,8 +162,9 @@ def _awkward_messages(draw: random.Random) -> list[tuple]:
     sent = []
     for server, time, level, text in _awkward_lines(draw):
         fields = {"timestamp": time if time is None or abs(time) < 1e99 else "NaN", "level": level, "message": text}
-        drift = [{"timestamp": str(time)}, {"level": 7}, {"ctx": {"level": "ERROR"}, "tags": [1], "é": True}, *[{}] * 20]
-        payload = json.dumps({**fields, **draw.choice(drift)}, ensure_ascii=draw.random() < 0.5, sort_keys=draw.random() < 0.5)
+        drifts = [{"timestamp": str(time)}, {"level": 7}, {"ctx": {"level": "ERROR"}, "tags": [1], "é": True}]
+        fields |= draw.choice(drifts + [{}] * 20)
+        payload = json.dumps(fields, ensure_ascii=draw.random() < 0.5, sort_keys=draw.random() < 0.5)
         payload = payload.replace('"ERROR"', '"\\u0045RROR"') if draw.random() < 0.1 else payload
         logged = round(time - MIDNIGHT, 3) if time and abs(time - MIDNIGHT) < 10**6 else 0
         arrival = logged + draw.choice([0, 0, 0, 0.5, 15, 30, 31, 400, 2 * 86400, -30, -31])
@@ -185,6 +187,6 @@ def _awkward_serving(draw: random.Random) -> list[tuple]:
     for n, start in enumerate(starts):
         odd = [(None, start), (start, None), (start + 0.5, start + 30.5), (start, start + 60), (start, start - 30)]
         bounds = draw.choice(odd) if draw.random() < 0.05 else (start, start + 30)
-        counts = [draw.choice([None, -1, 0, 5]), draw.randint(80, 90), draw.choice([79, 80, 80]), draw.choice([3, 3, 3, 90])]
+        counts = [draw.choice(values) for values in ([None, -1, 0, 5], range(80, 91), [79, 80, 80], [3, 3, 3, 90])]
         rows.append((3 * n + draw.randint(1, 2), *map(at, bounds), *([0] * 4 if draw.random() < 0.02 else counts)))
     return rows

@@ -21,7 +21,8 @@ def run(spark, topic, tmp_path, monkeypatch):
 
 
 def test_from_records_to_panels(spark, run, tmp_path, capsys):
-    records(spark, [(1, 1, "INFO", "a"), (1, 2, "ERROR", "b"), (2, 3, "ERROR", "c")]).write.parquet(str(tmp_path / "in"))
+    lines = [(1, 1, "INFO", "a"), (1, 2, "ERROR", "b"), (2, 3, "ERROR", "c")]
+    records(spark, lines).write.parquet(str(tmp_path / "in"))
     run("publish ~/in")
     run("live --checkpoint ~/progress --once --window 60 --slide 60 --lead 30 --quarantine ~/early")
     assert "Batch 0" in capsys.readouterr().out

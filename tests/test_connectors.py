@@ -39,7 +39,8 @@ def test_messages_survive_the_trip_through_kafka_rows(spark):
 
 
 @pytest.mark.parametrize(
-    "reader, read, bound", [(DataStreamReader, "subscribe", {}), (DataFrameReader, "replay", {"endingOffsets": "latest"})]
+    "reader, read, bound",
+    [(DataStreamReader, "subscribe", {}), (DataFrameReader, "replay", {"endingOffsets": "latest"})],
 )
 def test_kafka_is_read_from_the_earliest_message(spark, reader, read, bound):
     rows = as_broker_returns(encode_logs(records(spark, [(1, 0, "INFO", "a")])))
@@ -62,7 +63,8 @@ def test_records_go_to_the_brokers_and_topic_of_the_environment(spark):
     with patch.object(DataFrameWriter, "format") as sink:
         publish_records(records(spark, [(1, 0, "INFO", "a")]), topic)
     sink.assert_called_once_with("kafka")
-    assert sink.return_value.options.call_args.kwargs == {"kafka.bootstrap.servers": "b.invalid:9092", "topic": "server-logs"}
+    options = sink.return_value.options.call_args.kwargs
+    assert options == {"kafka.bootstrap.servers": "b.invalid:9092", "topic": "server-logs"}
 
 
 def test_settings_name_what_is_missing_and_hide_the_password(spark):

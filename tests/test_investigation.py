@@ -38,6 +38,15 @@ def test_an_incident_chains_over_days_past_waves_that_are_not_part_of_it(spark):
     assert plain(incidents) == [(1, -15, 301, 2), (2, 435, 1, 1), (3, -15, 301, 2)]
 
 
+def test_a_kind_is_new_after_three_days_with_logs_but_without_it(spark):
+    days_seen = {"steady": [0, 1, 2, 3, 4, 6], "early": [2], "often": [0, 3], "returns": [0, 4], "after a gap": [6]}
+    lines = [(1, day * 86400, "ERROR", kind) for kind, days in days_seen.items() for day in days]
+    lines += [(server, 3 * 86400 + time, "ERROR", "fresh") for server, time in [(9, 5), (8, 5), (1, 6), (1, 86400)]]
+    logs = server_logs(records(spark, [*lines, (1, 4 * 86400, "ERROR", None)]))
+    result = errors.new_kinds(logs.union(logs), logs.select("record_id", F.col("message").alias("template")))
+    assert plain(result.drop("log_date")) == [("fresh", 3 * 86400 + 5, 8, 3, 3), ("returns", 4 * 86400, 1, 1, 1)]
+
+
 def test_search_takes_whole_ascii_words(spark):
     texts = ["Disk-FULL\ndisk", "disks full", "full é disk", "dis\N{KELVIN SIGN} full", None]
     logs = with_event_time(records(spark, [(1, 0, "INFO", text) for text in texts]))
@@ -76,7 +85,8 @@ def test_distinct_messages_are_estimated_within_five_percent(spark, data_root, a
         SELECT grain, start, count(*) AS n, count(DISTINCT message) AS different FROM periods GROUP BY ALL""",
         data_dir,
     ).to_pylist()
-    result = message_texts.approx_distinct_messages(spark, data_dir).withColumn("period_start", F.unix_seconds("period_start"))
+    result = message_texts.approx_distinct_messages(spark, data_dir)
+    result = result.withColumn("period_start", F.unix_seconds("period_start"))
     estimates = {(grain, start): rest for grain, start, *rest in result.collect()}
     assert len(estimates) == len(exact)
     for period in exact:
@@ -99,10 +109,12 @@ def test_frequent_messages_stand_out_from_more_texts_than_a_sketch_holds(spark,
 @pytest.mark.parametrize("scale", ["sf0.1", None])
 def test_lag_quantiles_are_real_lags_close_to_their_rank(spark, data_root, awkward_dir, scale):
     data_dir = str(data_root / scale) if scale else awkward_dir
-    sql = "SELECT epoch(date_trunc('hour', broker_time)), list_sort(list(epoch_us(broker_time) - us)) FROM logs GROUP BY ALL"
-    lags = dict(zip(*run_sql(f"WITH {MESSAGES} {sql}", data_dir).to_pydict().values()))
+    sql = f"""WITH {MESSAGES}
+    SELECT epoch(date_trunc('hour', broker_time)), list_sort(list(epoch_us(broker_time) - us)) FROM logs GROUP BY ALL"""
+    lags = dict(zip(*run_sql(sql, data_dir).to_pydict().values()))
     rows = topic.approx_lag_quantiles(spark, data_dir).withColumn("hour_start", F.unix_seconds("hour_start")).collect()
     assert sorted(row[:2] for row in rows) == sorted((hour, pct) for hour in lags for pct in (50, 95, 99))
     for hour, pct, n, lag in rows:
-        first, last, slack = bisect.bisect_left(lags[hour], lag) + 1, bisect.bisect_right(lags[hour], lag), 0.002 * n + 1
+        first, last = bisect.bisect_left(lags[hour], lag) + 1, bisect.bisect_right(lags[hour], lag)
+        slack = 0.002 * n + 1
         assert n == len(lags[hour]) and first <= last and first - slack <= n * pct / 100 <= last + slack

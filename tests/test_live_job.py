@@ -77,7 +77,8 @@ def revisions(serving):
 def test_lateness_is_judged_per_window_and_ids_follow_arrival(topic, served, progress, capsys):
     land_script(topic)
     replace(JOB, console_rows=20).append_to(topic.subscribe(), served, progress).awaitTermination()
-    assert [row[1:] for row in plain(served.read().select("id", "batch_id", "window_start", *COUNT_COLUMNS))] == REVISIONS
+    by_id = plain(served.read().select("id", "batch_id", "window_start", *COUNT_COLUMNS))
+    assert [row[1:] for row in by_id] == REVISIONS
     printed = capsys.readouterr().out
     assert printed.count("Batch ") == len(SCRIPT) and printed.count("\n|2024-10-2") == len(REVISIONS)
 
@@ -160,7 +161,8 @@ def test_resent_messages_count_once_across_restarts(topic, served, progress, lat
 
 
 def test_upserts_keep_one_row_per_window(spark, topic, progress, tmp_path):
-    windows = start_window_table(made_up.serving(spark, [(0, 9, 9, 9, 9), (900, 1, None, 1, 1)]), str(tmp_path / "windows"))
+    earlier = made_up.serving(spark, [(0, 9, 9, 9, 9), (900, 1, None, 1, 1)])
+    windows = start_window_table(earlier, str(tmp_path / "windows"))
     land_script(topic, SCRIPT[:2])
     replace(JOB, levels=["INFO"]).upsert_into(topic.subscribe(), windows, progress).awaitTermination()
     assert plain(windows.read().select("window_start", "debug_count", "info_count", "outcome")) == [
@@ -174,9 +176,9 @@ def test_upserts_keep_one_row_per_window(spark, topic, progress, tmp_path):
 
 def test_when_one_query_ends_the_others_are_stopped(spark, topic, served, tmp_path):
     land_script(topic, SCRIPT[:2])
-    endless = replace(JOB, every=1)
+    endless, unreliable = replace(JOB, every=1), Unreliable(spark, str(tmp_path / "other"))
     healthy = endless.append_to(topic.subscribe(), served, str(tmp_path / "healthy"))
-    failing = endless.append_to(topic.subscribe(), Unreliable(spark, str(tmp_path / "other")), str(tmp_path / "failing"))
+    failing = endless.append_to(topic.subscribe(), unreliable, str(tmp_path / "failing"))
     with pytest.raises(StreamingQueryException, match="no route to the table"):
         await_any([healthy, failing])
     assert not healthy.isActive

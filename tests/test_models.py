@@ -67,7 +67,8 @@ def test_wave_probabilities_do_not_underflow_on_a_long_sequence(spark):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_level_mixes_match_plain_expectation_maximisation(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    sql = f"WITH {RECORDS} SELECT {LEVEL_COUNTS} FROM server_logs WHERE {KNOWN_LEVEL} GROUP BY server_id, us // 30000000"
+    sql = f"""WITH {RECORDS}
+    SELECT {LEVEL_COUNTS} FROM server_logs WHERE {KNOWN_LEVEL} GROUP BY server_id, us // 30000000"""
     counts = run_sql(sql, data_dir).to_pandas().to_numpy()
     weights, mixes = np.array([0.5, 0.5]), np.array([[0.1, 0.6, 0.2, 0.1], [0.05, 0.1, 0.2, 0.65]])
     for _ in range(10):
@@ -135,7 +136,8 @@ def test_lasting_changes_are_dated_and_short_waves_are_not(spark):
     stretches = plain(error_share_stretches(served_timeline(serving(spark, windows))))
     assert [row[-1] for row in stretches] == [None, "regression", "recovery"]
     assert [row[0] for row in stretches] == pytest.approx([0, 30 * 2040, 30 * 4500 + DAY], abs=300)
-    assert [sum(row[column] for row in stretches) for column in (2, 3, 4)] == [7000, 280_000, sum(w[4] for w in windows)]
+    totals = [sum(row[column] for row in stretches) for column in (2, 3, 4)]
+    assert totals == [7000, 280_000, sum(window[4] for window in windows)]
 
 
 def test_names_and_hosts_are_learned_as_variables(spark):
@@ -163,13 +165,15 @@ def test_waves_floods_and_new_messages_outrank_ordinary_windows(spark):
     draw = random.Random(4)
     usual = {"INFO": "served 12", "DEBUG": "tick 3", "WARN": "slow 5", "ERROR": "failed 9"}
     lines = [(n % 9, n, level, usual[level]) for n, level in enumerate(draw.choices(list(usual), [6, 1, 2, 1], k=6000))]
-    lines += [(10, 1, "ERROR", "failed 1")] * 8 + [(11, 1, "INFO", "served 1")] * 5000 + [(12, 1, "INFO", "rebooted")] * 3
+    lines += [(10, 1, "ERROR", "failed 1")] * 8 + [(11, 1, "INFO", "served 1")] * 5000
+    lines += [(12, 1, "INFO", "rebooted")] * 3
     lines += [(13, 1, level, usual[level]) for level in ["INFO"] * 6 + ["DEBUG", "WARN", "WARN", "ERROR"]] * 20
     ranked = unusual_windows(server_logs(records(spark, lines))).orderBy("place").collect()
     places = defaultdict(list)
     for row in ranked:
         places[row.server_id].append(row.place)
-    assert {(row.server_id, row.odd_template) for row in ranked[:6]} == {(10, "failed #"), (11, "served #"), (12, "rebooted")}
+    top = {(row.server_id, row.odd_template) for row in ranked[:6]}
+    assert top == {(10, "failed #"), (11, "served #"), (12, "rebooted")}
     assert min(places[13]) > len(ranked) / 2
     assert [row.place for row in ranked] == list(range(1, len(ranked) + 1))
     assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)

@@ -25,7 +25,8 @@ def test_the_recent_timeline_clips_before_it_limits(changelog):
 
 
 def test_each_slice_of_the_pie_takes_its_own_last_value(changelog):
-    assert plain(panels.distribution(changelog)) == [("Debug", 0, 0), ("Error", 1, 2), ("Info", 49, 98), ("Warning", 0, 0)]
+    first = panels.distribution(changelog)
+    assert plain(first) == [("Debug", 0, 0), ("Error", 1, 2), ("Info", 49, 98), ("Warning", 0, 0)]
     newest = panels.distribution(changelog, newest=True).select("level_name", "log_count")
     assert plain(newest) == [("Debug", 0), ("Error", 1), ("Info", 59), ("Warning", 3)]
 

@@ -54,7 +54,7 @@ def test_a_payload_that_is_cut_anywhere_gives_nothing(spark):
 
 
 def test_near_json_never_fails_the_job(spark):
-    payloads = [b"{'level':'A'}", b'{"timestamp":NaN}', b'{"level":"A"} x', b'{"level":"A","level":1}', b'{"level":"\xff"}']
+    payloads = [b"{'level':'A'}", b'{"timestamp":NaN}', b"{} x", b'{"level":"A","level":1}', b'{"level":"\xff"}']
     assert len(parsed(spark, payloads)) == len(payloads)
 
 
@@ -97,7 +97,8 @@ def test_published_messages_hold_every_record(spark, request, folder):
 
 
 def test_durations():
-    assert [to_seconds(d) for d in (30, "30", "1 second", "15 minutes", "2 Hours", "7days")] == [30, 30, 1, 900, 7200, 604800]
+    seconds = {30: 30, "30": 30, "1 second": 1, "15 minutes": 900, "2 Hours": 7200, "7days": 604800}
+    assert {duration: to_seconds(duration) for duration in seconds} == seconds
     for wrong in ("soon", -5, 1.5, "3 weeks"):
         with pytest.raises(ValueError):
             to_seconds(wrong)

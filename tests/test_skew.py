@@ -1,4 +1,4 @@
-"""Sliced series must give what a plain loop gives, and must spread any kind of hot spot."""
+"""The building blocks against skew must give what a plain loop gives, and must spread any kind of hot spot."""
 
 import itertools
 import random
@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweir.operators.components import nearby_components
+from logweir.operators.lookup import BROADCAST_BYTES, lookup
 from logweir.operators.ranking import exact_median
 from logweir.operators.series import Series, greatest, latest, total
 from logweir.session import session_settings
@@ -54,8 +55,8 @@ def test_running_values_and_runs_do_not_depend_on_the_cuts(spark, sequences, tas
 
 
 def test_a_hot_key_at_one_instant_is_spread_over_slices(spark):
-    hot = F.col("id") % 3 == 0
-    rows = spark.range(90_000).select("id", *(F.when(hot, 7).otherwise(F.col("id") % 500).alias(c) for c in ("key", "time")))
+    crowded = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 500)
+    rows = spark.range(90_000).withColumns({"key": crowded, "time": crowded})
     series = Series.balanced(rows, ["key"], ["time", "id"])
     assert series.rows.groupBy(*series.group).count().agg(F.max("count")).first()[0] < 90_000 / 16
 
@@ -81,6 +82,18 @@ def test_exact_median_with_crowded_values(spark, sequences):
     assert plain(exact_median(numbers(spark, rows, "key", "step", "value"), "key", "value", "step")) == expected
 
 
+@pytest.mark.parametrize("limit, join", [(BROADCAST_BYTES, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_a_lookup_spreads_a_hot_key_whatever_the_size_of_its_table(spark, limit, join):
+    rows = spark.range(0, 9000, 1, 8).select("id", F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id")).alias("key"))
+    table = spark.range(600).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        found = lookup(rows, table, ["key"], ["id"], limit)
+        assert join in physical_plan(found)
+        assert plain(found) == sorted((key, n, -key if key < 600 else None) for n, key in rows.collect())
+        per_task = found.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("value"))
+        assert max(n for _, n in per_task.collect()) < 3000
+
+
 def test_components_that_interleave_across_many_blocks(spark):
     # Three chains with steps of 3. Two of them join at the far end, and the third breaks in the middle.
     links = [(node, node) for node in range(600)] + [(node, node - 3) for node in range(3, 600) if node != 302]

@@ -128,7 +128,8 @@ def test_the_archive_takes_each_message_once(spark, tmp_path):
     archive = LogArchive(spark, str(tmp_path))
     for retained in (first, first + more, more):
         archive.add(frame(spark, "topic_messages", retained))
-    assert plain(archive.logs().select("event_time", "log_level", "message")) == [(-1, "INFO", "text"), (1, "WARN", "text")]
+    accepted = archive.logs().select("event_time", "log_level", "message")
+    assert plain(accepted) == [(-1, "INFO", "text"), (1, "WARN", "text")]
     assert plain(archive.quarantine().select("partition_id", "msg_offset", "msg_value", "reason")) == [
         (0, 1, first[1][1], "future"),
         (0, 2, first[2][1], "bad_level"),
