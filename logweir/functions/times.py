@@ -94,7 +94,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(slot_of(time, DAY).cast("int"))
 
 
-def wall_clock(time: Column | str, zone: str = "UTC") -> Column:
-    """What a clock in `zone` shows at an instant, to the second, as a timestamp without time zone."""
-    since_epoch = F.unix_seconds(time).cast("interval second")
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch)
+def local_date(time: Column | str, zone: str) -> Column:
+    """The calendar date of an instant in a time zone."""
+    return utc_date(F.from_utc_timestamp(time, zone))
+
+
+def utc_text(time: Column | str) -> Column:
+    """An instant as 'yyyy-MM-dd HH:mm:ss' in UTC."""
+    return (F.lit("1970-01-01").cast("timestamp_ntz") + F.unix_seconds(time).cast("interval second")).cast("string")

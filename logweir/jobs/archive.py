@@ -70,7 +70,7 @@ class LogArchive:
 
     def logs(self) -> DataFrame:
         """The accepted records."""
-        return self.stored.read(self.stored.version().days() - {_QUARANTINE}).select(*_ORIGIN, *_DECODED)
+        return self.stored.read(set(self.stored.version().days()) - {_QUARANTINE}).select(*_ORIGIN, *_DECODED)
 
     def quarantine(self) -> DataFrame:
         """The rejected messages, with their raw bytes and the `reason`."""

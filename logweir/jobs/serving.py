@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions import times
-from logweir.functions.times import MICROS, Duration
+from logweir.functions.times import Duration
 from logweir.operators import changelog
 from logweir.operators.counts import windowed_level_counts
 from logweir.operators.records import timed_messages
@@ -49,13 +49,13 @@ def expire(live: StoredTable, archive: StoredTable, keep: Duration = "7 days") -
 
     The archive is written first and by `id`, so a run that stops between the two steps is completed by the next.
     """
-    rows, start = live.read(), F.unix_micros("window_start")
-    newest = rows.agg(F.max(start)).first()[0]
-    if newest is None:
-        return
-    expired = rows.where(start < newest - times.to_seconds(keep) * MICROS)
-    days = live.days_in(expired)
-    if days:
-        archive.upsert(expired, ["id"])
-        # By id and not by time: a late revision that was appended meanwhile is not in the archive yet.
-        live.rewrite(lambda stored: stored.join(expired, "id", "left_anti"), days)
+    rows = live.read()
+    newest = F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.max("window_start"))).first()[0]))
+    is_expired = F.col("window_start") < times.shift(newest, -times.to_seconds(keep))
+
+    def move_out(stored: DataFrame) -> DataFrame:
+        archive.upsert(stored.where(is_expired), ["id"])
+        return stored.where(~is_expired)
+
+    if days := live.days_in(rows.where(is_expired)):
+        live.rewrite(move_out, days)

@@ -1,10 +1,10 @@
-"""Dating lasting changes in the share of errors along the served timeline."""
+"""Dating changes in the share of errors along the served timeline."""
 
 import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions import times
@@ -13,50 +13,33 @@ from logweir.functions.times import WINDOW_LENGTH, Duration
 from logweir.operators.series import Series, latest, total
 from logweir.sources.storage import materialize
 
-_BLOCK_WINDOWS = 2048
-# A window of this many records has half the weight of a very busy one. No window outweighs that.
-_HALF_WEIGHT_RECORDS = 5
-# The 90th percentile of a squared standard normal variable.
-_SQUARED_NORMAL_P90 = 2.706
-_LEAST_NOISE = 1e-6
+_BLOCK_WINDOWS = 1024
+# A cut must raise the log-likelihood by this many times the logarithm of the number of windows.
+_CUT_COST = 1.5
+_MEDIAN_OF_SQUARED_NORMAL = 0.455
 
 
-def error_share_stretches(windows: DataFrame, min_length: Duration = "10 minutes", strictness: float = 2) -> DataFrame:
-    """Split a `served_timeline` into stretches of steady error share, each a 'regression' or 'recovery'.
+def error_share_stretches(windows: DataFrame, lasting: Duration = "5 minutes", min_ratio: float = 1.25) -> DataFrame:
+    """Split a `served_timeline` into stretches of steady `error_share`, and say what `change` each one brought.
 
-    The split minimises the weighted squared deviation from each stretch's mean, plus a penalty per cut of
-    `strictness` * noise * log(windows) (Jackson et al. 2005, optimal partitioning). The noise is measured
-    at the scale of `min_length`, so short error waves count as noise and not as change. Blocks of windows
-    are split side by side, each seeing half a block of its neighbours, so their borders cause no cuts.
+    A stretch is lasting if it has at least `lasting` of served time, and `usual_share` is the share of the last
+    such stretch before it. If the two shares differ beyond chance and by a factor of `min_ratio`, a lasting stretch
+    is a 'regression' or 'recovery' and a shorter one a 'blip', as a single error wave is. All others are 'steady'.
+
+    The cuts maximise the binomial likelihood less a penalty for each (optimal partitioning, Jackson et al.
+    2005). Only windows that do not overlap are used, and a pause in the timeline is no reason to cut.
     """
-    shortest = max(times.to_seconds(min_length) // WINDOW_LENGTH, 1)
-    block = max(_BLOCK_WINDOWS, 8 * shortest)
-    place, records = F.col("place"), F.col("records")
     disjoint = windows.where(times.is_multiple("window_start", WINDOW_LENGTH) & (total_count() > 0)).select(
         F.col("window_start").alias("stretch_start"),
         F.col("window_end").alias("stretch_end"),
+        F.lit(1).alias("windows"),
         total_count().alias("records"),
         F.col("error_count").alias("errors"),
     )
     numbered = Series.by_day(disjoint, "stretch_start").preceding(place=total(F.lit(1))).rows
-    points = materialize(numbered.select(*disjoint.columns, place), "error-shares").withColumns(
-        {"share": F.col("errors") / records, "weight": records / (records + _HALF_WEIGHT_RECORDS)}
-    )
-    penalty = strictness * _penalty_unit(points, shortest)
-
-    def cuts_in_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("place")
-        cuts = rows.iloc[_best_cuts(rows["share"].to_numpy(), rows["weight"].to_numpy(), shortest, penalty)]
-        return cuts.loc[cuts["place"] // block == key[0], ["place"]]
-
-    nearest_blocks = F.array(F.floor(place / block - 0.5), F.floor(place / block + 0.5))
-    cuts = (
-        points.select(place, "share", "weight", F.explode(nearest_blocks).alias("block"))
-        .groupBy("block")
-        .applyInPandas(cuts_in_block, "place long")
-    )
-    marked = points.join(cuts.withColumn("cut", F.lit(True)), "place", "left").withColumn("windows", F.lit(1))
-    stretches = Series.by_day(marked, "stretch_start").fold_runs(
+    points = materialize(numbered.select(*disjoint.columns, "place"), "error-shares")
+    penalty = _penalty(points)
+    stretches = Series.by_day(points.join(_cuts(points, penalty), "place", "left"), "stretch_start").fold_runs(
         lambda _: F.col("cut").isNull(),
         stretch_start=F.min("stretch_start"),
         stretch_end=F.max("stretch_end"),
@@ -65,38 +48,68 @@ def error_share_stretches(windows: DataFrame, min_length: Duration = "10 minutes
         errors=F.sum("errors"),
         cut=F.max("cut"),
     )
-    stretches = materialize(stretches.drop("cut").withColumn("error_share", F.col("errors") / records), "stretches")
-    share, previous = F.col("error_share"), F.col("previous_share")
-    change = F.when(share > previous, "regression").when(share <= previous, "recovery")
-    compared = Series.by_day(stretches, "stretch_start").preceding(previous_share=latest(share)).rows
-    return compared.select(*stretches.columns, previous, change.alias("change"))
+    stretches = materialize(stretches.drop("cut"), "stretches")
+
+    lasts = F.col("windows") * WINDOW_LENGTH >= times.to_seconds(lasting)
+    own, usual = F.struct("records", "errors"), F.col("usual")
+    high, low = F.greatest(_share(own), _share(usual)), F.least(_share(own), _share(usual))
+    differs = (_chi_squared(own, usual) > 2 * penalty) & (high > min_ratio * low)
+    kind = F.when(~lasts, "blip").when(_share(own) == high, "regression").otherwise("recovery")
+    change = F.when(differs, kind).otherwise("steady")
+    compared = Series.by_day(stretches, "stretch_start").preceding(usual=latest(F.when(lasts, own))).rows
+    shares = [_share(own).alias("error_share"), _share(usual).alias("usual_share")]
+    return compared.select(*stretches.columns, *shares, change.alias("change"))
+
+
+def _share(counts: Column) -> Column:
+    return counts["errors"] / counts["records"]
+
+
+def _chi_squared(first: Column, second: Column) -> Column:
+    """The squared z-score of the difference between two error shares; null if neither could vary."""
+    pooled = (first["errors"] + second["errors"]) / (first["records"] + second["records"])
+    variance = pooled * (1 - pooled) * (1 / first["records"] + 1 / second["records"])
+    return F.try_divide((_share(first) - _share(second)) ** 2, variance)
+
+
+def _penalty(points: DataFrame) -> float:
+    """The cost of a cut. It is raised as far as neighbouring windows differ more than chance would have them."""
+    counts = F.struct("records", "errors")
+    pairs = points.groupBy(F.floor(F.col("place") / 2)).agg(
+        F.count("*").alias("windows"), _chi_squared(F.min(counts), F.max(counts)).alias("difference")
+    )
+    windows, typical = pairs.agg(F.sum("windows"), F.percentile_approx("difference", 0.5)).first()
+    return _CUT_COST * math.log(max(windows or 0, 20)) * max((typical or 0) / _MEDIAN_OF_SQUARED_NORMAL, 1)
 
 
-def _penalty_unit(points: DataFrame, shortest: int) -> float:
-    """The noise times log(windows). The noise is how much neighbouring runs of `shortest` windows differ.
+def _cuts(points: DataFrame, penalty: float) -> DataFrame:
+    """The places at which stretches start.
 
-    A high percentile of those differences heeds heavy tails, but not the few real changes.
+    Blocks of windows are split side by side. Each sees half a block of either neighbour, so that its own
+    borders neither cause a cut nor hide one.
     """
-    run, weight = F.floor(F.col("place") / shortest), F.col("weight")
-    weights = [F.sum(F.when(run % 2 == side, weight)) for side in (0, 1)]
-    means = [F.sum(F.when(run % 2 == side, weight * F.col("share"))) / weights[side] for side in (0, 1)]
-    difference = (means[0] - means[1]) ** 2 / (1 / weights[0] + 1 / weights[1])
-    pairs = points.groupBy(F.floor(run / 2)).agg(F.count("*").alias("windows"), difference.alias("difference"))
-    count, high = pairs.agg(F.sum("windows"), F.percentile_approx("difference", 0.9)).first()
-    return max((high or 0) / _SQUARED_NORMAL_P90, _LEAST_NOISE) * math.log(max(count or 0, 2))
+
+    def cuts_in_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("place")
+        cuts = rows.iloc[_best_cuts(rows["records"].to_numpy(), rows["errors"].to_numpy(), penalty)]
+        return cuts.loc[cuts["place"] // _BLOCK_WINDOWS == key[0], ["place"]].assign(cut=True)
+
+    position = F.col("place") / _BLOCK_WINDOWS
+    blocks = F.explode(F.array(F.floor(position - 0.5), F.floor(position + 0.5))).alias("block")
+    by_block = points.select("place", "records", "errors", blocks).where(F.col("block") >= 0).groupBy("block")
+    return by_block.applyInPandas(cuts_in_block, "place long, cut boolean")
 
 
-def _best_cuts(values: np.ndarray, weights: np.ndarray, shortest: int, penalty: float) -> list[int]:
+def _best_cuts(records: np.ndarray, errors: np.ndarray, penalty: float) -> list[int]:
     """The positions at which stretches start, apart from the first, by dynamic programming."""
-    mass, moment = np.append(0, np.cumsum(weights)), np.append(0, np.cumsum(weights * values))
-    cost = np.append(0, np.full(len(values), np.inf))
-    last_cut = np.zeros(len(cost), dtype=int)
-    for end in range(shortest, len(cost)):
-        starts = slice(end - shortest + 1)
-        options = cost[starts] - (moment[end] - moment[starts]) ** 2 / (mass[end] - mass[starts])
-        last_cut[end] = options.argmin()
-        cost[end] = options[last_cut[end]] + penalty
-    cuts, end = [], len(values)
+    running = np.pad(np.cumsum([errors, records - errors], axis=1), ((0, 0), (1, 0)))
+    best, last_cut = np.zeros(len(records) + 1), np.zeros(len(records) + 1, dtype=int)
+    for end in range(1, len(best)):
+        counts = running[:, end, None] - running[:, :end]
+        options = best[:end] + (counts * np.log(np.maximum(counts, 1) / counts.sum(axis=0))).sum(axis=0)
+        last_cut[end] = options.argmax()
+        best[end] = options[last_cut[end]] - penalty
+    cuts, end = [], len(records)
     while end := last_cut[end]:
         cuts.append(end)
     return cuts

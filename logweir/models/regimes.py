@@ -3,7 +3,6 @@
 import math
 from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +17,6 @@ Mix = Mapping[str, float]
 CALM_MIX = {"DEBUG": 0.1, "INFO": 0.6, "WARN": 0.2, "ERROR": 0.1}
 WAVE_MIX = {"DEBUG": 0.05, "INFO": 0.1, "WARN": 0.2, "ERROR": 0.65}
 
-_MIX_SCHEMA = pa.schema(
-    [("regime", pa.string()), ("weight", pa.float64()), *((f"p_{level.lower()}", pa.float64()) for level in LEVELS)]
-)
 # Stands for the logarithm of 0. Unlike minus infinity, it gives 0 when multiplied by a count of 0.
 _IMPOSSIBLE = -1e100
 
@@ -29,36 +25,29 @@ def estimate_level_mixes(logs: DataFrame, iterations: int = 10) -> DataFrame:
     """Fit a mixture of two multinomials to each server's level counts per 30 seconds: one row per regime.
 
     Expectation-maximisation starts from the usual mixes at equal weights. Intervals with equal counts are
-    merged first, so each iteration is one aggregation over a table far smaller than the logs.
+    merged first, so each iteration is one aggregation over a table far smaller than the logs. A regime that
+    explains no interval at all has weight 0 and null probabilities.
     """
     intervals = level_counts(logs.where(is_level(*LEVELS)), ["server_id", slot_of("event_time", WINDOW_LENGTH)])
     observed = materialize(intervals.groupBy(*COUNT_COLUMNS).agg(F.count("*").alias("times")), "level-mixes")
-    fit = {"calm": (0.5, CALM_MIX), "wave": (0.5, WAVE_MIX)} if not observed.isEmpty() else {}
-    for _ in range(iterations if fit else 0):
-        fit = _improve(observed, fit)
-    rows = [
-        {"regime": regime, "weight": weight, **{f"p_{level.lower()}": mix[level] for level in LEVELS}}
-        for regime, (weight, mix) in fit.items()
-    ]
-    return logs.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _MIX_SCHEMA))
+    fit = {"calm": (0.5, CALM_MIX), "wave": (0.5, WAVE_MIX)}
+    for _ in range(iterations - 1):
+        for regime, weight, *mix in _improved(observed, fit).collect():
+            fit[regime] = (weight, dict(zip(LEVELS, mix)))
+    return _improved(observed, fit)
 
 
-def _improve(observed: DataFrame, fit: Mapping[str, tuple[float, Mix]]) -> dict[str, tuple[float, Mix]]:
+def _improved(observed: DataFrame, fit: Mapping[str, tuple[float, Mix]]) -> DataFrame:
+    """One iteration: share each interval between the regimes by its odds, and refit each to its share."""
     (calm_weight, calm_mix), (wave_weight, wave_mix) = fit["calm"], fit["wave"]
     evidence = (F.col(count_name(level)) * (_log(wave_mix[level]) - _log(calm_mix[level])) for level in LEVELS)
     shared = observed.withColumn("log_odds", sum(evidence, _log(wave_weight) - _log(calm_weight))).selectExpr(
-        "*", "times / (1 + exp(log_odds)) AS calm", "times / (1 + exp(-log_odds)) AS wave"
+        "*", "stack(2, 'calm', times / (1 + exp(log_odds)), 'wave', times / (1 + exp(-log_odds))) AS (regime, part)"
     )
-    totals = [", ".join(f"sum({regime} * {factor})" for factor in ("1", *COUNT_COLUMNS)) for regime in fit]
-    sums = shared.selectExpr(*(f"array({columns})" for columns in totals)).first()
-    all_intervals = sum(intervals for intervals, *_ in sums)
-    improved = {}
-    for regime, (intervals, *counts) in zip(fit, sums):
-        # A regime that explains no interval has nothing to learn from, and keeps its mix.
-        mix = {level: count / sum(counts) for level, count in zip(LEVELS, counts)} if sum(counts) else fit[regime][1]
-        improved[regime] = (intervals / all_intervals, mix)
-    return improved
+    all_levels = " + ".join(COUNT_COLUMNS)
+    mix = [f"try_divide(sum(part * {count_name(n)}), sum(part * ({all_levels}))) AS p_{n.lower()}" for n in LEVELS]
+    return shared.groupBy("regime").agg(F.expr("sum(part) / sum(times) AS weight"), *map(F.expr, mix))
 
 
-def _log(probability: float) -> float:
+def _log(probability: float | None) -> float:
     return math.log(probability) if probability else _IMPOSSIBLE

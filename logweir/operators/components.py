@@ -6,26 +6,31 @@ from pyspark.sql import functions as F
 
 from logweir.sources.storage import materialize
 
+_WIDENING = 256
 
-def nearby_components(links: DataFrame, reach: int, block: int) -> DataFrame:
-    """Each `node` with its `component`, the least node that any chain of links connects it to.
 
-    `links` holds distinct pairs of integers with `other <= node <= other + reach`, and links every node to
-    itself. Blocks of `block` consecutive nodes, at most `block * (reach + 1)` links each, are solved side by
-    side. Only the `reach` nodes before a block are shared with its neighbour, so at most `reach` links per
-    block are left to join the solutions. Chains of any length take these two steps.
+def nearby_components(links: DataFrame, block: int) -> DataFrame:
+    """Each `node` with its `component`, the least node that any chain of `links` (`node`, `other`) connects it to.
+
+    Blocks of `block` consecutive nodes are solved side by side. As links are short, few of them cross a border.
+    Those form a much smaller graph between the blocks' components, which is solved the same way with wider
+    blocks, so the number of steps grows with the logarithm of the period and not with the length of a chain.
     """
 
     def solve_block(key: tuple, pairs: pd.DataFrame) -> pd.DataFrame:
         return _least_connected(pairs).assign(block=key[0])
 
-    home = F.floor(F.col("node") / block)
-    solved = links.groupBy(home.alias("block")).applyInPandas(solve_block, "node long, component long, block long")
+    home = F.expr(f"node div {block}")
+    # Each node must also appear in its own block.
+    pairs = links.selectExpr("stack(2, node, other, other, other) AS (node, other)").distinct()
+    solved = pairs.groupBy(home.alias("block")).applyInPandas(solve_block, "node long, component long, block long")
     solved = materialize(solved, "block-components")
     own = solved.where(F.col("block") == home).select("node", "component")
-    shared = solved.where(F.col("block") != home).select("node", F.col("component").alias("other"))
-    bridges = own.join(shared, "node").select(F.col("component").alias("node"), "other").distinct()
-    joined = bridges.groupBy().applyInPandas(_least_connected, "node long, component long").toDF("component", "joined")
+    foreign = solved.where(F.col("block") != home).select("node", F.col("component").alias("other"))
+    if foreign.isEmpty():
+        return own
+    bridges = own.join(foreign, "node").select(F.col("component").alias("node"), "other")
+    joined = nearby_components(bridges, block * _WIDENING).toDF("component", "joined")
     return own.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
 
 

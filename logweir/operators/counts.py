@@ -88,8 +88,7 @@ def unknown_levels(records: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def local_day_counts(logs: DataFrame, zone: str) -> DataFrame:
     """Level counts per calendar date in a time zone, where a day can last 23 or 25 hours."""
-    local_date = times.wall_clock("event_time", zone).cast("date").alias("local_date")
-    return logs.groupBy(local_date).agg(*count_levels(), _count_others())
+    return logs.groupBy(times.local_date("event_time", zone).alias("local_date")).agg(*count_levels(), _count_others())
 
 
 def level_rollups(logs: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def search(logs: DataFrame, words: Sequence[str]) -> DataFrame:
     wanted = sorted({word.lower() for word in words})
     counts = [text.word_count("message", word) for word in wanted]
     # A substring test is far cheaper than a pattern, and already rules out nearly every record.
-    may_match = reduce(and_, (F.lower("message").contains(word) for word in wanted))
+    may_match = F.lower("message").contains(max(wanted, key=len))
     matches = logs.where(may_match & reduce(and_, (count > 0 for count in counts)))
     return matches.select(*LOG_COLUMNS).distinct().withColumn("hits", reduce(add, counts))
 

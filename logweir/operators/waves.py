@@ -85,21 +85,15 @@ def incidents(waves: DataFrame, recurs_within: Duration = "15 minutes") -> DataF
     and an incident is all that chains of links connect. Waves with the same start are always linked, so the
     graph is built on start times and not on waves: its size depends on the period, not on the fleet.
     """
-    reach = max(times.to_seconds(recurs_within) // WINDOW_SLIDE, 1)
+    reach = times.to_seconds(recurs_within) // WINDOW_SLIDE
     waves = waves.select("server_id", "wave_start", times.slot_of("wave_start", WINDOW_SLIDE).alias("node"))
     waves, node = materialize(waves, "waves"), F.col("node")
 
     starts = waves.select(node).distinct()
     adjacent = starts.join(starts.select((node + 1).alias("node")), "node").withColumn("other", node - 1)
     recurring = Series.by_day(waves, "wave_start", ["server_id"]).preceding(other=greatest(node)).rows
-    links = (
-        recurring.where(node - F.col("other") <= reach)
-        .select("node", "other")
-        .unionByName(adjacent)
-        .unionByName(starts.withColumn("other", node))
-        .distinct()
-    )
-    components = nearby_components(links, reach, block=max(DAY // WINDOW_SLIDE, 64 * reach))
+    links = recurring.where(node - F.col("other") <= reach).select(node, "other").union(adjacent)
+    components = nearby_components(links.union(starts.select(node, node)), block=DAY // WINDOW_SLIDE)
 
     members = lookup(waves, components, ["node"], spread_by=["server_id"])
     sizes = members.groupBy("component").agg(

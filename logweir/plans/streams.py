@@ -1,5 +1,7 @@
 """Queries that run a streaming job until it has caught up, and return what it stored."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from logweir.sources.tables import log_records, log_topic, serving_rows
 from logweir.sources.topics import FolderTopic
 from logweir.streaming.alerts import WaveAlerts
 from logweir.streaming.live import STREAMED, LiveJob
-from logweir.streaming.replay import batch_date, replay_by_day
+from logweir.streaming.replay import Outage, batch_date, replay_by_day
 from logweir.streaming.routing import forward_errors, publish_records
 from logweir.streaming.servers import ServerSessions, ServerStatus
 
@@ -53,7 +55,7 @@ STREAM_TOPIC_TO_SERVING_SQL = f"WITH {MESSAGES} {window_counts()}"
 def stream_late_data_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision that the live job serves when the topic arrives day by day and late input is dropped."""
     serving = _new_serving_table(spark)
-    days = replay_by_day(LiveJob(every=None), log_topic(spark, data_dir).replay(), serving)
+    days = replay_by_day(LiveJob(), log_topic(spark, data_dir).replay(), serving)
     return serving.read().select(batch_date(days), *BOUNDS, *COUNT_COLUMNS)
 
 
@@ -76,6 +78,20 @@ WITH {MESSAGES}, {sql_parts.revisions_by_batch("broker_time::DATE", "NOT is_futu
 SELECT window_start, window_end, {COUNTS} FROM revisions QUALIFY batch = max(batch) OVER (PARTITION BY window_start)"""
 
 
+def stream_skip_failed_write(spark: SparkSession, data_dir: str, failed_batches: Collection[int] = (1,)) -> DataFrame:
+    """The last revisions of a day-by-day run that carries on through an outage, by default of its second batch."""
+    serving, job = Outage(_new_serving_table(spark), failed_batches), LiveJob(lateness=None, on_error="skip")
+    days = replay_by_day(job, log_topic(spark, data_dir).replay(), serving)
+    return latest_revisions(serving.read()).select(*BOUNDS, *COUNT_COLUMNS, batch_date(days))
+
+
+STREAM_SKIP_FAILED_WRITE_SQL = f"""
+WITH {MESSAGES}, {sql_parts.revisions_by_batch("broker_time::DATE", drops_late=False)}
+SELECT window_start, window_end, {COUNTS}, batch AS batch_date FROM revisions
+WHERE batch IS DISTINCT FROM (SELECT batch FROM cutoffs ORDER BY batch LIMIT 1 OFFSET 1)
+QUALIFY batch = max(batch) OVER (PARTITION BY window_start)"""
+
+
 def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three runs on one checkpoint: before the last day arrives, after it, and with nothing new.
 
@@ -85,15 +101,12 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     on_last_day = F.col("broker_time") >= messages.agg(floor_time(F.max("broker_time"), DAY)).scalar()
     topic, serving = FolderTopic(spark, work_folder(spark, "topic")), _new_serving_table(spark)
     job, checkpoint = LiveJob(every=None, lateness=None), _new_checkpoint(spark)
-    run_of_batch = []
-    for run, arriving in enumerate([~on_last_day, on_last_day, None], 1):
+    last_run = F.lit(0)
+    for arriving in (~on_last_day, on_last_day, None):
         if arriving is not None:
             topic.publish(messages.where(arriving))
-        query = job.append_to(topic.subscribe(), serving, checkpoint)
-        query.awaitTermination()
-        batches = query.lastProgress["batchId"] + 1 if query.lastProgress else 0
-        run_of_batch += [run] * (batches - len(run_of_batch))
-    last_run = F.get(F.lit(run_of_batch).cast("array<int>"), F.col("batch_id").cast("int"))
+        last_run += (F.col("id") > serving.last_id()).cast("int")
+        job.append_to(topic.subscribe(), serving, checkpoint).awaitTermination()
     return latest_revisions(serving.read()).select(*BOUNDS, *COUNT_COLUMNS, last_run.alias("last_run"))
 
 

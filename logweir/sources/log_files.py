@@ -17,7 +17,8 @@ def write_log_files(records: DataFrame, folder: str) -> None:
 def watch_log_files(spark: SparkSession, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """A stream with each line of each file that lands in a folder as `msg_value`, ready for `parse_logs`.
 
-    Files must appear whole, for instance by being renamed into the folder.
+    Files must appear whole, for instance by being renamed into the folder. Once the stream runs, Spark passes
+    over files last modified more than the option `maxFileAge`, by default a week, before the newest one.
     """
     lines = spark.readStream.options(**(options or {})).text(folder)
     return lines.select(F.col("value").alias("msg_value"))

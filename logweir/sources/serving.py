@@ -20,6 +20,8 @@ SERVING_SCHEMA = f"id bigint, {WINDOW_SCHEMA}"
 # Each append reserves one id for every second at which a window can end: enough for a billion appends.
 _IDS_PER_APPEND = 2 * EPOCH_LIMIT
 _LAST_ID = "last_id"
+# Every append leaves a small folder. Once a day has this many, they are rewritten as one.
+_FOLDERS_PER_DAY = 32
 
 
 class ServingTable(Protocol):
@@ -53,11 +55,13 @@ class FolderServingTable:
 
     def append(self, counts: DataFrame, load: Load | None = None) -> None:
         """An id is the window's end second on top of the ids used so far, which needs no sort or count."""
-        last_id = self.stored.version().marks.get(_LAST_ID, 0)
+        last_id = self.last_id()
         rows = with_default_counts(to_serving_columns(counts)).withColumns(
             {"id": last_id + F.unix_seconds("window_end"), "batch_id": F.lit(load.number if load else None)}
         )
         self.stored.append(rows.repartition(utc_date("window_start")), load, {_LAST_ID: last_id + _IDS_PER_APPEND})
+        if crowded := {day for day, folders in self.stored.version().days().items() if folders >= _FOLDERS_PER_DAY}:
+            self.stored.rewrite(lambda same: same, crowded)
 
     def restore(self, rows: DataFrame) -> None:
         """Fill a new table with the rows of an existing one, ids included. Later rows get greater ids."""
@@ -66,5 +70,9 @@ class FolderServingTable:
         last_id = max(rows.agg(F.max("id")).first()[0] or 0, 0)
         self.stored.rewrite(lambda _: rows.withColumn("batch_id", F.lit(None)), marks={_LAST_ID: last_id})
 
+    def last_id(self) -> int:
+        """The id up to which rows have been numbered. All later rows get greater ones."""
+        return self.stored.version().marks.get(_LAST_ID, 0)
+
     def read(self) -> DataFrame:
         return self.stored.read()

@@ -3,11 +3,12 @@
 Overwriting Parquet partitions is not atomic: a job that dies half-way through a merge loses rows, and
 one that is run again adds them twice. Here Spark writes every change to a new folder, and a small JSON
 file, written last, names the folders that now make up the table and the loads that it holds. Nothing
-is overwritten or deleted; `StoredTable.superseded` lists the folders that housekeeping may remove.
+is overwritten or deleted; `StoredTable.superseded` lists what housekeeping may remove.
 """
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -39,9 +40,9 @@ class Version:
         """Whether a load has been applied already."""
         return load is not None and self.marks.get(load.writer, -1) >= load.number
 
-    def days(self) -> set[str]:
-        """The ISO dates for which there are rows."""
-        return {_day_of(folder) for folder in self.folders}
+    def days(self) -> Counter[str]:
+        """The ISO dates for which there are rows, each with its number of folders."""
+        return Counter(map(_day_of, self.folders))
 
     def folders_of(self, days: Collection[str] | None) -> list[str]:
         """The folders with rows of the given ISO dates, or all folders."""
@@ -52,7 +53,6 @@ def _day_of(folder: str) -> str:
     return folder.rpartition("day=")[2]
 
 
-@dataclass(frozen=True)
 class StoredTable:
     """A table under `path`, divided by the UTC date of the column `divided_by` if one is given.
 
@@ -60,18 +60,19 @@ class StoredTable:
     and one job may go on appending while another rewrites the table.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    divided_by: str | None = None
-    undated: str = "undated"
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, divided_by: str | None = None, undated: str = "undated"
+    ):
+        self.spark, self.path, self.schema, self.divided_by, self.undated = spark, path, schema, divided_by, undated
+        self._known: Version | None = None
 
     def version(self) -> Version:
         """The current state. A table that was never written is empty."""
-        name = storage.last_matching_name(self.spark, f"{self.path}/_versions/*.json")
-        if name is None:
-            return Version()
-        return Version(**json.loads(storage.read_text(self.spark, f"{self.path}/_versions/{name}")))
+        if self._known is None or storage.exists(self.spark, self._version_file(self._known.number + 1)):
+            name = storage.last_matching_name(self.spark, f"{self.path}/_versions/*.json")
+            state = json.loads(storage.read_text(self.spark, f"{self.path}/_versions/{name}")) if name else {}
+            self._known = Version(**state)
+        return self._known
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some ISO dates. Later changes do not affect the result."""
@@ -112,10 +113,16 @@ class StoredTable:
         self.merge(changes, lambda stored, new: replace_by_key(stored, new, keys), load)
 
     def superseded(self) -> list[str]:
-        """Folders that the table no longer uses. They can go once no job is reading or writing the table."""
-        current = set(self.version().folders)
+        """Folders and version files that are out of date. They can go while no job is using the table."""
+        version = self.version()
         writes = storage.matching_names(self.spark, f"{self.path}/write-*")
-        return [f"{self.path}/{name}" for write in writes for name in self._folders(write) if name not in current]
+        unused = {folder for write in writes for folder in self._folders(write)}.difference(version.folders)
+        names = storage.matching_names(self.spark, f"{self.path}/_versions/*.json")
+        unused |= {f"_versions/{name}" for name in names if int(name.removesuffix(".json")) < version.number}
+        return [f"{self.path}/{name}" for name in sorted(unused)]
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:012d}.json"
 
     def _day(self) -> Column:
         if self.divided_by is None:
@@ -151,8 +158,8 @@ class StoredTable:
             sorted(set(latest.folders).difference(replaced).union(added)),
             {**latest.marks, **(marks or {}), **({load.writer: load.number} if load else {})},
         )
-        name = f"{self.path}/_versions/{version.number:012d}.json"
-        storage.create_text(self.spark, name, json.dumps(asdict(version)))
+        storage.create_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
+        self._known = version
 
 
 def replace_by_key(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

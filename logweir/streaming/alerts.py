@@ -76,7 +76,7 @@ class WaveAlerts:
         """Store the verdicts, and judge their servers again from the first day that they touch."""
         self.verdicts.upsert(verdicts, ["server_id", "at"], load)
         first_day = min(self.verdicts.days_in(verdicts))
-        known_days = self.verdicts.version().days()
+        known_days = set(self.verdicts.version().days())
         days = {day for day in known_days if day >= first_day}
         since = F.lit(datetime.fromisoformat(first_day).replace(tzinfo=UTC))
 

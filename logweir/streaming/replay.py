@@ -4,8 +4,8 @@ What a stream drops as late, and which revisions it serves, depends on where its
 fixes the cuts, so that settings can be tried on past traffic with repeatable results.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +14,27 @@ from pyspark.sql import functions as F
 from logweir.functions.times import utc_date
 from logweir.sources import storage
 from logweir.sources.serving import ServingTable
+from logweir.sources.stored import Load
 from logweir.sources.topics import SMALL_ROW_GROUPS, FolderTopic
 from logweir.streaming.live import LiveJob
 
 
+@dataclass(frozen=True)
+class Outage:
+    """A serving table that is down during some batches, to rehearse what skipping their writes would cost."""
+
+    serving: ServingTable
+    batches: Collection[int]
+
+    def append(self, counts: DataFrame, load: Load | None = None) -> None:
+        if load and load.number in self.batches:
+            raise ConnectionError("the serving table is down for a rehearsed outage")
+        self.serving.append(counts, load)
+
+    def read(self) -> DataFrame:
+        return self.serving.read()
+
+
 def replay_by_day(job: LiveJob, messages: DataFrame, serving: ServingTable) -> list[date]:
     """Stream messages through `job`, one batch per UTC date of arrival. Returns the date of each batch."""
     spark = messages.sparkSession

@@ -148,6 +148,7 @@ def _awkward_lines(draw: random.Random) -> list[tuple]:
         level = draw.choices([*LEVELS, draw.choice(ODD_LEVELS)], [1, 5, 2, 25 if in_wave else 0.5, 1])[0]
         lines.append((server, MIDNIGHT + time, level, draw.choice(TEXTS)))
     lines += [(1, MIDNIGHT + 200.0, "ERROR", "probe passed")] * 700
+    lines.append((4, MIDNIGHT + 2 * 86400, "ERROR", "disk melted"))
     lines += [(2, time, level, "odd time") for time in ODD_TIMES for level in ("ERROR", None)]
     return [(server, None if time is None else float(time), level, text) for server, time, level, text in lines]
 

@@ -82,7 +82,7 @@ def test_level_mixes_match_plain_expectation_maximisation(spark, request, folder
 
 def test_level_mixes_bear_absent_levels_and_an_empty_regime(spark):
     fitted = plain(estimate_level_mixes(server_logs(records(spark, [(1, 0, "INFO", "")] * 1000)), iterations=3))
-    assert fitted == [("calm", 1, 0, 1, 0, 0), ("wave", 0, 0.05, 0.1, 0.2, 0.65)]
+    assert fitted == [("calm", 1, 0, 1, 0, 0), ("wave", 0, None, None, None, None)]
 
 
 def test_the_wave_classifier_ranks_held_out_windows_without_having_seen_them(spark, sample_dir):
@@ -127,17 +127,20 @@ def test_the_forecast_keeps_a_daily_peak_but_not_a_storm_or_the_held_out_day(spa
     assert hours[3] == (0, pytest.approx(100)) and hours[9][1] < 5 and hours[0] == (50, 0) and len(hours) == 24
 
 
-def test_lasting_changes_are_dated_and_short_waves_are_not(spark):
+@pytest.mark.parametrize("traffic, jitter", [(60, 0), (10**6, 0.01)])
+def test_lasting_changes_are_dated_and_short_waves_are_blips(spark, traffic, jitter):
     draw, windows = np.random.default_rng(5), []
-    for n in range(7000):
-        share = 0.65 if n % 97 < 3 else 0.3 if 2040 <= n < 4500 else 0.1
-        errors = int(draw.binomial(40, share))
-        windows.append((30 * n + DAY * (n >= 3000), 0, 40 - errors, 0, errors))
+    for n in range(5000):
+        share = 0.8 if n % 97 in (50, 51, 52) else 0.3 if 2046 <= n < 4530 else 0.1
+        errors = int(draw.binomial(traffic, draw.normal(share, jitter)))
+        windows.append((30 * n + DAY * (n >= 3000), 0, traffic - errors, 0, errors))
     stretches = plain(error_share_stretches(served_timeline(serving(spark, windows))))
-    assert [row[-1] for row in stretches] == [None, "regression", "recovery"]
-    assert [row[0] for row in stretches] == pytest.approx([0, 30 * 2040, 30 * 4500 + DAY], abs=300)
+    changes = [row for row in stretches if row[-1] not in ("blip", "steady")]
+    assert [row[-1] for row in changes] == ["regression", "recovery"]
+    assert [row[0] for row in changes] == pytest.approx([30 * 2046, 30 * 4530 + DAY], abs=60)
+    assert [row[2] for row in stretches if row[-1] == "blip"] == [3] * 52
     totals = [sum(row[column] for row in stretches) for column in (2, 3, 4)]
-    assert totals == [7000, 280_000, sum(window[4] for window in windows)]
+    assert totals == [5000, 5000 * traffic, sum(window[4] for window in windows)]
 
 
 def test_names_and_hosts_are_learned_as_variables(spark):

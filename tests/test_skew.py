@@ -96,7 +96,7 @@ def test_a_lookup_spreads_a_hot_key_whatever_the_size_of_its_table(spark, limit,
 
 def test_components_that_interleave_across_many_blocks(spark):
     # Three chains with steps of 3. Two of them join at the far end, and the third breaks in the middle.
-    links = [(node, node) for node in range(600)] + [(node, node - 3) for node in range(3, 600) if node != 302]
-    links.append((598, 597))
-    expected = [(node, 0 if node % 3 < 2 else 2 if node < 302 else 302) for node in range(600)]
-    assert plain(nearby_components(numbers(spark, links, "node", "other"), reach=3, block=10)) == expected
+    nodes = range(-300, 3000)
+    links = [(node, node - 3) for node in nodes[3:] if node != 302] + [(2997, 2998), (5000, 5000)]
+    expected = [(node, -300 if node % 3 < 2 else -298 if node < 302 else 302) for node in nodes] + [(5000, 5000)]
+    assert plain(nearby_components(numbers(spark, links, "node", "other"), block=10)) == expected

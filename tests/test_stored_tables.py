@@ -38,7 +38,7 @@ def test_a_change_rewrites_only_its_days_and_spares_earlier_readers(spark, table
     assert plain(table.read().select("id", "info_count")) == [(1, 5), (2, 2)]
     assert plain(before.select("id", "info_count")) == [(1, 1), (2, 2)]
     assert untouched and table.read({"2024-11-05"}).inputFiles() == untouched
-    assert [Path(folder).name for folder in table.superseded()] == ["day=2024-10-27"]
+    assert [Path(folder).name for folder in table.superseded()] == ["000000000001.json", "day=2024-10-27"]
 
 
 def test_a_failed_rewrite_changes_nothing(table):
@@ -48,12 +48,14 @@ def test_a_failed_rewrite_changes_nothing(table):
 
 
 def test_a_rewrite_keeps_rows_appended_meanwhile_but_yields_to_another_rewrite(spark, table):
+    rival = StoredTable(spark, table.path, table.schema, table.divided_by)
+
     def while_appending(rows):
-        table.append(serving(spark, [(15, 7, 7, 7, 7)]))
+        rival.append(serving(spark, [(15, 7, 7, 7, 7)]))
         return rows.where("id = 2")
 
     def while_rewriting(rows):
-        table.rewrite(lambda same: same)
+        rival.rewrite(lambda same: same)
         return rows.limit(0)
 
     table.rewrite(while_appending)
@@ -79,12 +81,21 @@ def test_the_serving_folder_matches_names_in_any_case_and_defaults_counts(spark,
         served.restore(counts)
 
 
+def test_the_serving_folder_does_not_pile_up_small_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("logweir.sources.serving._FOLDERS_PER_DAY", 3)
+    served = FolderServingTable(spark, str(tmp_path))
+    for n in range(4):
+        served.append(serving(spark, [(0, 0, n, 0, 0)]).drop("id"), Load("job", n))
+    assert [count for _, count in plain(served.read().select("id", "info_count"))] == [0, 1, 2, 3]
+    assert served.stored.version().days() == {"2024-10-27": 2}
+
+
 def test_compacting_twice_leaves_the_same_table(spark, tmp_path):
     target = upkeep.compacted_table(spark, str(tmp_path))
     for _ in range(2):
         upkeep.compact(serving(spark, [(-15, 1, 1, 1, 1), (0, 5, 5, 5, 5), (0, None, 2, 2, 2)]), target)
         assert plain(target.read()) == [(-15, 15, 1, 1, 1, 1, 1, 1), (0, 30, 3, None, 2, 2, 2, 2)]
-        assert target.version().days() == {"2024-10-26", "2024-10-27"}
+        assert target.version().days() == {"2024-10-26": 1, "2024-10-27": 1}
 
 
 def test_backfilling_twice_changes_no_count(spark, topic, tmp_path):
