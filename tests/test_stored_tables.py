@@ -111,7 +111,7 @@ def test_backfilling_twice_changes_no_count(spark, topic, tmp_path):
 
 def test_expiry_that_stops_half_way_is_completed_by_the_next_run(spark, table, tmp_path):
     class Stopping(StoredTable):
-        def rewrite(self, *arguments):
+        def _write(self, rows):
             raise KeyboardInterrupt
 
     archive = StoredTable(spark, str(tmp_path / "archive"), SERVING_SCHEMA, "window_start")
