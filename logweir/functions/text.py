@@ -5,8 +5,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Anchored at the start of a word and possessive, so matching is linear however long a word is.
-_WORD_WITH_DIGIT = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
+# Anchored at the start of a word and possessive, so matching is linear. In Java these classes are ASCII only.
+_WORD_WITH_DIGIT = r"(?<!\p{Alnum})\p{Alpha}*+\d\p{Alnum}*+"
 
 
 def mask_numbers(text: Column | str) -> Column:

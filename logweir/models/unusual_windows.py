@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.levels import COUNT_COLUMNS, count_levels, sum_each, total_count
 from logweir.functions.text import message_template
-from logweir.operators.counts import sliding_window, window_bounds
+from logweir.operators.counts import per_window
 from logweir.operators.lookup import lookup
 from logweir.operators.series import Series, total
 from logweir.sources.storage import materialize
@@ -23,12 +23,9 @@ def unusual_windows(logs: DataFrame) -> DataFrame:
     in excess, which `odd_template` names. `score` is their sum.
     """
     key, records, lines = ["server_id", "window_start"], F.col("records"), F.col("lines")
-    cells = (
-        logs.withColumn("template", F.coalesce(message_template("message"), F.lit("")))
-        .groupBy("server_id", sliding_window(), "template")
-        .agg(F.count("*").alias("lines"), *count_levels())
-    )
-    cells = materialize(window_bounds(cells).drop("window_end"), "window-templates")
+    worded = logs.withColumn("template", F.coalesce(message_template("message"), F.lit("")))
+    cells = per_window(worded, [F.count("*").alias("lines"), *count_levels()], keys=["server_id", "template"])
+    cells = materialize(cells.drop("window_end"), "window-templates")
     windows = materialize(cells.groupBy(*key).agg(F.sum("lines").alias("records"), *sum_each()), "window-levels")
 
     weight = F.least(_FULL_WEIGHT_RECORDS / records, F.lit(1.0))

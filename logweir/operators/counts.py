@@ -26,15 +26,36 @@ def level_counts(logs: DataFrame, keys: Sequence[Column | str], levels: Sequence
 
 
 def sliding_window(length: Duration = WINDOW_LENGTH, slide: Duration = WINDOW_SLIDE) -> Column:
-    """The grouping key `window`: half-open windows over `event_time` that start at multiples of `slide`."""
+    """A stream's grouping key `window`: half-open windows over `event_time` that start at multiples of `slide`."""
     return F.window("event_time", times.interval_text(length), times.interval_text(slide))
 
 
-def window_bounds(counts: DataFrame) -> DataFrame:
-    """Turn the column `window` into `window_start` and `window_end`, in its place."""
-    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
-    place = counts.columns.index("window")
-    return counts.select(*counts.columns[:place], *bounds, *counts.columns[place + 1 :])
+def per_window(
+    rows: DataFrame,
+    aggregates: Sequence[Column],
+    length: Duration = WINDOW_LENGTH,
+    slide: Duration = WINDOW_SLIDE,
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """`aggregates` per `keys`, `window_start` and `window_end`, for each sliding window that holds an `event_time`.
+
+    A stream needs Spark's own windows, which its watermark can close. A table is grouped by window number
+    instead, which gives the same rows in two thirds of the time.
+    """
+    length, slide = times.to_seconds(length), times.to_seconds(slide)
+    if not 0 < slide <= length:
+        raise ValueError(f"windows of {length} s cannot slide by {slide} s")
+    if rows.isStreaming:
+        grouped = rows.groupBy(*keys, sliding_window(length, slide)).agg(*aggregates)
+        start, end = F.col("window.start"), F.col("window.end")
+    else:
+        first, last = times.slot_of(times.shift("event_time", -length), slide) + 1, times.slot_of("event_time", slide)
+        placed = rows.withColumn("window", F.explode(F.sequence(first, last)))
+        grouped = placed.groupBy(*keys, "window").agg(*aggregates)
+        start = times.slot_start(F.col("window"), slide)
+        end = times.shift(start, length)
+    values = grouped.drop(*keys, "window").columns
+    return grouped.select(*keys, start.alias("window_start"), end.alias("window_end"), *values)
 
 
 def windowed_level_counts(
@@ -46,14 +67,13 @@ def windowed_level_counts(
 ) -> DataFrame:
     """Level counts for each sliding event-time window that holds a log, on a table or a stream.
 
-    Spark copies a log once for each of its windows. Where that is more than twice, a table is first counted
-    in panes, the pieces that windows are made of, so that the cost per log does not grow with the overlap.
+    A log is copied once for each of its windows. Where that is more than twice, a table is first counted in
+    panes, the pieces that windows are made of, so that the cost per log does not grow with the overlap.
     """
-    window = sliding_window(length, slide)
     if logs.isStreaming or times.to_seconds(length) <= 2 * times.to_seconds(slide):
-        return window_bounds(level_counts(logs, [*keys, window], levels))
+        return per_window(logs, count_levels(levels), length, slide, keys)
     panes = level_counts(logs, [*keys, _pane(length, slide)], levels)
-    return window_bounds(panes.groupBy(*keys, window).agg(*sum_each([count_name(level) for level in levels])))
+    return per_window(panes, sum_each([count_name(level) for level in levels]), length, slide, keys)
 
 
 def normalized_level_counts(
@@ -68,7 +88,7 @@ def normalized_level_counts(
     tests = {count_name(level): meant == level for level in LEVELS}
     tests["unmapped_count"] = meant.isNull() | ~meant.isin(*LEVELS)
     sums = [F.sum(F.when(test, F.col("logs")).otherwise(0)).alias(name) for name, test in tests.items()]
-    return window_bounds(_with_suggested_level(spellings, aliases).groupBy(sliding_window(length, slide)).agg(*sums))
+    return per_window(_with_suggested_level(spellings, aliases), sums, length, slide)
 
 
 def unknown_levels(records: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from logweir.functions import times
 from logweir.functions.levels import COUNT_COLUMNS, count_levels, is_level, percent, sum_each
 from logweir.functions.payloads import message_fingerprint, payload_size, payload_text
 from logweir.functions.times import ALLOWED_LEAD, HOUR, LATENESS, MICROS, TRIGGER, WINDOW_LENGTH, WINDOW_SLIDE, Duration
-from logweir.operators.counts import sliding_window, window_bounds
+from logweir.operators.counts import per_window
 from logweir.operators.lookup import lookup
 from logweir.operators.ranking import exact_median
 from logweir.operators.records import is_future_dated, parse_logs, timed_messages
@@ -123,7 +123,7 @@ def rebuild_changelog(
     triggers = triggers.preceding(one_back=greatest(F.col("newest"))).preceding(two_back=greatest(F.col("one_back")))
     cutoff = times.shift("two_back", -times.to_seconds(lateness)).alias("cutoff")
     entered = (
-        window_bounds(panes.groupBy("trigger_start", sliding_window()).agg(*sum_each()))
+        per_window(panes, sum_each(), keys=["trigger_start"])
         .join(triggers.rows.select("trigger_start", cutoff), "trigger_start")
         .where(F.col("cutoff").isNull() | (F.col("window_end") > F.col("cutoff")))
     )
