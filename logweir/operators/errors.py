@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logweir.functions import times
 from logweir.functions.levels import is_level, percent
 from logweir.functions.times import DAY, HOUR, Duration
+from logweir.operators.lookup import lookup
 from logweir.operators.messages import LOG_COLUMNS, server_series
 from logweir.operators.ranking import top_per_group
 from logweir.operators.series import SLICE, Series, earlier, greatest, latest, so_far, total
@@ -46,12 +47,10 @@ def new_kinds(logs: DataFrame, templates: DataFrame, quiet_days: int = 3) -> Dat
     )
     kinds = materialize(kinds, "kinds")
     days_after = F.explode(F.sequence(F.col("day") + 1, F.col("day") + quiet_days))
-    judged = kinds.select("day").distinct().withColumn("day", days_after).groupBy("day").count()
-    return (
-        kinds.join(kinds.withColumn("day", days_after), ["day", "template"], "left_anti")
-        .join(judged.where(F.col("count") == quiet_days), "day", "left_semi")
-        .select(times.utc_date("first_seen").alias("log_date"), *kinds.drop("day").columns)
-    )
+    known_days = kinds.select("day").distinct().withColumn("day", days_after).groupBy("day").count()
+    unseen = kinds.join(kinds.withColumn("day", days_after), ["day", "template"], "left_anti")
+    judged = lookup(unseen, known_days, ["day"], spread_by=["template"]).where(F.col("count") == quiet_days)
+    return judged.select(times.utc_date("first_seen").alias("log_date"), *kinds.drop("day").columns)
 
 
 def error_context(logs: DataFrame, lines: int = 2) -> DataFrame:

@@ -123,6 +123,10 @@ class Series:
         """The same series with more columns."""
         return replace(self, rows=self.rows.withColumns(columns))
 
+    def apart(self) -> "Series":
+        """The same rows with each slice as a sequence of its own."""
+        return replace(self, may_span=F.lit(False))
+
     def preceding(self, **measures: Running) -> "Series":
         """Add columns that accumulate values over all strictly earlier rows of the sequence."""
         position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])

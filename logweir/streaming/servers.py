@@ -74,7 +74,7 @@ class ServerSessions:
 
     def read(self) -> DataFrame:
         """All sessions so far, the open ones included."""
-        return self._join(self.stored.read(), ["server_id"])
+        return self._join(self._in_order(self.stored.read()))
 
     def _pieces(self, logs: DataFrame) -> DataFrame:
         # Logs in the same interval of one gap are always in the same session.
@@ -88,14 +88,13 @@ class ServerSessions:
         return pieces.drop("day", "cell")
 
     def _merge(self, pieces: DataFrame, load: Load) -> None:
-        def within_days(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = stored.unionByName(new).withColumn("day", times.slot_of("first_time", DAY))
-            return self._join(both, ["server_id", "day"])
+        self.stored.merge(pieces, lambda stored, new: self._join(self._in_order(stored.unionByName(new)).apart()), load)
 
-        self.stored.merge(pieces, within_days, load)
+    def _in_order(self, pieces: DataFrame) -> Series:
+        return Series.by_day(pieces, "first_time", ["server_id"])
 
-    def _join(self, pieces: DataFrame, keys: list[str]) -> DataFrame:
-        return Series.by_day(pieces, "first_time", keys).fold_runs(
+    def _join(self, pieces: Series) -> DataFrame:
+        return pieces.fold_runs(
             lambda window: F.max("last_time").over(earlier(window)) >= times.shift("first_time", -self.gap),
             first_time=F.min("first_time"),
             last_time=F.max("last_time"),
