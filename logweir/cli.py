@@ -32,6 +32,8 @@ _TRACKERS = {"alerts": WaveAlerts, "sessions": ServerSessions, "status": ServerS
 
 def live(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Count the topic's levels in sliding windows, and send changed windows to the console and serving table."""
+    if args.quarantine and args.lead is None:
+        raise SettingsError("--quarantine needs --lead")
     job = LiveJob(
         length=args.window,
         slide=args.slide,
@@ -123,8 +125,15 @@ def query(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
     return named_queries()[args.name](spark, args.data_dir)
 
 
+def _duration(text: str) -> int:
+    try:
+        return times.to_seconds(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from None
+
+
 def _limit(text: str) -> int | None:
-    return None if text == "none" else times.to_seconds(text)
+    return None if text == "none" else _duration(text)
 
 
 def _instant(text: str) -> datetime:
@@ -161,16 +170,16 @@ def build_parser() -> argparse.ArgumentParser:
     def add_stream(command, *parents: argparse.ArgumentParser, every: int, optional: bool = False):
         added = add(command, topic, *parents)
         added.add_argument("--checkpoint", required=not optional, help="shared folder for the saved progress")
-        added.add_argument("--every", type=times.to_seconds, default=every, help=f"trigger (default: {every} seconds)")
+        added.add_argument("--every", type=_duration, default=every, help=f"trigger (default: {every} seconds)")
         added.add_argument("--once", action="store_true", help="work off what is waiting, then end")
         return added
 
     argument = add_stream(live, every=times.TRIGGER).add_argument
-    argument("--window", type=times.to_seconds, default=times.WINDOW_LENGTH, help="default: %(default)s seconds")
-    argument("--slide", type=times.to_seconds, default=times.WINDOW_SLIDE, help="default: %(default)s seconds")
+    argument("--window", type=_duration, default=times.WINDOW_LENGTH, help="default: %(default)s seconds")
+    argument("--slide", type=_duration, default=times.WINDOW_SLIDE, help="default: %(default)s seconds")
     argument("--lateness", type=_limit, default=times.LATENESS, help="or 'none' (default: %(default)s seconds)")
     argument("--levels", nargs="+", choices=LEVELS, default=LEVELS, help="the levels to count (default: all)")
-    argument("--lead", type=times.to_seconds, help="set aside messages dated more than this after their arrival")
+    argument("--lead", type=_duration, help="set aside messages dated more than this after their arrival")
     argument("--quarantine", help="folder for the messages that --lead sets aside")
     argument("--deduplicate", action="store_true", help="count a resent message once")
     argument("--on-error", choices=ERROR_POLICIES, default="raise", help="what a failed write does (default: raise)")
@@ -185,13 +194,13 @@ def build_parser() -> argparse.ArgumentParser:
     argument("--limit", type=int, default=panels.PANEL_ROWS, help="serving rows to take (default: %(default)s)")
     argument("--newest", action="store_true", help="take the last rows by arrival instead of the first")
     argument("--now", type=_instant, help="end of the time range, in ISO form (default: the newest window)")
-    argument("--span", type=times.to_seconds, default=panels.PANEL_SPAN, help="default: %(default)s")
+    argument("--span", type=_duration, default=panels.PANEL_SPAN, help="default: %(default)s")
 
     add(archive, topic, folder)
     add(load_hourly, topic, folder).add_argument("date", type=_instant, help="as YYYY-MM-DD")
     add(compact, folder)
     add(backfill, topic, folder)
-    add(expire, folder).add_argument("--keep", type=times.to_seconds, default="7 days", help="default: %(default)s")
+    add(expire, folder).add_argument("--keep", type=_duration, default="7 days", help="default: %(default)s")
 
     queries = named_queries()
     listing = "\n".join(f"{name}: {inspect.getdoc(function).splitlines()[0]}" for name, function in queries.items())

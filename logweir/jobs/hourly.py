@@ -33,10 +33,13 @@ def load_days(messages: DataFrame, table: StoredTable) -> None:
     A date that was loaded before is passed over, so give a day only once it is complete. However many days
     are to be caught up, the messages are read once.
     """
-    keys = [times.utc_date("broker_time").alias("last_load"), times.floor_time("event_time", HOUR).alias("hour_start")]
-    counts = materialize(level_counts(timed_messages(messages), keys).withColumn("loads", F.lit(1)), "daily-loads")
+    arrival = times.utc_date("broker_time")
+    # A load's writer is its ISO date, so the table's marks say which messages need not even be decoded.
+    logs = timed_messages(messages.where(~arrival.isin([date.fromisoformat(day) for day in table.version().marks])))
+    counts = level_counts(logs, [arrival.alias("last_load"), times.floor_time("event_time", HOUR).alias("hour_start")])
+    counts = materialize(counts.withColumn("loads", F.lit(1)), "daily-loads")
     for (day,) in sorted(counts.select("last_load").distinct().collect()):
-        table.merge(counts.where(F.col("last_load") == day), _add_up, Load(f"arrivals-{day}"))
+        table.merge(counts.where(F.col("last_load") == day), _add_up, Load(day.isoformat()))
 
 
 def _add_up(stored: DataFrame, load: DataFrame) -> DataFrame:

@@ -100,24 +100,20 @@ def _widen(templates: DataFrame, min_variants: int) -> DataFrame:
         return F.xxhash64(word, place)
 
     words = F.split("template", " ")
-    hashed = templates.withColumns(
-        {
-            "whole": F.aggregate(F.transform(words, mark), F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)),
-            "fixed_words": F.size(F.array_remove(words, VARIABLE)),
-        }
-    )
-    is_variable = F.col("word") == VARIABLE
-    places = _words(hashed, "template", "whole", "fixed_words")
-    places = places.withColumn("rest", F.col("whole").bitwiseXOR(mark(F.col("word"), F.col("place"))))
+    whole = F.aggregate(F.transform(words, mark), F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+    hashed, is_variable = templates.withColumn("whole", whole), F.col("word") == VARIABLE
+    rest = F.col("whole").bitwiseXOR(mark(F.col("word"), F.col("place")))
+    places = _words(hashed, "template", "whole").withColumn("rest", rest)
     varies = F.bool_or(is_variable) | (F.count("*") >= min_variants)
     varying = places.groupBy("rest", "place").agg(varies.alias("varies")).where("varies")
-    # The last fixed word stays, or all short lines would end up in one template.
-    fixed = places.where(~is_variable & (F.col("fixed_words") > 1))
+    opening = F.collect_set(F.when(F.col("varies"), F.col("place")))
+    # One fixed word always stays, or all short lines would end up in one template.
+    opening = F.when(F.count("varies") < F.count("*"), opening).otherwise(F.array_remove(opening, F.min("place")))
     opened = (
-        lookup(fixed, varying, ["rest", "place"], spread_by=["whole"])
-        .where("varies")
+        lookup(places.where(~is_variable), varying, ["rest", "place"], spread_by=["whole"])
         .groupBy("whole")
-        .agg(F.collect_set("place").alias("places"))
+        .agg(opening.alias("places"))
+        .where(F.size("places") > 0)
     )
     wider = F.transform(words, lambda word, place: F.when(F.array_contains("places", place), VARIABLE).otherwise(word))
     return hashed.join(opened, "whole").select("template", F.array_join(wider, " ").alias("wider"))

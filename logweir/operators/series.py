@@ -28,7 +28,12 @@ _PROBES_PER_SLICE = 16
 
 @dataclass(frozen=True)
 class Running:
-    """A value to accumulate along a series. Made by `total`, `greatest` and `latest`."""
+    """A value to accumulate along a series. Made by `total`, `greatest` and `latest`.
+
+    along: the window function that accumulates it, over a slice's rows and again over the slices' summaries.
+    over_slice: the aggregate of (value, position) that sums up a slice, whose rows come in any order.
+    joined: combines what earlier slices carried with what the row's own slice has accumulated.
+    """
 
     value: Column
     along: Callable[[Column], Column]
@@ -189,7 +194,10 @@ def so_far(window: WindowSpec) -> WindowSpec:
 
 
 def _quantiles(positions: DataFrame) -> list[Row]:
-    """Fewer than `MAX_SLICES` ascending positions that split the rows about evenly."""
+    """Fewer than `MAX_SLICES` ascending positions that split the rows about evenly.
+
+    They are picked from random probes, whose number is set by the session's parallelism and not by the data.
+    """
     tasks = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probes = min(tasks * _SLICES_PER_TASK, MAX_SLICES) * _PROBES_PER_SLICE
     drawn = sorted(positions.sample(min(1.0, probes / max(positions.count(), 1)), seed=0).collect())

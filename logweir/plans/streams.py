@@ -68,8 +68,9 @@ def stream_future_time_guard(spark: SparkSession, data_dir: str, lead: int = ALL
     """The final counts of a day-by-day run in which future-dated messages go to a quarantine instead."""
     topic, serving, job = log_topic(spark, data_dir), _new_serving_table(spark), LiveJob(every=None, lead=lead)
     quarantine = FolderTopic(spark, work_folder(spark, "quarantine"))
-    job.quarantine_future(topic.subscribe(), quarantine, _new_checkpoint(spark)).awaitTermination()
+    quarantining = job.quarantine_future(topic.subscribe(), quarantine, _new_checkpoint(spark))
     replay_by_day(job, topic.replay(), serving)
+    quarantining.awaitTermination()
     return _final_counts(serving)
 
 

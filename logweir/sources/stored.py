@@ -10,6 +10,7 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,8 +57,8 @@ def _day_of(folder: str) -> str:
 class StoredTable:
     """A table under `path`, divided by the UTC date of the column `divided_by` if one is given.
 
-    Rows without a date are filed under the name `undated`. Changes touch only the days that they concern,
-    and one job may go on appending while another rewrites the table.
+    Rows without a date are filed under the name `undated`. Changes touch only the days that they concern.
+    Where renaming a file is atomic, as on HDFS, one job may go on appending while another rewrites the table.
     """
 
     def __init__(
@@ -150,16 +151,18 @@ class StoredTable:
     def _commit(
         self, added: list[str], replaced: list[str], load: Load | None, marks: Mapping[str, int] | None
     ) -> None:
-        latest = self.version()
-        if not set(replaced) <= set(latest.folders):
-            raise RuntimeError(f"another job rewrote {self.path} in the meantime; nothing was changed")
-        version = Version(
-            latest.number + 1,
-            sorted(set(latest.folders).difference(replaced).union(added)),
-            {**latest.marks, **(marks or {}), **({load.writer: load.number} if load else {})},
-        )
-        storage.create_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
-        self._known = version
+        marks = {**(marks or {}), **({load.writer: load.number} if load else {})}
+        while True:
+            latest = self.version()
+            if not set(replaced) <= set(latest.folders):
+                raise RuntimeError(f"another job rewrote {self.path} in the meantime; nothing was changed")
+            folders = sorted(set(latest.folders).difference(replaced).union(added))
+            version = Version(latest.number + 1, folders, {**latest.marks, **marks})
+            # If another job took this number first, the change is applied to that job's version instead.
+            with suppress(FileExistsError):
+                storage.create_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
+                self._known = version
+                return
 
 
 def replace_by_key(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

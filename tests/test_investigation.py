@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logweir.operators import errors, messages, sketches, waves
 from logweir.operators.records import server_logs, with_event_time
-from logweir.plans import message_texts, topic
+from logweir.plans import error_analysis, message_texts, topic
 from logweir.plans.sql_parts import MESSAGES, RECORDS
 from logweir.session import session_settings
 from logweir.sources.tables import log_records
@@ -47,6 +47,16 @@ def test_a_kind_is_new_after_three_days_with_logs_but_without_it(spark):
     assert plain(result.drop("log_date")) == [("fresh", 3 * 86400 + 5, 8, 3, 3), ("returns", 4 * 86400, 1, 1, 1)]
 
 
+def test_new_error_kinds_were_never_logged_before(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    failures = server_logs(log_records(spark, data_dir)).where("log_level = 'ERROR' AND year(event_time) > 2000")
+    kinds = plain(error_analysis.new_error_kinds(spark, data_dir).select("template", "first_seen"))
+    assert kinds
+    for template, first_seen in kinds:
+        alike = failures.where(F.col("message").ilike(template.replace("<*>", "%")))
+        assert plain(alike.agg(F.min("event_time"))) == [(first_seen,)]
+
+
 def test_search_takes_whole_ascii_words(spark):
     texts = ["Disk-FULL\ndisk", "disks full", "full é disk", "dis\N{KELVIN SIGN} full", None]
     logs = with_event_time(records(spark, [(1, 0, "INFO", text) for text in texts]))
@@ -94,6 +104,16 @@ def test_distinct_messages_are_estimated_within_five_percent(spark, data_root, a
         assert count == period["n"] and abs(estimate - period["different"]) <= 0.05 * period["different"]
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_frequent_messages_match_an_exact_count(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    exact = Counter(row.message for row in log_records(spark, data_dir).collect() if row.message is not None)
+    found, total = plain(message_texts.approx_frequent_messages(spark, data_dir)), exact.total()
+    assert {row[0] for row in found} >= {message for message, n in exact.items() if n >= 0.001 * total}
+    for message, estimate, n in found:
+        assert n == total and abs(estimate - exact[message]) <= 0.0005 * total <= exact[message]
+
+
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_frequent_messages_stand_out_from_more_texts_than_a_sketch_holds(spark, adaptive):
     total, planted = 400_000, {"": 400, "often": 5000, "seldom": 199, "flood": 130_000}

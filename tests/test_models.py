@@ -1,8 +1,9 @@
 """Models against brute-force versions, planted structure and held-out data. Planted messages are made up."""
 
 import itertools
+import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -15,15 +16,15 @@ from logweir.models.hidden_waves import WaveModel, wave_probabilities
 from logweir.models.regimes import estimate_level_mixes
 from logweir.models.templates import learn_templates
 from logweir.models.unusual_windows import unusual_windows
-from logweir.models.wave_classifier import classify_windows
+from logweir.models.wave_classifier import classify_windows, held_out_auc
 from logweir.operators.changelog import served_timeline
 from logweir.operators.records import server_logs
 from logweir.plans import learning
-from logweir.plans.sql_parts import KNOWN_LEVEL, LEVEL_COUNTS, RECORDS
+from logweir.plans.sql_parts import KNOWN_LEVEL, LEVEL_COUNTS, RECORDS, TEMPLATE, in_windows
 from logweir.session import session_settings
 from logweir.sources import tables
 from tests.compare import run_sql
-from tests.made_up import frame, message, plain, records, serving
+from tests.made_up import MIDNIGHT, at, frame, message, plain, records, serving
 
 DAY = 86400
 
@@ -98,6 +99,18 @@ def test_the_wave_classifier_ranks_held_out_windows_without_having_seen_them(spa
     assert [row[4] for row in plain(classify_windows(logs, flipped))] == pytest.approx([row[4] for row in scored])
 
 
+def test_the_wave_classifier_learns_what_operators_call_a_wave(spark):
+    # These operators go by volume and not by errors. Each verdict overrules a wrong one and is then left undecided.
+    windows = [(600 * n, n % 3 == 0) for n in range(72)]
+    lines = [(1, start, None, None) for start, is_wave in windows for _ in range(20 if is_wave else 2)]
+    verdicts = [(at(start), verdict) for start, is_wave in windows for verdict in (not is_wave, is_wave, None)]
+    labels = frame(spark, "wave_labels", [(n, 1, *verdict) for n, verdict in enumerate([*verdicts, (at(-90), True)])])
+    scored = classify_windows(server_logs(records(spark, lines)), labels)
+    held_out = scored.where("held_out").select("window_start", "is_wave", F.col("wave_score") > 0.5)
+    assert plain(held_out) == [(start, is_wave, is_wave) for start, is_wave in windows if start // 3600 % 4 == 0]
+    assert held_out_auc(scored) == 1 and scored.count() == 2 * len(windows)
+
+
 def test_inferred_levels_are_accurate_on_held_out_records(spark, sample_dir):
     rows = tables.log_records(spark, sample_dir)
     predicted = level_inference.infer_levels(rows)
@@ -143,6 +156,27 @@ def test_lasting_changes_are_dated_and_short_waves_are_blips(spark, traffic, jit
     assert totals == [5000, 5000 * traffic, sum(window[4] for window in windows)]
 
 
+def test_no_other_split_is_more_likely(spark):
+    counts = [(9, 1), (40, 4), (3, 0), (20, 12), (1, 1), (30, 21), (25, 9), (25, 8), (50, 0), (2, 2), (45, 3)]
+
+    def score(stretches):
+        parts = [(part, n) for n, errors in stretches for part in (errors, n - errors) if part]
+        return sum(part * math.log(part / n) for part, n in parts)
+
+    revisions = [(30 * place, None, n - errors, -1, errors) for place, (n, errors) in enumerate(counts)]
+    timeline = served_timeline(serving(spark, [(0, 0, 0, 0, 99), (15, 0, 0, 0, 99), (900, 0, 0, 0, 0), *revisions]))
+    found = [row[3:5] for row in plain(error_share_stretches(timeline))]
+    rivals = itertools.combinations(range(1, len(counts)), len(found) - 1)
+    best = max(score(np.add.reduceat(counts, [0, *cuts])) for cuts in rivals)
+    assert len(found) > 2 and score(found) == pytest.approx(best)
+
+
+def test_short_lines_keep_a_fixed_word(spark):
+    pairs = [f"{verb} {thing}" for verb in ("open", "shut", "lock", "free") for thing in ("disk", "port", "file", "db")]
+    learned = learn_templates(records(spark, [(1, 0, "INFO", text) for text in pairs]))
+    assert [row[2] for row in plain(learned)] == [text.split()[0] + " <*>" for text in pairs]
+
+
 def test_names_and_hosts_are_learned_as_variables(spark):
     draw = random.Random(2)
     names = ["".join(letters) for letters in itertools.product("bkmt", "aeiou", "lnr")]
@@ -164,6 +198,27 @@ def test_names_and_hosts_are_learned_as_variables(spark):
     assert len({row[1] for row in learned}) == len({row[1:] for row in learned}) == len({row[2] for row in learned})
 
 
+def test_unusual_window_scores_match_brute_force(spark, awkward_dir):
+    sql = f"""WITH {RECORDS}
+    SELECT server_id, epoch(window_start) - {MIDNIGHT}, list(CASE WHEN {KNOWN_LEVEL} THEN log_level END),
+        list(coalesce({TEMPLATE}, ''))
+    FROM {in_windows("server_logs")} GROUP BY ALL ORDER BY ALL"""
+    windows = list(zip(*run_sql(sql, awkward_dir).to_pydict().values()))
+
+    def deviances(column):
+        usual = Counter()
+        for kinds in (window[column] for window in windows):
+            usual.update({kind: n * min(30 / len(kinds), 1) for kind, n in Counter(kinds).items()})
+        for kinds in (window[column] for window in windows):
+            cells = [(kinds.count(kind), len(kinds) * mass / usual.total()) for kind, mass in usual.items()]
+            yield [(n > mean, (n * math.log(n / mean) if n else 0) - n + mean) for n, mean in cells]
+
+    scored = plain(learning.unusual_window_scores(spark, awkward_dir))
+    assert [row[:3] for row in scored] == [(*window[:2], len(window[2])) for window in windows]
+    assert [row[3] for row in scored] == pytest.approx([sum(d for _, d in cells) for cells in deviances(2)], abs=1e-5)
+    assert [row[4] for row in scored] == pytest.approx([max(cells)[1] for cells in deviances(3)], abs=1e-5)
+
+
 def test_waves_floods_and_new_messages_outrank_ordinary_windows(spark):
     draw = random.Random(4)
     usual = {"INFO": "served 12", "DEBUG": "tick 3", "WARN": "slow 5", "ERROR": "failed 9"}
