@@ -210,9 +210,9 @@ def _with_slice(rows: DataFrame, position: Column, cuts: list[Row], cut_type: St
 
     Plain projections, unlike a loop in a higher-order function, stay inside generated code.
     """
-    rows = rows.withColumn(SLICE, F.lit(0))
+    rows = rows.withColumns({SLICE: F.lit(0), "position": position})
     for digit in reversed(range(len(cuts).bit_length())):
         middles = json.dumps([cut.asDict() for cut in cuts[2**digit - 1 :: 2 * 2**digit]])
         middle = F.get(F.from_json(F.lit(middles), ArrayType(cut_type)), F.col(SLICE))
-        rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(middle <= position, 1).otherwise(0))
-    return rows
+        rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(middle <= F.col("position"), 1).otherwise(0))
+    return rows.drop("position")
