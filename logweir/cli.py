@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,14 @@ from logweir.operators import panels
 from logweir.operators.records import readable_messages
 from logweir.session import build_session
 from logweir.settings import VARIABLES, Settings, SettingsError
+from logweir.sources.log_files import watch_log_files
 from logweir.sources.serving import FolderServingTable
 from logweir.sources.tables import RECORD_SCHEMA
 from logweir.sources.topics import FolderTopic
 from logweir.streaming.alerts import WaveAlerts
 from logweir.streaming.live import LiveJob
-from logweir.streaming.routing import publish_records
+from logweir.streaming.log_files import MinuteCounts
+from logweir.streaming.routing import forward_errors, publish_records
 from logweir.streaming.servers import ServerSessions, ServerStatus
 from logweir.streaming.sinks import ERROR_POLICIES, await_any
 
@@ -39,7 +42,7 @@ def live(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> N
         slide=args.slide,
         levels=args.levels,
         lateness=args.lateness,
-        every=None if args.once else args.every,
+        every=args.every,
         lead=args.lead,
         deduplicate=args.deduplicate,
         on_error=args.on_error,
@@ -51,7 +54,7 @@ def live(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> N
         quarantine = FolderTopic(spark, args.quarantine)
         queries.append(job.quarantine_future(messages, quarantine, f"{args.checkpoint}/quarantine"))
     queries.append(job.append_to(messages, serving, f"{args.checkpoint}/counts"))
-    if args.once:
+    if args.every is None:
         for query in queries:
             query.awaitTermination()
     await_any(queries)
@@ -61,7 +64,7 @@ def track(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
     """Follow the topic and keep a table of wave alerts, server sessions or server status."""
     messages = settings.topic(spark, dict(args.option)).subscribe()
     tracker = _TRACKERS[args.table](spark, args.folder)
-    tracker.follow(messages, args.checkpoint, None if args.once else args.every).awaitTermination()
+    tracker.follow(messages, args.checkpoint, args.every).awaitTermination()
 
 
 def publish(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
@@ -69,10 +72,23 @@ def publish(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     reader = spark.readStream if args.checkpoint else spark.read
     records = reader.schema(RECORD_SCHEMA).parquet(args.records)
     topic = settings.topic(spark, dict(args.option))
-    if query := publish_records(records, topic, args.checkpoint, None if args.once else args.every):
+    if query := publish_records(records, topic, args.checkpoint, args.every):
         query.awaitTermination()
 
 
+def forward(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Forward the topic's errors to another topic on the same brokers, or to a folder if the topic is one."""
+    elsewhere = replace(settings, **{"topic_name" if settings.brokers else "topic_folder": args.destination})
+    source, destination = (place.topic(spark, dict(args.option)) for place in (settings, elsewhere))
+    forward_errors(source.subscribe(), destination, args.checkpoint, args.every).awaitTermination()
+
+
+def count_files(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Keep a table of level counts per minute from the JSON log files that land in a folder."""
+    lines = watch_log_files(spark, args.logs, dict(args.option))
+    MinuteCounts(spark, args.folder).follow(lines, args.checkpoint, args.every).awaitTermination()
+
+
 def replay(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> DataFrame:
     """Show what the topic retains, as text."""
     return readable_messages(settings.topic(spark, dict(args.option)).replay())
@@ -150,7 +166,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each sets `command` to the function that runs it."""
     topic = argparse.ArgumentParser(add_help=False)
     topic.add_argument(
-        "--option", type=_option, action="append", default=[], metavar="NAME=VALUE", help="for the topic's connector"
+        "--option", type=_option, action="append", default=[], metavar="NAME=VALUE", help="for the Spark source"
     )
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="write all rows to this new Parquet folder instead of printing some")
@@ -171,7 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
         added = add(command, topic, *parents)
         added.add_argument("--checkpoint", required=not optional, help="shared folder for the saved progress")
         added.add_argument("--every", type=_duration, default=every, help=f"trigger (default: {every} seconds)")
-        added.add_argument("--once", action="store_true", help="work off what is waiting, then end")
+        added.add_argument("--once", dest="every", action="store_const", help="work off what is waiting, then end")
         return added
 
     argument = add_stream(live, every=times.TRIGGER).add_argument
@@ -187,6 +203,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     add_stream(track, folder, every=times.MINUTE).add_argument("table", choices=_TRACKERS)
     add_stream(publish, every=times.TRIGGER, optional=True).add_argument("records", help="Parquet log records")
+    add_stream(forward, every=times.TRIGGER).add_argument("destination", help="the topic or folder for the errors")
+    add_stream(count_files, folder, every=times.TRIGGER).add_argument("logs", help="the folder to watch")
     add(replay, topic, output)
 
     argument = add(panel, output).add_argument

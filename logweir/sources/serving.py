@@ -51,7 +51,7 @@ class FolderServingTable:
     """A serving table in Parquet files, divided by window date. Rows also show the `batch_id` that wrote them."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.stored = StoredTable(spark, path, f"{SERVING_SCHEMA}, batch_id bigint", "window_start")
+        self.stored = StoredTable(spark, path, f"{SERVING_SCHEMA}, batch_id bigint", "window_start", spread_by="id")
 
     def append(self, counts: DataFrame, load: Load | None = None) -> None:
         """An id is the window's end second on top of the ids used so far, which needs no sort or count."""

@@ -57,14 +57,22 @@ def _day_of(folder: str) -> str:
 class StoredTable:
     """A table under `path`, divided by the UTC date of the column `divided_by` if one is given.
 
-    Rows without a date are filed under the name `undated`. Changes touch only the days that they concern.
+    Rows without a date are filed under the name `undated`. A rewrite gathers each day into few files; where
+    one day can outweigh the others, `spread_by` names a column by which it is cut into even ranges.
     Where renaming a file is atomic, as on HDFS, one job may go on appending while another rewrites the table.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, divided_by: str | None = None, undated: str = "undated"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        divided_by: str | None = None,
+        undated: str = "undated",
+        spread_by: str | None = None,
     ):
-        self.spark, self.path, self.schema, self.divided_by, self.undated = spark, path, schema, divided_by, undated
+        self.spark, self.path, self.schema = spark, path, schema
+        self.divided_by, self.undated, self.spread_by = divided_by, undated, spread_by
         self._known: Version | None = None
 
     def version(self) -> Version:
@@ -99,7 +107,8 @@ class StoredTable:
         version = self.version()
         if not version.holds(load):
             replaced = version.folders_of(days)
-            rows = self._dated(change(self._scan(replaced))).hint("rebalance", "day")
+            rows = self._dated(change(self._scan(replaced)))
+            rows = rows.repartitionByRange("day", self.spread_by) if self.spread_by else rows.hint("rebalance", "day")
             self._commit(self._write(rows), replaced, load, marks)
 
     def merge(

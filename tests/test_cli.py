@@ -1,11 +1,14 @@
 import pytest
 
 from logweir.catalog import named_queries
-from logweir.cli import main
+from logweir.cli import build_parser, main
 from logweir.jobs import hourly
 from logweir.jobs import serving as upkeep
 from logweir.jobs.archive import LogArchive
+from logweir.sources.log_files import write_log_files
 from logweir.sources.serving import FolderServingTable
+from logweir.sources.topics import FolderTopic
+from logweir.streaming.log_files import MinuteCounts
 from logweir.streaming.servers import ServerStatus
 from tests.made_up import land, message, plain, records
 
@@ -52,6 +55,20 @@ def test_upkeep_commands(spark, run, topic, tmp_path):
     assert LogArchive(spark, str(tmp_path / "archive")).logs().count() == 2
 
 
+def test_side_streams(spark, run, topic, tmp_path):
+    land(topic, [message(1, "INFO", 0), message(2, "ERROR", 1)])
+    run("forward ~/errors --checkpoint ~/forwarded --once")
+    assert plain(FolderTopic(spark, str(tmp_path / "errors")).replay().select("msg_offset")) == [(1,)]
+    write_log_files(records(spark, [(1, 61, "WARN", "")]), str(tmp_path / "logs"))
+    run("count-files ~/logs --folder ~/minutes --checkpoint ~/counted --once")
+    assert plain(MinuteCounts(spark, str(tmp_path / "minutes")).read()) == [(60, 0, 0, 1, 0)]
+
+
+def test_the_live_job_has_the_usual_defaults():
+    args = build_parser().parse_args(["live", "--checkpoint", "somewhere"])
+    assert (args.window, args.slide, args.lateness, args.every, args.on_error) == (30, 15, 30, 15, "raise")
+
+
 def test_named_queries_are_listed_and_run(run, sample_dir, capsys):
     with pytest.raises(SystemExit):
         run("query --help")

@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from logweir.catalog import plain_sql
 from logweir.functions.levels import COUNT_COLUMNS
 from logweir.jobs.serving import start_window_table
 from logweir.operators.changelog import latest_revisions
@@ -142,6 +143,16 @@ def test_the_time_guard_keeps_a_fast_clock_from_closing_windows(topic, served, p
     assert (0, counted) in plain(latest_revisions(served.read()).select("window_start", "info_count"))
 
 
+@pytest.mark.parametrize("query", [streams.stream_late_data_changelog, streams.stream_future_time_guard])
+def test_a_replay_keeps_its_dates_through_days_that_serve_nothing(spark, tmp_path, query):
+    day = 86400
+    rows = [message(n * day, "INFO", n) for n in range(5)] + [message(3.5 * day, "WARN", 5, lag=-3.5 * day)]
+    # These lie exactly at the cutoff that the guarded job has on the third day.
+    rows += [message(time, "ERROR", 100 + time, lag=2 * day + 60) for time in (-46, -45, -31)]
+    data_dir = made_up.write_folder(tmp_path, {"topic_messages": rows})
+    assert_matches_sql(query(spark, data_dir), plain_sql(query), data_dir)
+
+
 def test_future_dated_messages_reach_the_quarantine_unchanged(spark, topic, progress, tmp_path):
     early = message(100, "WARN", offset=2, lag=-30.001)
     land(topic, [message(100, "INFO", lag=-30), early])
