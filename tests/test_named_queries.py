@@ -1,5 +1,7 @@
 """Every ready-made query against its plain SQL statement, and a look at its plan."""
 
+from pathlib import Path
+
 import pytest
 
 from logweir.catalog import named_queries, plain_sql
@@ -15,6 +17,11 @@ def assert_plan_scales(result):
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
 
 
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in QUERIES if f"- `{name}`: " not in readme] == []
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(spark, request, name, folder):
