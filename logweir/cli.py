@@ -19,6 +19,7 @@ from logweir.operators import panels
 from logweir.operators.records import readable_messages
 from logweir.session import build_session
 from logweir.settings import VARIABLES, Settings, SettingsError
+from logweir.sources.database import SqlServingTable
 from logweir.sources.log_files import watch_log_files
 from logweir.sources.serving import FolderServingTable
 from logweir.sources.tables import RECORD_SCHEMA
@@ -96,7 +97,9 @@ def replay(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
 
 def panel(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> DataFrame:
     """Show a dashboard panel's data from the serving table."""
-    serving = settings.serving_table(spark).read()
+    table = settings.serving_table(spark)
+    by_key = isinstance(table, SqlServingTable) and args.name in ("timeline", "distribution")
+    serving = table.read_first(args.limit, args.newest) if by_key else table.read()
     if args.name == "timeline":
         return panels.timeline(serving, args.limit, args.now, args.span, args.newest)
     if args.name == "distribution":

@@ -5,6 +5,7 @@ from logweir.cli import build_parser, main
 from logweir.jobs import hourly
 from logweir.jobs import serving as upkeep
 from logweir.jobs.archive import LogArchive
+from logweir.sources.database import Database
 from logweir.sources.log_files import write_log_files
 from logweir.sources.serving import FolderServingTable
 from logweir.sources.topics import FolderTopic
@@ -23,7 +24,11 @@ def run(spark, topic, tmp_path, monkeypatch):
     return lambda line: main([word.replace("~", str(tmp_path)) for word in line.split()])
 
 
-def test_from_records_to_panels(spark, run, tmp_path, capsys):
+@pytest.mark.parametrize("in_database", [False, True])
+def test_from_records_to_panels(spark, run, tmp_path, capsys, monkeypatch, in_database):
+    if in_database:
+        monkeypatch.delenv("SERVING_FOLDER")
+        monkeypatch.setenv("MARIADB_URL", Database.embedded().url)
     lines = [(1, 1, "INFO", "a"), (1, 2, "ERROR", "b"), (2, 3, "ERROR", "c")]
     records(spark, lines).write.parquet(str(tmp_path / "in"))
     run("publish ~/in")

@@ -16,7 +16,7 @@ from logweir.sources.tables import RECORD_SCHEMA
 from logweir.sources.topics import MESSAGE_SCHEMA, FolderTopic, KafkaTopic, from_kafka, to_kafka
 from logweir.streaming.live import LiveJob
 from logweir.streaming.routing import forward_errors, publish_records
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 from tests.made_up import MIDNIGHT, land, message, plain, records, serving
 
 
@@ -126,6 +126,14 @@ def test_neither_a_repeated_batch_nor_a_retried_task_doubles_rows(spark, sql_tab
     assert plain(sql_table.read().select("id", "window_start")) == [(1, 0), (2, 15), (3, 15)]
 
 
+def test_the_database_picks_a_panels_rows_itself(spark, sql_table):
+    assert plain(sql_table.read_first(2)) == []
+    sql_table.append(serving(spark, [(15 * n, 0, 0, 0, 0) for n in range(5)]).drop("id"))
+    assert plain(sql_table.read_first(2).select("id")) == [(1,), (2,)]
+    assert plain(sql_table.read_first(2, newest=True).select("id")) == [(4,), (5,)]
+    assert "*LessThanOrEqual(ID,2)" in physical_plan(sql_table.read_first(2))
+
+
 def test_the_live_job_appends_revisions_to_a_database(topic, sql_table, progress):
     land(topic, [message(1, "INFO")])
     land(topic, [message(16, "INFO")])
