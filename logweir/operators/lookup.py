@@ -10,16 +10,14 @@ from logweir.sources.storage import materialize
 BROADCAST_BYTES = 32 * 2**20
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], limit: int = BROADCAST_BYTES
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left-join a `table` with one row per key, without sending all rows of a key to one task.
 
-    The table is computed once and measured. Up to `limit` bytes it is broadcast. Beyond that, rows are salted
-    with a hash of `spread_by`, and each table row is repeated only for the salts that occur with its key.
+    The table is computed once and measured. Up to `BROADCAST_BYTES` it is broadcast. Beyond that, rows are
+    salted with a hash of `spread_by`, and each table row is repeated only for the salts that occur with its key.
     """
     table, keys = materialize(table, "lookup"), list(keys)
-    if (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit:
+    if (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), keys, "left")
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from logweir.catalog import named_queries
 from logweir.operators.components import nearby_components
 from logweir.operators.lookup import BROADCAST_BYTES, lookup
 from logweir.operators.ranking import exact_median
@@ -83,17 +84,46 @@ def test_exact_median_with_crowded_values(spark, sequences):
 
 
 @pytest.mark.parametrize("limit, join", [(BROADCAST_BYTES, "BroadcastHashJoin"), (100, "SortMergeJoin")])
-def test_a_lookup_spreads_a_hot_key_whatever_the_size_of_its_table(spark, limit, join):
+def test_a_lookup_spreads_a_hot_key_whatever_the_size_of_its_table(spark, monkeypatch, limit, join):
+    monkeypatch.setattr("logweir.operators.lookup.BROADCAST_BYTES", limit)
     rows = spark.range(0, 9000, 1, 8).select("id", F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id")).alias("key"))
     table = spark.range(600).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
-        found = lookup(rows, table, ["key"], ["id"], limit)
+        found = lookup(rows, table, ["key"], ["id"])
         assert join in physical_plan(found)
         assert plain(found) == sorted((key, n, -key if key < 600 else None) for n, key in rows.collect())
         per_task = found.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("value"))
         assert max(n for _, n in per_task.collect()) < 3000
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "archive_with_quarantine",
+        "clock_corrected_counts",
+        "incident_groups",
+        "learn_message_templates",
+        "unusual_window_scores",
+        "wave_message_templates",
+    ],
+)
+def test_queries_give_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch, name):
+    query = named_queries()[name]
+    expected = plain(query(spark, awkward_dir))
+    monkeypatch.setattr("logweir.operators.lookup.BROADCAST_BYTES", -1)
+    assert plain(query(spark, awkward_dir)) == expected
+
+
+def test_components_of_a_random_graph(spark):
+    draw = random.Random(8)
+    links = [(node, node - draw.choice([0, 1, 5, 20, 60])) for node in draw.choices(range(-500, 9000), k=9000)]
+    least = {node: node for link in links for node in link}
+    while unequal := [link for link in links if least[link[0]] != least[link[1]]]:
+        for node, other in unequal:
+            least[node] = least[other] = min(least[node], least[other])
+    assert plain(nearby_components(numbers(spark, links, "node", "other"), block=16)) == sorted(least.items())
+
+
 def test_components_that_interleave_across_many_blocks(spark):
     # Three chains with steps of 3. Two of them join at the far end, and the third breaks in the middle.
     nodes = range(-300, 3000)
