@@ -7,7 +7,7 @@ from logweir.functions.levels import COUNT_COLUMNS, count_levels, sum_each, tota
 from logweir.functions.text import message_template
 from logweir.operators.counts import per_window
 from logweir.operators.lookup import lookup
-from logweir.operators.series import Series, total
+from logweir.operators.series import SLICE, Series, total
 from logweir.sources.storage import materialize
 
 # In learning what is usual, no window weighs more than this many records, or a storm would look normal.
@@ -26,7 +26,10 @@ def unusual_windows(logs: DataFrame) -> DataFrame:
     worded = logs.withColumn("template", F.coalesce(message_template("message"), F.lit("")))
     cells = per_window(worded, [F.count("*").alias("lines"), *count_levels()], keys=["server_id", "template"])
     cells = materialize(cells.drop("window_end"), "window-templates")
-    windows = materialize(cells.groupBy(*key).agg(F.sum("lines").alias("records"), *sum_each()), "window-levels")
+    # A storm of different wordings gives one window very many cells, so they meet its totals slice by slice.
+    cells = Series.balanced(cells.withColumn("kind", F.xxhash64("template")), key, ["kind"]).rows
+    slices = F.sequence(F.min(SLICE), F.max(SLICE)).alias("slices")
+    windows = materialize(cells.groupBy(*key).agg(F.sum(lines).alias("records"), *sum_each(), slices), "window-levels")
 
     weight = F.least(_FULL_WEIGHT_RECORDS / records, F.lit(1.0))
     levels = [*map(F.col, COUNT_COLUMNS), records - total_count()]
@@ -34,8 +37,8 @@ def unusual_windows(logs: DataFrame) -> DataFrame:
     all_mass = sum(masses) or 1.0
     level_score = sum(_deviance(count, records * (mass / all_mass)) for count, mass in zip(levels, masses))
 
-    windows = windows.select(*key, records, _steady(level_score, "level"))
-    sized = cells.select(*key, "template", lines).join(windows, key)
+    windows = windows.select(*key, F.explode("slices").alias(SLICE), records, _steady(level_score, "level"))
+    sized = cells.select(*key, SLICE, "template", lines).join(windows, [*key, SLICE])
     usual = sized.groupBy("template").agg((F.sum(weight * lines) / all_mass).alias("share"))
     expected = records * F.col("share")
     excess = _steady(F.when(lines > expected, _deviance(lines, expected)).otherwise(0.0), "message")

@@ -219,6 +219,14 @@ def test_unusual_window_scores_match_brute_force(spark, awkward_dir):
     assert [row[4] for row in scored] == pytest.approx([max(cells)[1] for cells in deviances(3)], abs=1e-5)
 
 
+def test_a_storm_of_different_wordings_is_scored_as_one_window(spark):
+    storm = [(1, 1, "INFO", "".join(letters)) for letters in itertools.product("abcdefgh", repeat=4)]
+    storm += [(1, 1, "INFO", "loudest")] * 50
+    calm = [(2, 30 * n, "INFO", "fine") for n in range(500)]
+    ranked = unusual_windows(server_logs(records(spark, storm + calm))).where("server_id = 1")
+    assert plain(ranked.select("place", "records", "odd_template")) == [(n, len(storm), "loudest") for n in (1, 2)]
+
+
 def test_waves_floods_and_new_messages_outrank_ordinary_windows(spark):
     draw = random.Random(4)
     usual = {"INFO": "served 12", "DEBUG": "tick 3", "WARN": "slow 5", "ERROR": "failed 9"}
