@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from logweir.llm.bloom import BloomFilter
 from logweir.llm.steps import stored
+from logweir.operators.lookup import lookup
 from logweir.operators.series import earlier
 
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -21,7 +23,7 @@ def text_or_empty() -> Column:
 
 def split_by_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
     """The rows whose `key` is among `ids`, and the others. Rows that a Bloom filter rules out are not shuffled."""
-    ids = stored(ids.select(F.col(key).cast(rows.schema[key].dataType)), "ids")
+    ids = stored(ids.select(F.col(key).cast(dict(rows.dtypes)[key])), "ids")
     likely, ruled_out = BloomFilter.of(ids, key).split(rows, key)
     likely = likely.select(key, F.struct("*").alias("row"))
     among, others = (likely.join(ids, key, how).select("row.*") for how in ("semi", "anti"))
@@ -65,3 +67,24 @@ def with_total_before(rows: DataFrame, amount: Column, order: Sequence[str], key
         .withColumn("before", F.zeroifnull("carried") + F.zeroifnull(within))
         .drop("range", "carried")
     )
+
+
+def oversized(rows: DataFrame, key: str, amount: Column, limit: int) -> DataFrame:
+    """The keys whose rows' `amount` exceeds `limit`, with the number of `parts` to deal them into."""
+    return rows.groupBy(key).agg(F.ceil(F.sum(amount) / limit).alias("parts")).where("parts > 1")
+
+
+def with_part(rows: DataFrame, parts: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+    """Add `part`, which deals the rows of each key in `parts` by a hash of the columns `by`, and is else 0."""
+    part = F.pmod(F.xxhash64(*by), F.coalesce("parts", F.lit(1)))
+    return lookup(rows, parts, [key], by).withColumn("part", part).drop("parts")
+
+
+def cogroup_in_blocks(
+    queries: DataFrame, index: DataFrame, key: str, parts: DataFrame, query_id: str
+) -> PandasCogroupedOps:
+    """Bring each key's `index` rows, which must be few, together with its queries, one of their `parts` at a time."""
+    parts = stored(parts, "query-blocks")
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1))
+    repeated = lookup(index, parts, [key], [key]).withColumn("part", every_part).drop("parts")
+    return with_part(queries, parts, key, [query_id]).groupBy(key, "part").cogroup(repeated.groupBy(key, "part"))

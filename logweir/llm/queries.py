@@ -3,20 +3,28 @@
 Each takes `(spark, data_dir)` and reports on the operator's output with counts and digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.llm import tables
+from logweir.llm.byte_cnn import ByteNetwork
 from logweir.llm.exact_dedup import exact_duplicates
+from logweir.llm.jaccard_join import jaccard_components
+from logweir.llm.line_dedup import remove_similar_lines
 from logweir.llm.mixing import Mix, mix_sources, repeating_weights
+from logweir.llm.neighbours import VectorIndex
 from logweir.llm.packing import cut_into_pieces, pack
+from logweir.llm.quality import fit_quality, quality_score
 from logweir.llm.records import TokenRecords
+from logweir.llm.substring_dedup import remove_repeated_passages
+from logweir.llm.suffix_dedup import remove_repeated_bytes
 from logweir.llm.tokens import ID_TYPE, tokenize, tokenizer_file
 from logweir.sources.storage import work_folder
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
 SOURCE_WEIGHTS = (3, 1, 2)
+GOOD_SCORE = 0.7
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +73,69 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset.write(tables.documents(spark, data_dir), tokenizer_file(TOKENIZER), end_id=2)
     n_tokens = (F.length("ids") / ID_TYPE.itemsize).cast("long")
     return dataset.read().select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def _removed_units() -> Column:
+    return F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)").alias("n_removed")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 35 words that occur twice in the corpus."""
+    cleaned = remove_repeated_passages(tables.documents(spark, data_dir), window=35)
+    return cleaned.select("doc_id", "n_words", _removed_units(), F.sha2("text", 256).alias("kept_sha256"))
+
+
+SUBSTRING_DEDUP_SQL = r"""
+WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+windows AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
+    FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+),
+repeats AS (SELECT doc_id, word, place, count(passage) OVER (PARTITION BY passage) > 1 AS repeated FROM windows),
+marked AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed FROM repeats
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 50 bytes that an earlier document holds."""
+    cleaned = remove_repeated_bytes(tables.documents(spark, data_dir), length=50)
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    return cleaned.select("doc_id", "n_bytes", _removed_units(), n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that have 80 % of their words in common with an earlier line."""
+    return remove_similar_lines(tables.documents(spark, data_dir), threshold=0.8)
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies, linked by sharing 90 % of their 3-word shingles."""
+    return jaccard_components(tables.documents(spark, data_dir), words=3, threshold=0.9)
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
+def production_network(spark: SparkSession, data_dir: str) -> ByteNetwork:
+    """The quality network of a data folder, fitted without the labels of the held-out quarter of its documents."""
+    return fit_quality(tables.documents(spark, data_dir), tables.labels(spark, data_dir).where(~_held_out()))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict, and whether its label was held out of training."""
+    score = quality_score(production_network(spark, data_dir))
+    scored = tables.documents(spark, data_dir).select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product, for each vector whose id is divisible by 20."""
+    embeddings = tables.embeddings(spark, data_dir)
+    return VectorIndex.build(embeddings).nearest(embeddings.where("vec_id % 20 = 0"), k=20)

@@ -45,6 +45,16 @@ def opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def true_runs(flags: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs of true flags that cross none of the `bounds`."""
+    padded = np.zeros(len(flags) + 2, bool)
+    padded[1:-1] = flags
+    before, after = padded[:-1], padded[1:]
+    joined = before & after
+    joined[bounds] = False
+    return np.flatnonzero(after ^ joined), np.flatnonzero(before ^ joined)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mapping of unsigned 64-bit numbers in which every bit depends on every other."""
     values = (values ^ (values >> 30)) * _MIX_1
@@ -86,11 +96,6 @@ class Texts:
         bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
         return cls(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
-    @property
-    def lengths(self) -> np.ndarray:
-        """The number of bytes of each text."""
-        return np.diff(self.bounds)
-
     def to_arrow(self) -> pa.Array:
         """The texts as a binary column."""
         buffers = [None, pa.py_buffer(self.bounds.astype(np.int32)), pa.py_buffer(self.data)]
@@ -107,14 +112,14 @@ class Texts:
 
     def words(self) -> Words:
         """The maximal runs of bytes other than ASCII white space."""
-        solid = np.zeros(len(self.data) + 2, bool)
-        solid[1:-1] = (self.data != 32) & (self.data - np.uint8(9) > 4)
-        before, after = solid[:-1], solid[1:]
-        joined = before & after
-        joined[self.bounds] = False
-        starts, ends = np.flatnonzero(after ^ joined), np.flatnonzero(before ^ joined)
+        starts, ends = true_runs((self.data != 32) & (self.data - np.uint8(9) > 4), self.bounds)
         return Words(starts, ends, np.searchsorted(starts, self.bounds))
 
+    def spellings(self, words: Words) -> pa.Array:
+        """The words as a binary column."""
+        words_and_gaps = Texts(self.data, np.append(np.column_stack([words.starts, words.ends]), len(self.data)))
+        return words_and_gaps.to_arrow().take(2 * np.arange(len(words.starts)))
+
     def hashes(self, words: Words) -> np.ndarray:
         """A 64-bit hash of each word, summed over its pieces of eight bytes."""
         pieces = (words.ends - words.starts + 7) >> 3
