@@ -3,10 +3,12 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.catalog import named_queries
@@ -22,8 +24,9 @@ from logweir.settings import VARIABLES, Settings, SettingsError
 from logweir.sources.database import SqlServingTable
 from logweir.sources.log_files import watch_log_files
 from logweir.sources.serving import FolderServingTable
+from logweir.sources.stored import StoredTable
 from logweir.sources.tables import RECORD_SCHEMA
-from logweir.sources.topics import FolderTopic
+from logweir.sources.topics import FolderTopic, UnusableMessages
 from logweir.streaming.alerts import WaveAlerts
 from logweir.streaming.live import LiveJob
 from logweir.streaming.log_files import MinuteCounts
@@ -50,7 +53,7 @@ def live(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> N
         console_rows=args.console_rows,
     )
     messages = settings.topic(spark, dict(args.option)).subscribe()
-    serving, queries = settings.serving_table(spark, create=True), []
+    serving, queries = settings.serving_table(spark, create=True, grace=args.grace), []
     if args.quarantine:
         quarantine = FolderTopic(spark, args.quarantine)
         queries.append(job.quarantine_future(messages, quarantine, f"{args.checkpoint}/quarantine"))
@@ -63,9 +66,12 @@ def live(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> N
 
 def track(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Follow the topic and keep a table of wave alerts, server sessions or server status."""
+    limit = {} if args.lateness is None else {"lateness": args.lateness}
+    if limit and args.table != "alerts":
+        raise SettingsError("only alerts keep windows that --lateness could close")
     messages = settings.topic(spark, dict(args.option)).subscribe()
-    tracker = _TRACKERS[args.table](spark, args.folder)
-    tracker.follow(messages, args.checkpoint, args.every).awaitTermination()
+    tracker = _TRACKERS[args.table](spark, args.folder, grace=args.grace)
+    tracker.follow(messages, args.checkpoint, args.every, **limit).awaitTermination()
 
 
 def publish(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
@@ -87,7 +93,8 @@ def forward(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
 def count_files(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Keep a table of level counts per minute from the JSON log files that land in a folder."""
     lines = watch_log_files(spark, args.logs, dict(args.option))
-    MinuteCounts(spark, args.folder).follow(lines, args.checkpoint, args.every).awaitTermination()
+    counts = MinuteCounts(spark, args.folder, args.grace)
+    counts.follow(lines, args.checkpoint, args.every, args.lateness).awaitTermination()
 
 
 def replay(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> DataFrame:
@@ -98,8 +105,12 @@ def replay(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
 def panel(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> DataFrame:
     """Show a dashboard panel's data from the serving table."""
     table = settings.serving_table(spark)
-    by_key = isinstance(table, SqlServingTable) and args.name in ("timeline", "distribution")
-    serving = table.read_first(args.limit, args.newest) if by_key else table.read()
+    if isinstance(table, SqlServingTable) and args.name in ("timeline", "distribution"):
+        serving = table.read_first(args.limit, args.newest)
+    elif isinstance(table, FolderServingTable) and args.name == "recent-timeline":
+        serving = table.read_recent(args.span, args.now)
+    else:
+        serving = table.read()
     if args.name == "timeline":
         return panels.timeline(serving, args.limit, args.now, args.span, args.newest)
     if args.name == "distribution":
@@ -111,7 +122,8 @@ def panel(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
 
 def archive(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Add the topic's new messages to the log archive and its quarantine."""
-    LogArchive(spark, args.folder).add(settings.topic(spark, dict(args.option)).replay())
+    messages = settings.topic(spark, dict(args.option)).subscribe()
+    LogArchive(spark, args.folder).follow(messages, f"{args.folder}/_progress").awaitTermination()
 
 
 def load_hourly(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
@@ -139,6 +151,12 @@ def expire(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
     upkeep.expire(live_table, old_table, args.keep)
 
 
+def superseded(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """List the files of a table in a folder that earlier runs have replaced, and that may now be deleted."""
+    for path in StoredTable(spark, args.folder, schema="").superseded(args.age):
+        print(path)
+
+
 def query(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a data folder; `logweir query --help` lists them."""
     return named_queries()[args.name](spark, args.data_dir)
@@ -176,6 +194,12 @@ def build_parser() -> argparse.ArgumentParser:
     output.add_argument("--rows", type=int, default=50, help="rows to print (default: 50)")
     folder = argparse.ArgumentParser(add_help=False)
     folder.add_argument("--folder", required=True, help="where the command keeps its table")
+    grace = argparse.ArgumentParser(add_help=False)
+    grace.add_argument(
+        "--grace", type=_limit, default="1 hour", help="keep files that this run replaces so long, or 'none' for good"
+    )
+    lateness = argparse.ArgumentParser(add_help=False)
+    lateness.add_argument("--lateness", type=_limit, help="drop later logs, which bounds the state (default: none)")
 
     parser = argparse.ArgumentParser("logweir", description=__doc__, epilog=", ".join(VARIABLES.values()))
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -193,7 +217,7 @@ def build_parser() -> argparse.ArgumentParser:
         added.add_argument("--once", dest="every", action="store_const", help="work off what is waiting, then end")
         return added
 
-    argument = add_stream(live, every=times.TRIGGER).add_argument
+    argument = add_stream(live, grace, every=times.TRIGGER).add_argument
     argument("--window", type=_duration, default=times.WINDOW_LENGTH, help="default: %(default)s seconds")
     argument("--slide", type=_duration, default=times.WINDOW_SLIDE, help="default: %(default)s seconds")
     argument("--lateness", type=_limit, default=times.LATENESS, help="or 'none' (default: %(default)s seconds)")
@@ -204,10 +228,10 @@ def build_parser() -> argparse.ArgumentParser:
     argument("--on-error", choices=ERROR_POLICIES, default="raise", help="what a failed write does (default: raise)")
     argument("--console-rows", type=int, default=20, help="changed windows to print per batch (default: 20)")
 
-    add_stream(track, folder, every=times.MINUTE).add_argument("table", choices=_TRACKERS)
+    add_stream(track, folder, grace, lateness, every=times.TRIGGER).add_argument("table", choices=_TRACKERS)
     add_stream(publish, every=times.TRIGGER, optional=True).add_argument("records", help="Parquet log records")
     add_stream(forward, every=times.TRIGGER).add_argument("destination", help="the topic or folder for the errors")
-    add_stream(count_files, folder, every=times.TRIGGER).add_argument("logs", help="the folder to watch")
+    add_stream(count_files, folder, grace, lateness, every=times.TRIGGER).add_argument("logs", help="folder to watch")
     add(replay, topic, output)
 
     argument = add(panel, output).add_argument
@@ -222,6 +246,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(compact, folder)
     add(backfill, topic, folder)
     add(expire, folder).add_argument("--keep", type=_duration, default="7 days", help="default: %(default)s")
+    add(superseded, folder).add_argument("--age", type=_duration, default="1 day", help="least (default: %(default)s)")
 
     queries = named_queries()
     listing = "\n".join(f"{name}: {inspect.getdoc(function).splitlines()[0]}" for name, function in queries.items())
@@ -242,6 +267,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = args.command(SparkSession.getActiveSession() or build_session(settings.master), settings, args)
     except SettingsError as error:
         parser.error(str(error))
+    except StreamingQueryException as error:
+        # An error inside a stream reaches Python only as the text of its traceback.
+        if refusal := re.search(rf"{UnusableMessages.__name__}: (.*)", str(error)):
+            parser.error(refusal[1])
+        raise
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:

@@ -1,15 +1,16 @@
 """A long-term archive of valid logs, with a quarantine for every message that is not one."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.levels import LEVELS, is_level
 from logweir.functions.payloads import payload_size
 from logweir.functions.times import ALLOWED_LEAD, Duration, utc_date
-from logweir.operators.lookup import lookup
 from logweir.operators.records import is_future_dated, parse_logs
 from logweir.sources.stored import StoredTable
+from logweir.sources.topics import UnusableMessages
+from logweir.streaming.sinks import launch
 
 ACCEPTED = "accepted"
 _QUARANTINE = "quarantine"
@@ -43,21 +44,31 @@ class LogArchive:
     def __init__(self, spark: SparkSession, path: str):
         self.stored = StoredTable(spark, path, _SCHEMA, "event_time", undated=_QUARANTINE)
 
+    def follow(
+        self, messages: DataFrame, checkpoint: str, every: Duration | None = None, lead: Duration = ALLOWED_LEAD
+    ) -> StreamingQuery:
+        """Archive a subscribed topic. A run reads only what has arrived since the last one on its checkpoint."""
+        return launch(messages.writeStream.foreachBatch(lambda batch, _: self.add(batch, lead)), checkpoint, every)
+
     def add(self, messages: DataFrame, lead: Duration = ALLOWED_LEAD) -> None:
-        """Validate and store the messages that lie beyond the last archived offset of their partition."""
-        marks = self.stored.version().marks
-        # One number per partition of the topic, as in a stream's checkpoint.
-        ends = dict(messages.groupBy("partition_id").agg(F.max("msg_offset")).collect())
-        spans = [
-            {"partition_id": partition, "after": marks.get(_mark(partition), -1), "until": end}
-            for partition, end in ends.items()
-        ]
-        spans = [span for span in spans if span["until"] > span["after"]]
+        """Validate and store the messages whose partition and offset are not yet archived, in whatever order they come.
+
+        The archive itself is read only if a partition offers offsets at or below its greatest so far.
+        """
+        base = self.stored.version()
+        # One row per partition of the topic, as in a stream's checkpoint.
+        offset = F.col("msg_offset")
+        spans = messages.groupBy("partition_id").agg(F.min(offset), F.max(offset), F.max(offset.isNull())).collect()
+        if any(partition is None or unnumbered for partition, _, _, unnumbered in spans):
+            raise UnusableMessages("the archive tells messages apart by partition and offset, and some have none")
         if not spans:
             return
-        span_table = messages.sparkSession.createDataFrame(pa.Table.from_pylist(spans))
-        pending = lookup(messages, span_table, ["partition_id"], spread_by=["msg_offset"])
-        logs = parse_logs(pending.where(F.col("msg_offset").between(F.col("after") + 1, F.col("until"))))
+        reached = {partition: base.marks.get(_mark(partition), first - 1) for partition, first, _, _ in spans}
+        if behind := [(partition, first, last) for partition, first, last, _ in spans if first <= reached[partition]]:
+            partitions, firsts, lasts = zip(*behind)
+            nearby = F.col("partition_id").isin(*partitions) & offset.between(min(firsts), max(lasts))
+            messages = messages.join(self.stored.read().where(nearby), ["partition_id", "msg_offset"], "left_anti")
+        logs = parse_logs(messages)
         judged = logs.withColumns({"reason": rejection_reason(lead), "payload_bytes": payload_size("msg_value")})
         valid = F.col("reason").isNull()
         rows = judged.withColumns(
@@ -66,7 +77,8 @@ class LogArchive:
                 **{name: F.when(~valid, F.col(name)) for name in _REJECTED},
             }
         )
-        self.stored.append(rows, marks={_mark(span["partition_id"]): span["until"] for span in spans})
+        marks = {_mark(partition): max(last, reached[partition]) for partition, _, last, _ in spans}
+        self.stored.append(rows, marks=marks, base=base, gather=True)
 
     def logs(self) -> DataFrame:
         """The accepted records."""

@@ -62,7 +62,7 @@ FROM texts"""
 def archive_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the valid messages, quarantine the others, and tally both outputs by arrival date and outcome."""
     archive = LogArchive(spark, work_folder(spark, "archive"))
-    archive.add(_messages(spark, data_dir))
+    archive.follow(tables.log_topic(spark, data_dir).subscribe(), work_folder(spark, "progress")).awaitTermination()
     return archive.outcomes()
 
 

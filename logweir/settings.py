@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
+from logweir.functions.times import Duration
 from logweir.sources.database import Database, SqlServingTable
 from logweir.sources.serving import FolderServingTable, ServingTable
 from logweir.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -58,11 +59,11 @@ class Settings:
             return KafkaTopic(spark, self.brokers, self.topic_name, options or {})
         return FolderTopic(spark, self.topic_folder, options or {})
 
-    def serving_table(self, spark: SparkSession, create: bool = False) -> ServingTable:
+    def serving_table(self, spark: SparkSession, create: bool = False, grace: Duration | None = None) -> ServingTable:
         """The serving table, in a database or in a folder. Only writers need the right to `create` it."""
         self._require_one("database_url", "serving_folder")
         if self.serving_folder:
-            return FolderServingTable(spark, self.serving_folder)
+            return FolderServingTable(spark, self.serving_folder, grace)
         table = SqlServingTable(spark, self.database(), self.table_name)
         return table.create() if create else table
 

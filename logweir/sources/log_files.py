@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.payloads import encode_json
+from logweir.sources.topics import FILES_OF_ANY_AGE
 
 
 def write_log_files(records: DataFrame, folder: str) -> None:
@@ -17,8 +18,8 @@ def write_log_files(records: DataFrame, folder: str) -> None:
 def watch_log_files(spark: SparkSession, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """A stream with each line of each file that lands in a folder as `msg_value`, ready for `parse_logs`.
 
-    Files must appear whole, for instance by being renamed into the folder. Once the stream runs, Spark passes
-    over files last modified more than the option `maxFileAge`, by default a week, before the newest one.
+    Files must appear whole, for instance by being renamed into the folder. They are read however old they are,
+    unless the option `maxFileAge` is set to bound the names that the stream remembers.
     """
-    lines = spark.readStream.options(**(options or {})).text(folder)
+    lines = spark.readStream.options(**{**FILES_OF_ANY_AGE, **(options or {})}).text(folder)
     return lines.select(F.col("value").alias("msg_value"))

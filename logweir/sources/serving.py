@@ -3,14 +3,16 @@
 A window therefore has several rows, its revisions, and the one with the greatest `id` is the latest.
 """
 
+from contextlib import suppress
+from datetime import UTC, datetime, timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.levels import COUNT_COLUMNS
-from logweir.functions.times import EPOCH_LIMIT, utc_date
-from logweir.sources.stored import Load, StoredTable
+from logweir.functions.times import EPOCH_LIMIT, Duration, to_seconds, utc_date
+from logweir.sources.stored import Load, Overtaken, StoredTable
 
 BOUNDS = ("window_start", "window_end")
 COUNTS_SCHEMA = ", ".join(f"{name} bigint" for name in COUNT_COLUMNS)
@@ -20,8 +22,6 @@ SERVING_SCHEMA = f"id bigint, {WINDOW_SCHEMA}"
 # Each append reserves one id for every second at which a window can end: enough for a billion appends.
 _IDS_PER_APPEND = 2 * EPOCH_LIMIT
 _LAST_ID = "last_id"
-# Every append leaves a small folder. Once a day has this many, they are rewritten as one.
-_FOLDERS_PER_DAY = 32
 
 
 class ServingTable(Protocol):
@@ -50,18 +50,23 @@ def with_default_counts(counts: DataFrame) -> DataFrame:
 class FolderServingTable:
     """A serving table in Parquet files, divided by window date. Rows also show the `batch_id` that wrote them."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.stored = StoredTable(spark, path, f"{SERVING_SCHEMA}, batch_id bigint", "window_start", spread_by="id")
+    def __init__(self, spark: SparkSession, path: str, grace: Duration | None = None):
+        schema = f"{SERVING_SCHEMA}, batch_id bigint"
+        self.stored = StoredTable(spark, path, schema, "window_start", spread_by="id", grace=grace)
 
     def append(self, counts: DataFrame, load: Load | None = None) -> None:
         """An id is the window's end second on top of the ids used so far, which needs no sort or count."""
-        last_id = self.last_id()
-        rows = with_default_counts(to_serving_columns(counts)).withColumns(
-            {"id": last_id + F.unix_seconds("window_end"), "batch_id": F.lit(load.number if load else None)}
-        )
-        self.stored.append(rows.repartition(utc_date("window_start")), load, {_LAST_ID: last_id + _IDS_PER_APPEND})
-        if crowded := {day for day, folders in self.stored.version().days().items() if folders >= _FOLDERS_PER_DAY}:
-            self.stored.rewrite(lambda same: same, crowded)
+        rows = with_default_counts(to_serving_columns(counts)).repartition(utc_date("window_start"))
+        rows = rows.withColumn("batch_id", F.lit(load.number if load else None))
+        while True:
+            base = self.stored.version()
+            last_id = base.marks.get(_LAST_ID, 0)
+            # If another writer takes these ids first, the rows are numbered again.
+            with suppress(Overtaken):
+                numbered = rows.withColumn("id", last_id + F.unix_seconds("window_end"))
+                self.stored.append(numbered, load, {_LAST_ID: last_id + _IDS_PER_APPEND}, base)
+                break
+        self.stored.compact()
 
     def restore(self, rows: DataFrame) -> None:
         """Fill a new table with the rows of an existing one, ids included. Later rows get greater ids."""
@@ -76,3 +81,18 @@ class FolderServingTable:
 
     def read(self) -> DataFrame:
         return self.stored.read()
+
+    def read_recent(self, span: Duration, now: datetime | None = None) -> DataFrame:
+        """The revisions of just those days that reach into the `span` before `now`, by default the newest window."""
+        days = sorted(set(self.stored.version().days()) - {self.stored.undated})
+        if not (now := now or self._newest_start(days)):
+            return self.stored.read(())
+        first, last = (end.astimezone(UTC).date() for end in (now - timedelta(seconds=to_seconds(span)), now))
+        return self.stored.read({day for day in days if first.isoformat() <= day <= last.isoformat()})
+
+    def _newest_start(self, days: list[str]) -> datetime | None:
+        for day in reversed(days):
+            windows = self.stored.read({day}).where(F.col("window_end").isNotNull())
+            if (seconds := windows.agg(F.unix_seconds(F.max("window_start"))).first()[0]) is not None:
+                return datetime.fromtimestamp(seconds, UTC)
+        return None

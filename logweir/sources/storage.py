@@ -42,6 +42,40 @@ def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When a file or folder was last changed, in epoch seconds."""
+    files, location = _locate(spark, path)
+    return files.getFileStatus(location).getModificationTime() / 1000
+
+
+class OwnFiles:
+    """Files and folders that this run has made. They are the only ones that it ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, set()
+
+    def new_folder(self, parent: str, prefix: str) -> str:
+        """Make a folder with a name that was never used, and return its path."""
+        path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        files, location = _locate(self._spark, path)
+        files.mkdirs(location)
+        self._made.add(path)
+        return path
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a small text file, as the function of this name does."""
+        create_text(self._spark, path, text)
+        self._made.add(path)
+
+    def remove(self, path: str) -> None:
+        """Remove something that was made here, or an entry of a folder that was."""
+        if not self._made.intersection([path, path.rpartition("/")[0]]):
+            raise PermissionError(f"{path} was not made by this run")
+        files, location = _locate(self._spark, path)
+        files.delete(location, True)
+        self._made.discard(path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. An existing target is never replaced."""
     files, destination = _locate(spark, target)

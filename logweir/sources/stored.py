@@ -2,13 +2,15 @@
 
 Overwriting Parquet partitions is not atomic: a job that dies half-way through a merge loses rows, and
 one that is run again adds them twice. Here Spark writes every change to a new folder, and a small JSON
-file, written last, names the folders that now make up the table and the loads that it holds. Nothing
-is overwritten or deleted; `StoredTable.superseded` lists what housekeeping may remove.
+file, written last, names the folders that now make up the table and the loads that it holds.
+
+A job removes only what it wrote itself, once that is out of date. `StoredTable.superseded` lists what
+earlier runs have left, for housekeeping to remove.
 """
 
 import json
-import uuid
-from collections import Counter
+import time
+from collections import Counter, defaultdict, deque
 from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
@@ -17,9 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logweir.functions.times import utc_date
+from logweir.functions.times import Duration, to_seconds, utc_date
 from logweir.sources import storage
 
+_VERSIONS_KEPT = 100
+# So many folders of a day that were merged equally often are merged into one.
+_FAN_IN = 16
+_MERGED = "merged-"
+
+
+class Overtaken(RuntimeError):
+    """Another job changed what a change was based on, so nothing was changed."""
+
 
 @dataclass(frozen=True)
 class Load:
@@ -60,6 +71,7 @@ class StoredTable:
     Rows without a date are filed under the name `undated`. A rewrite gathers each day into few files; where
     one day can outweigh the others, `spread_by` names a column by which it is cut into even ranges.
     Where renaming a file is atomic, as on HDFS, one job may go on appending while another rewrites the table.
+    With a `grace` period, every change also calls `free_space`. It must be longer than any reader takes.
     """
 
     def __init__(
@@ -70,17 +82,21 @@ class StoredTable:
         divided_by: str | None = None,
         undated: str = "undated",
         spread_by: str | None = None,
+        grace: Duration | None = None,
     ):
         self.spark, self.path, self.schema = spark, path, schema
-        self.divided_by, self.undated, self.spread_by = divided_by, undated, spread_by
-        self._known: Version | None = None
+        self.divided_by, self.undated, self.spread_by, self.grace = divided_by, undated, spread_by, grace
+        self._known = Version()
+        self._files = storage.OwnFiles(spark)
+        self._own_versions: deque[int] = deque()
+        # The folders written here, each with the time at which it was found to be out of use.
+        self._own_folders: dict[str, float | None] = {}
 
     def version(self) -> Version:
         """The current state. A table that was never written is empty."""
-        if self._known is None or storage.exists(self.spark, self._version_file(self._known.number + 1)):
-            name = storage.last_matching_name(self.spark, f"{self.path}/_versions/*.json")
-            state = json.loads(storage.read_text(self.spark, f"{self.path}/_versions/{name}")) if name else {}
-            self._known = Version(**state)
+        name = storage.last_matching_name(self.spark, f"{self.path}/_versions/*.json")
+        if name and int(name.removesuffix(".json")) != self._known.number:
+            self._known = Version(**json.loads(storage.read_text(self.spark, f"{self.path}/_versions/{name}")))
         return self._known
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
@@ -91,10 +107,21 @@ class StoredTable:
         """The ISO dates under which `rows` would be stored."""
         return {row[0] for row in rows.select(self._day()).distinct().collect()}
 
-    def append(self, rows: DataFrame, load: Load | None = None, marks: Mapping[str, int] | None = None) -> None:
-        """Add rows, as they are partitioned now."""
-        if not self.version().holds(load):
-            self._commit(self._write(self._dated(rows)), [], load, marks)
+    def append(
+        self,
+        rows: DataFrame,
+        load: Load | None = None,
+        marks: Mapping[str, int] | None = None,
+        base: Version | None = None,
+        gather: bool = False,
+    ) -> None:
+        """Add rows, as they are partitioned now or, with `gather`, in few files per day.
+
+        Raises `Overtaken` if any of the `marks` has moved since the version `base`.
+        """
+        base = base or self.version()
+        if not base.holds(load):
+            self._commit(base, self._write(self._gathered(rows) if gather else self._dated(rows)), [], load, marks)
 
     def rewrite(
         self,
@@ -107,9 +134,21 @@ class StoredTable:
         version = self.version()
         if not version.holds(load):
             replaced = version.folders_of(days)
-            rows = self._dated(change(self._scan(replaced)))
-            rows = rows.repartitionByRange("day", self.spread_by) if self.spread_by else rows.hint("rebalance", "day")
-            self._commit(self._write(rows), replaced, load, marks)
+            self._commit(version, self._write(self._gathered(change(self._scan(replaced)))), replaced, load, marks)
+
+    def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge the small folders that appends have left, passing their rows through `fold`.
+
+        Only folders that were merged equally often are merged with each other. A row is thus rewritten a
+        logarithmic number of times, and a few late rows never cause their whole day to be rewritten.
+        """
+        version, peers = self.version(), defaultdict(list)
+        for folder in version.folders:
+            peers[_day_of(folder), folder.count(_MERGED)].append(folder)
+        for (_, merges), folders in peers.items():
+            if len(folders) >= _FAN_IN:
+                with suppress(Overtaken):
+                    self._commit(version, self._write(self._gathered(fold(self._scan(folders))), merges + 1), folders)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: Load | None = None
@@ -122,14 +161,25 @@ class StoredTable:
         """Insert rows, replacing stored rows with the same keys. The keys must decide a row's date."""
         self.merge(changes, lambda stored, new: replace_by_key(stored, new, keys), load)
 
-    def superseded(self) -> list[str]:
-        """Folders and version files that are out of date. They can go while no job is using the table."""
-        version = self.version()
+    def free_space(self, grace: Duration) -> None:
+        """Remove the folders that this object wrote and that have been out of use for the `grace` period."""
+        now = time.monotonic()
+        for folder in self._own_folders.keys() - self.version().folders:
+            since = self._own_folders[folder] = self._own_folders[folder] or now
+            if now - since >= to_seconds(grace):
+                self._files.remove(f"{self.path}/{folder}")
+                del self._own_folders[folder]
+                self._remove_if_empty(folder.partition("/")[0])
+
+    def superseded(self, age: Duration = "1 day") -> list[str]:
+        """Folders and version files that are out of date and at least `age` old, which spares writes in flight."""
+        version, until = self.version(), time.time() - to_seconds(age)
         writes = storage.matching_names(self.spark, f"{self.path}/write-*")
         unused = {folder for write in writes for folder in self._folders(write)}.difference(version.folders)
         names = storage.matching_names(self.spark, f"{self.path}/_versions/*.json")
         unused |= {f"_versions/{name}" for name in names if int(name.removesuffix(".json")) < version.number}
-        return [f"{self.path}/{name}" for name in sorted(unused)]
+        paths = (f"{self.path}/{name}" for name in sorted(unused))
+        return [path for path in paths if storage.modified_at(self.spark, path) <= until]
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:012d}.json"
@@ -143,6 +193,10 @@ class StoredTable:
         columns = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)]
         return rows.select(*columns, self._day().alias("day"))
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        rows = self._dated(rows)
+        return rows.repartitionByRange("day", self.spread_by) if self.spread_by else rows.hint("rebalance", "day")
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             columns = [F.lit(None).cast(c.dataType).alias(c.name) for c in StructType.fromDDL(self.schema)]
@@ -152,26 +206,43 @@ class StoredTable:
     def _folders(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in storage.matching_names(self.spark, f"{self.path}/{write}/day=*")]
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write-{uuid.uuid4().hex}"
-        rows.write.partitionBy("day").parquet(f"{self.path}/{write}")
+    def _write(self, rows: DataFrame, merges: int = 0) -> list[str]:
+        path = self._files.new_folder(self.path, f"write-{_MERGED * merges}".rstrip("-"))
+        rows.write.mode("append").partitionBy("day").parquet(path)
+        write = path.rpartition("/")[2]
+        self._remove_if_empty(write)
         return self._folders(write)
 
+    def _remove_if_empty(self, write: str) -> None:
+        if not self._folders(write):
+            self._files.remove(f"{self.path}/{write}")
+
     def _commit(
-        self, added: list[str], replaced: list[str], load: Load | None, marks: Mapping[str, int] | None
+        self,
+        base: Version,
+        added: list[str],
+        replaced: list[str],
+        load: Load | None = None,
+        marks: Mapping[str, int] | None = None,
     ) -> None:
-        marks = {**(marks or {}), **({load.writer: load.number} if load else {})}
-        while True:
-            latest = self.version()
-            if not set(replaced) <= set(latest.folders):
-                raise RuntimeError(f"another job rewrote {self.path} in the meantime; nothing was changed")
+        marks, loaded = marks or {}, {load.writer: load.number} if load else {}
+        self._own_folders.update(dict.fromkeys(added))
+        while not (latest := self.version()).holds(load):
+            marks_moved = any(latest.marks.get(name) != base.marks.get(name) for name in marks)
+            if marks_moved or not set(replaced) <= set(latest.folders):
+                raise Overtaken(f"another job changed {self.path} in the meantime; nothing was changed")
             folders = sorted(set(latest.folders).difference(replaced).union(added))
-            version = Version(latest.number + 1, folders, {**latest.marks, **marks})
+            version = Version(latest.number + 1, folders, {**latest.marks, **marks, **loaded})
             # If another job took this number first, the change is applied to that job's version instead.
             with suppress(FileExistsError):
-                storage.create_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
+                self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
                 self._known = version
-                return
+                self._own_versions.append(version.number)
+                break
+        if len(self._own_versions) > _VERSIONS_KEPT:
+            self._files.remove(self._version_file(self._own_versions.popleft()))
+        if self.grace is not None:
+            self.free_space(self.grace)
 
 
 def replace_by_key(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

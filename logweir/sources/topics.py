@@ -21,6 +21,13 @@ MESSAGE_SCHEMA = (
 # A row group is the least that one task can read, and decoding payloads takes far longer than reading them.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
 
+# By default, a stream passes over files last modified a week before the newest one, without a word.
+FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
+
+
+class UnusableMessages(ValueError):
+    """Messages lack what a job needs from a broker, such as their offsets."""
+
 
 class Topic(Protocol):
     """What jobs need from a topic."""
@@ -110,6 +117,9 @@ class FolderTopic:
     """Parquet files of messages, in a folder or as one file. Columns that were never written read as null.
 
     `options` go to Spark's file stream source, such as `maxFilesPerTrigger` or `maxBytesPerTrigger`.
+    Files of any age are read. Setting `maxFileAge` bounds the names that a stream remembers, and drops older files.
+    Published messages get the present as their `broker_time` unless they have one, but no partition or offset.
+
     A folder is filled either by tables or by one stream: Spark reads a stream's folder through its
     list of committed files, and would silently pass over any others.
     """
@@ -123,7 +133,8 @@ class FolderTopic:
         if storage.is_file(self.spark, path):
             # The file stream source takes a single file only in the form of a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        return self.spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options).parquet(path)
+        options = {**FILES_OF_ANY_AGE, **self.options}
+        return self.spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(path)
 
     def replay(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
@@ -131,12 +142,16 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         if self._filled_by_stream():
             raise ValueError(f"{self.path} is filled by a stream and cannot take a table")
-        messages.write.mode("append").options(**SMALL_ROW_GROUPS).parquet(self.path)
+        _received(messages).write.mode("append").options(**SMALL_ROW_GROUPS).parquet(self.path)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         if not self._filled_by_stream() and storage.last_matching_name(self.spark, f"{self.path}/*.parquet"):
             raise ValueError(f"{self.path} is filled by tables and cannot take a stream")
-        return messages.writeStream.format("parquet").options(path=self.path, **SMALL_ROW_GROUPS)
+        return _received(messages).writeStream.format("parquet").options(path=self.path, **SMALL_ROW_GROUPS)
 
     def _filled_by_stream(self) -> bool:
         return storage.exists(self.spark, f"{self.path}/_spark_metadata")
+
+
+def _received(messages: DataFrame) -> DataFrame:
+    return messages if "broker_time" in messages.columns else messages.withColumn("broker_time", F.current_timestamp())

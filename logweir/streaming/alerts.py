@@ -1,17 +1,15 @@
 """One alert per error wave of a server: opened when the wave begins and cleared when the server recovers."""
 
-from datetime import UTC, datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions import times
 from logweir.functions.levels import is_level
-from logweir.functions.times import Duration
+from logweir.functions.times import DAY, TRIGGER, Duration
 from logweir.operators.counts import sliding_window
 from logweir.operators.records import timed_messages
-from logweir.operators.series import Series, greatest
+from logweir.operators.series import Series
 from logweir.operators.waves import HOT_RECORDS, HOT_SHARE
 from logweir.session import session_settings
 from logweir.sources.stored import Load, StoredTable
@@ -19,7 +17,9 @@ from logweir.streaming.sinks import LARGE_STATE, fan_out, with_lateness
 
 CLEAR_SHARE = 0.2
 
-_SIGNAL_SCHEMA = "server_id bigint, at timestamp, is_open boolean"
+_VERDICT_SCHEMA = "server_id bigint, at timestamp, is_open boolean, revision bigint"
+_TURNS_SCHEMA = "server_id bigint, date timestamp, turns array<struct<at:timestamp,is_open:boolean>>, revision bigint"
+_SERVER_DAY = ["server_id", "date"]
 
 
 class WaveAlerts:
@@ -30,6 +30,10 @@ class WaveAlerts:
 
     The stream's state holds the running counts. Verdicts are stored beside the alerts, because a late message
     can overturn one, and the alerts after it must then be judged again. Arrival order thus never matters.
+
+    Both tables only ever get revisions appended. A batch adds its own verdicts. A server's day, which has a
+    bounded number of windows, is judged again only if a verdict contradicts its stored `turns`: the day's first
+    decisive verdict and each that differs from the one before.
     """
 
     def __init__(
@@ -39,16 +43,17 @@ class WaveAlerts:
         min_messages: int = HOT_RECORDS,
         open_share: float = HOT_SHARE,
         clear_share: float = CLEAR_SHARE,
+        grace: Duration | None = None,
     ):
-        self.verdicts = StoredTable(spark, f"{path}/verdicts", _SIGNAL_SCHEMA, "at")
-        self.changes = StoredTable(spark, f"{path}/changes", _SIGNAL_SCHEMA, "at")
+        self.verdicts = StoredTable(spark, f"{path}/verdicts", _VERDICT_SCHEMA, "at", grace=grace)
+        self.turns = StoredTable(spark, f"{path}/turns", _TURNS_SCHEMA, "date", grace=grace)
         self.min_messages, self.open_share, self.clear_share = min_messages, open_share, clear_share
 
     def follow(
         self,
         messages: DataFrame,
         checkpoint: str,
-        every: Duration | None = "1 minute",
+        every: Duration | None = TRIGGER,
         lateness: Duration | None = None,
     ) -> StreamingQuery:
         """Write openings and clearings as messages arrive. A `lateness` limit bounds the state."""
@@ -68,29 +73,50 @@ class WaveAlerts:
     def read(self) -> DataFrame:
         """One row per alert, with `opened_at` and, unless it is still open, `cleared_at`."""
         at, is_open = F.col("at"), F.col("is_open")
-        changes = Series.by_day(self.changes.read(), "at", ["server_id"]).preceding(previous=greatest(at)).rows
-        opened_at = F.when(is_open, at).otherwise(F.col("previous")).alias("opened_at")
-        return changes.groupBy("server_id", opened_at).agg(F.max(F.when(~is_open, at)).alias("cleared_at"))
+        turns = _newest(self.turns.read(), _SERVER_DAY).select("server_id", F.inline("turns"))
+        turns = turns.withColumns({"opened_at": F.when(is_open, at), "cleared_at": F.when(~is_open, at)})
+        # An alert is a run of openings and the clearings after it. The next one starts with the next opening.
+        alerts = Series.by_day(turns, "at", ["server_id"]).fold_runs(
+            lambda window: F.lag(at).over(window).isNotNull()
+            & (F.col("opened_at").isNull() | F.lag("cleared_at").over(window).isNull()),
+            **{name: F.min(name) for name in ("at", "opened_at", "cleared_at")},
+        )
+        return alerts.where(F.col("opened_at").isNotNull()).drop("at")
 
     def _update(self, verdicts: DataFrame, load: Load) -> None:
-        """Store the verdicts, and judge their servers again from the first day that they touch."""
-        self.verdicts.upsert(verdicts, ["server_id", "at"], load)
-        first_day = min(self.verdicts.days_in(verdicts))
-        known_days = set(self.verdicts.version().days())
-        days = {day for day in known_days if day >= first_day}
-        since = F.lit(datetime.fromisoformat(first_day).replace(tzinfo=UTC))
-
-        servers = verdicts.select("server_id").distinct()
-        settled = self.changes.read(known_days - days)
-        until_then = settled.groupBy("server_id").agg(F.max_by("is_open", "at").alias("was"))
-        at_first = servers.join(until_then, "server_id", "left").select(
-            "server_id", times.shift(since, -1).alias("at"), F.coalesce("was", F.lit(False)).alias("is_open")
-        )
-        decisive = self.verdicts.read(days).where(F.col("is_open").isNotNull()).join(servers, "server_id", "left_semi")
-        runs = Series.by_day(decisive.unionByName(at_first), "at", ["server_id"]).fold_runs(
-            lambda window: F.lag("is_open").over(window) == F.col("is_open"), at=F.min("at"), is_open=F.max("is_open")
-        )
-        changes = runs.where(F.col("at") >= since)
-        self.changes.rewrite(
-            lambda stored: stored.join(servers, "server_id", "left_anti").unionByName(changes), days, load
-        )
+        revised = verdicts.withColumn("revision", F.lit(self.verdicts.version().number))
+        self.verdicts.append(revised, load, gather=True)
+        overturned = self._overturned(_dated(verdicts)).persist()
+        try:
+            if days := self.turns.days_in(overturned):
+                known = _dated(self.verdicts.read(days)).join(overturned, _SERVER_DAY, "left_semi")
+                turns = _turns(_newest(known, [*_SERVER_DAY, "at"]))
+                self.turns.append(turns.withColumn("revision", F.lit(self.turns.version().number)), load)
+        finally:
+            overturned.unpersist()
+        self.verdicts.compact(lambda rows: _newest(rows, ["server_id", "at"]))
+        self.turns.compact(lambda rows: _newest(rows, _SERVER_DAY))
+
+    def _overturned(self, verdicts: DataFrame) -> DataFrame:
+        """The server days with a verdict that departs from the turn in force, or that takes a turn back."""
+        stored = _newest(self.turns.read(self.turns.days_in(verdicts)), _SERVER_DAY)
+        at, is_open = F.col("at"), F.col("is_open")
+        in_force = F.array_max(F.filter("turns", lambda turn: turn["at"] <= at))
+        agrees = F.when(is_open.isNull(), ~at.eqNullSafe(in_force["at"])).otherwise(is_open == in_force["is_open"])
+        return verdicts.join(stored, _SERVER_DAY, "left").where(~agrees.eqNullSafe(True)).select(_SERVER_DAY).distinct()
+
+
+def _dated(verdicts: DataFrame) -> DataFrame:
+    return verdicts.withColumn("date", times.floor_time("at", DAY))
+
+
+def _newest(revisions: DataFrame, keys: list[str]) -> DataFrame:
+    values = [F.max_by(name, "revision").alias(name) for name in revisions.columns if name not in keys]
+    return revisions.groupBy(*keys).agg(*values)
+
+
+def _turns(verdicts: DataFrame) -> DataFrame:
+    before = F.lag("is_open").over(Window.partitionBy(*_SERVER_DAY).orderBy(F.isnull("is_open"), "at"))
+    marked = verdicts.withColumn("is_turn", F.col("is_open").isNotNull() & ~before.eqNullSafe(F.col("is_open")))
+    turns = F.collect_list(F.when(F.col("is_turn"), F.struct("at", "is_open")))
+    return marked.groupBy(*_SERVER_DAY).agg(turns.alias("turns"))

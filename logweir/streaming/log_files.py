@@ -14,8 +14,8 @@ from logweir.streaming.live import LiveJob
 class MinuteCounts:
     """A table of level counts per UTC minute, kept by the live job with windows of one minute."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.serving = FolderServingTable(spark, path)
+    def __init__(self, spark: SparkSession, path: str, grace: Duration | None = None):
+        self.serving = FolderServingTable(spark, path, grace)
 
     def follow(
         self, lines: DataFrame, checkpoint: str, every: Duration | None = TRIGGER, lateness: Duration | None = None

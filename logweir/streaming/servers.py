@@ -10,6 +10,7 @@ from logweir.functions.times import DAY, TRIGGER, Duration
 from logweir.operators.records import timed_messages
 from logweir.operators.series import Series, earlier
 from logweir.sources.stored import Load, StoredTable, replace_by_key
+from logweir.sources.topics import UnusableMessages
 from logweir.streaming.sinks import fan_out
 
 _CLOCK = "clock_micros"
@@ -22,9 +23,9 @@ class ServerStatus:
     on a backlog flags no one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, silence: Duration = "15 minutes"):
+    def __init__(self, spark: SparkSession, path: str, silence: Duration = "15 minutes", grace: Duration | None = None):
         schema = "server_id bigint, messages bigint, first_seen timestamp, last_seen timestamp, is_silent boolean"
-        self.stored = StoredTable(spark, path, schema)
+        self.stored = StoredTable(spark, path, schema, grace=grace)
         self.silence = times.to_seconds(silence)
 
     def follow(self, messages: DataFrame, checkpoint: str, every: Duration | None = TRIGGER) -> StreamingQuery:
@@ -42,6 +43,8 @@ class ServerStatus:
 
     def _update(self, heard: DataFrame, load: Load) -> None:
         newest = heard.agg(F.max(F.unix_micros("last_seen"))).first()[0]
+        if newest is None:
+            raise UnusableMessages("server status goes by the time at which messages arrive, and these have none")
         clock = max(newest, self.stored.version().marks.get(_CLOCK, newest))
         is_silent = F.unix_micros(times.shift("last_seen", self.silence)) < clock
 
@@ -56,21 +59,21 @@ class ServerSessions:
     """A table of each server's sessions: runs of logs without a pause of more than `gap`.
 
     Spark's session windows sort all rows of a server in one task, and show a session only once a watermark
-    has closed it. Here each batch is reduced to short pieces before the shuffle, and these are merged into
-    the stored sessions of the days that they touch. Open sessions are visible, and a log of any age can
-    still join two sessions. Stored sessions end at midnight; `read` joins them across it.
+    has closed it. Here each batch is reduced to short pieces before the shuffle, and only the batch's own
+    sessions are appended. Compaction joins those that touch within a day, and `read` joins all that remain.
+    Open sessions are visible, and a log of any age can still join two sessions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, gap: Duration = "30 seconds"):
+    def __init__(self, spark: SparkSession, path: str, gap: Duration = "30 seconds", grace: Duration | None = None):
         schema = "server_id bigint, first_time timestamp, last_time timestamp, messages bigint, errors bigint"
-        self.stored = StoredTable(spark, path, schema, "first_time")
+        self.stored = StoredTable(spark, path, schema, "first_time", grace=grace)
         self.gap = times.to_seconds(gap)
 
-    def follow(self, messages: DataFrame, checkpoint: str, every: Duration | None = "5 minutes") -> StreamingQuery:
-        """Keep the table current. A trigger rewrites the days that it touches, so it should not be short."""
+    def follow(self, messages: DataFrame, checkpoint: str, every: Duration | None = TRIGGER) -> StreamingQuery:
+        """Keep the table current. A trigger writes no more rows than its batch has messages."""
         logs = timed_messages(messages.where(F.col("server_id").isNotNull()))
         logs = logs.select("server_id", "event_time", "log_level")
-        return fan_out(logs, [self._merge], checkpoint, every, summarize=self._pieces)
+        return fan_out(logs, [self._append], checkpoint, every, summarize=self._pieces)
 
     def read(self) -> DataFrame:
         """All sessions so far, the open ones included."""
@@ -87,8 +90,12 @@ class ServerSessions:
         )
         return pieces.drop("day", "cell")
 
-    def _merge(self, pieces: DataFrame, load: Load) -> None:
-        self.stored.merge(pieces, lambda stored, new: self._join(self._in_order(stored.unionByName(new)).apart()), load)
+    def _append(self, pieces: DataFrame, load: Load) -> None:
+        self.stored.append(self._join_within_days(pieces), load)
+        self.stored.compact(self._join_within_days)
+
+    def _join_within_days(self, pieces: DataFrame) -> DataFrame:
+        return self._join(self._in_order(pieces).apart())
 
     def _in_order(self, pieces: DataFrame) -> Series:
         return Series.by_day(pieces, "first_time", ["server_id"])

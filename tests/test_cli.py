@@ -1,3 +1,5 @@
+from datetime import UTC, datetime
+
 import pytest
 
 from logweir.catalog import named_queries
@@ -88,3 +90,24 @@ def test_a_missing_setting_is_a_usage_error(run, monkeypatch, capsys):
     with pytest.raises(SystemExit):
         run("panel timeline")
     assert "MARIADB_URL and SERVING_FOLDER" in capsys.readouterr().err
+
+
+def test_jobs_on_a_published_folder_topic_work_or_say_why_not(spark, run, topic, tmp_path, capsys):
+    records(spark, [(1, 1, "INFO", "now"), (2, 50 * 365 * 86400, "INFO", "ahead")]).write.parquet(str(tmp_path / "in"))
+    run("publish ~/in")
+    published = datetime.fromtimestamp(topic.replay().selectExpr("unix_seconds(broker_time)").first()[0], UTC)
+    run("track status --folder ~/status --checkpoint ~/tracked --once")
+    assert plain(ServerStatus(spark, str(tmp_path / "status")).read().select("server_id")) == [(1,), (2,)]
+    run("live --checkpoint ~/progress --once --lead 30 --quarantine ~/early")
+    assert plain(FolderTopic(spark, str(tmp_path / "early")).replay().select("server_id")) == [(2,)]
+    run(f"load-hourly {published.date()} --folder ~/hourly")
+    assert hourly.hourly_table(spark, str(tmp_path / "hourly")).read().count() == 2
+    with pytest.raises(SystemExit):
+        run("archive --folder ~/archive")
+    assert "error: the archive tells messages apart by partition and offset" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("command", ["track alerts", "count-files logs"])
+def test_state_can_be_bounded_from_the_command_line(command):
+    line = f"{command} --folder table --checkpoint progress".split()
+    assert [build_parser().parse_args(line + more).lateness for more in ([], ["--lateness", "1hour"])] == [None, 3600]

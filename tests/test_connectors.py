@@ -1,10 +1,11 @@
 """Topics, the SQL serving table and their settings. All addresses and logins are made up for the tests."""
 
-from unittest.mock import patch
+from contextlib import nullcontext
+from unittest.mock import MagicMock, patch
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from logweir.operators.records import decode_messages, encode_logs
 from logweir.plans.level_counts import WINDOWED_LEVEL_COUNTS_SQL
@@ -147,3 +148,68 @@ def test_table_names_and_addresses_are_checked(spark):
         SqlServingTable(spark, Database.embedded(), "t; DROP TABLE t")
     with pytest.raises(ValueError, match="sqlite"):
         Database("jdbc:sqlite:logs.db").properties()
+
+
+@pytest.mark.parametrize(
+    "url, for_spark, quoted",
+    [
+        ("jdbc:mysql://db.invalid/logs", "jdbc:mysql://db.invalid/logs", "`id`"),
+        ("jdbc:mariadb://db.invalid/logs", "jdbc:mysql://db.invalid/logs?permitMysqlScheme", "`id`"),
+        ("jdbc:mariadb://db.invalid/logs?a=b", "jdbc:mysql://db.invalid/logs?a=b&permitMysqlScheme", "`id`"),
+        ("jdbc:derby:memory:logs", "jdbc:derby:memory:logs", '"id"'),
+    ],
+)
+def test_spark_quotes_names_as_each_database_expects(spark, url, for_spark, quoted):
+    assert Database(url).spark_options()["url"] == for_spark
+    assert spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(for_spark).quoteIdentifier("id") == quoted
+
+
+@pytest.mark.parametrize("scheme", ["mysql", "mariadb"])
+def test_the_statements_that_mysql_and_mariadb_get(spark, scheme):
+    table, connection = SqlServingTable(spark, Database(f"jdbc:{scheme}://db.invalid/logs"), "t"), MagicMock()
+    connection.getMetaData().getTables().next.return_value = False
+    results = connection.prepareStatement.return_value.getResultSet()
+    results.next.return_value, results.getLong.return_value = False, 1
+    with (
+        patch.object(table, "_transaction", lambda: nullcontext(connection)),
+        patch.object(DataFrameWriter, "format"),
+        patch.object(DataFrameReader, "format"),
+    ):
+        counts = serving(spark, [(0, 1, 2, 3, 4)]).select("window_start", "window_end", "info_count")
+        table.create().append(counts, Load("job"))
+        table.read_first(50)
+    counted = ", ".join(f"{level}_count BIGINT DEFAULT 0" for level in ("debug", "info", "warn", "error"))
+    assert [call.args[0] for call in connection.prepareStatement.call_args_list] == [
+        "CREATE TABLE t (id BIGINT NOT NULL AUTO_INCREMENT PRIMARY KEY, "
+        f"window_start DATETIME, window_end DATETIME, {counted})",
+        "CREATE INDEX t_lookup ON t (window_start, window_end)",
+        f"CREATE TABLE t_staging (attempt BIGINT, window_start VARCHAR(32), window_end VARCHAR(32), {counted})",
+        "CREATE INDEX t_staging_lookup ON t_staging (attempt)",
+        "CREATE TABLE t_loads (writer VARCHAR(128) NOT NULL PRIMARY KEY, last_load BIGINT NOT NULL)",
+        "SELECT 1 FROM t_loads WHERE writer = ? AND last_load >= ?",
+        "INSERT INTO t (window_start, window_end, info_count) SELECT DISTINCT TIMESTAMP(window_start), "
+        "TIMESTAMP(window_end), info_count FROM t_staging WHERE attempt = ? ORDER BY 1",
+        "DELETE FROM t_staging WHERE attempt = ?",
+        "DELETE FROM t_loads WHERE writer = ? AND last_load < ?",
+        "INSERT INTO t_loads VALUES (?, ?)",
+        "SELECT MIN(id), MAX(id) FROM (SELECT id FROM t ORDER BY id ASC LIMIT 50) t",
+    ]
+
+
+def test_a_failed_attempt_leaves_nothing_in_staging(spark, sql_table):
+    counts = serving(spark, [(0, 1, 1, 1, 1)]).drop("id")
+    sql_table.append(counts, Load("job"))
+    with patch.object(sql_table, "_holds", return_value=False), pytest.raises(Exception, match="duplicate key"):
+        sql_table.append(counts, Load("job"))
+    staged = spark.read.format("jdbc").load(dbtable="log_data_staging", **sql_table.database.spark_options())
+    assert (staged.count(), sql_table.read().count()) == (0, 1)
+
+
+def test_a_stream_is_published_to_kafka_as_key_value_and_headers(spark, topic):
+    kafka = KafkaTopic(spark, "b.invalid:9092", "errors", {"kafka.acks": "all"})
+    with patch.object(DataStreamWriter, "format", autospec=True) as sink:
+        kafka.stream_writer(topic.subscribe())
+    writer, name = sink.call_args.args
+    assert (name, writer._df.isStreaming, writer._df.columns) == ("kafka", True, ["key", "value", "headers"])
+    options = sink.return_value.options.call_args.kwargs
+    assert options == {"kafka.bootstrap.servers": "b.invalid:9092", "topic": "errors", "kafka.acks": "all"}

@@ -1,5 +1,6 @@
 """The live job, batch by batch."""
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -10,16 +11,17 @@ from logweir.functions.levels import COUNT_COLUMNS
 from logweir.jobs.serving import start_window_table
 from logweir.operators.changelog import latest_revisions
 from logweir.plans import streams
+from logweir.plans.sql_parts import LEVEL_COUNTS, RECORDS
 from logweir.sources.log_files import watch_log_files, write_log_files
 from logweir.sources.serving import FolderServingTable
-from logweir.sources.tables import serving_rows
+from logweir.sources.tables import log_records, serving_rows
 from logweir.sources.topics import FolderTopic
 from logweir.streaming.live import LiveJob
 from logweir.streaming.log_files import MinuteCounts
 from logweir.streaming.sinks import await_any
 from tests import made_up
 from tests.compare import assert_matches_sql
-from tests.made_up import land, message, plain
+from tests.made_up import MIDNIGHT, land, message, plain
 
 JOB = LiveJob(every=None)
 
@@ -214,3 +216,25 @@ def test_log_files_are_read_once_and_broken_lines_passed_over(spark, progress, t
     assert run() == [(0, 0, 0, 0, 1), (600, 0, 0, 0, 0)]
     write_log_files(made_up.records(spark, [(1, 0, "INFO", "")]), str(folder))
     assert run() == [(0, 0, 1, 0, 1), (600, 0, 0, 0, 0)]
+
+
+def test_files_that_land_weeks_after_they_were_written_are_counted(spark, topic, tmp_path):
+    (tmp_path / "logs").mkdir()
+    sources = {"topic": topic.subscribe, "logs": lambda: watch_log_files(spark, str(tmp_path / "logs"))}
+    for n, written in enumerate([MIDNIGHT, MIDNIGHT - 30 * 86400]):
+        land(topic, [message(n, "INFO")])
+        (tmp_path / "logs" / f"{n}.log").write_bytes(message(n, "INFO")[1])
+        for path in (f"{topic.path}/{n}.parquet", tmp_path / "logs" / f"{n}.log"):
+            os.utime(path, (written, written))
+        for name, source in sources.items():
+            counts = MinuteCounts(spark, str(tmp_path / f"{name}-counts"))
+            counts.follow(source(), str(tmp_path / f"{name}-progress"), every=None).awaitTermination()
+            assert plain(counts.read()) == [(0, 0, n + 1, 0, 0)]
+
+
+def test_a_week_of_log_files_is_counted_per_minute(spark, sample_dir, progress, tmp_path):
+    write_log_files(log_records(spark, sample_dir), str(tmp_path / "logs"))
+    counts = MinuteCounts(spark, str(tmp_path / "minutes"))
+    counts.follow(watch_log_files(spark, str(tmp_path / "logs")), progress, every=None).awaitTermination()
+    minutes = f"SELECT date_trunc('minute', event_time) AS minute_start, {LEVEL_COUNTS} FROM logs GROUP BY ALL"
+    assert_matches_sql(counts.read(), f"WITH {RECORDS} {minutes}", sample_dir)

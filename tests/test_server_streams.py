@@ -1,5 +1,6 @@
 """Streams that follow single servers must not depend on arrival order, batch cuts or restarts."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from logweir.plans import streams
@@ -61,3 +62,30 @@ def test_messages_of_unknown_senders_also_move_the_clock(feed):
     assert plain(feed(ServerStatus, [message(1000, "INFO", server=None)])) == []
     heard = [message(99, "INFO", server=1), message(100, "INFO", server=2)]
     assert plain(feed(ServerStatus, heard)) == [(1, 1, 99, 99, True), (2, 1, 100, 100, False)]
+
+
+@pytest.mark.parametrize("tracker_type, most_rows", [(WaveAlerts, 3), (ServerSessions, 1)])
+def test_one_late_message_costs_only_its_own_rows(feed, tmp_path, tracker_type, most_rows):
+    def rows_written() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in (tmp_path / "table").rglob("*.parquet"))
+
+    bursts = [(server, day * DAY + 600 * n) for server in range(20) for day in range(3) for n in range(1, 6)]
+    before = plain(feed(tracker_type, [message(time, "INFO", server=server) for server, time in bursts] * 5))
+    stored = rows_written()
+    after = plain(feed(tracker_type, [message(601, "ERROR", server=7)] * 5))
+    assert stored >= len(bursts) and rows_written() - stored <= most_rows
+    assert {row[0] for row in set(after) ^ set(before)} == {7}
+
+
+@pytest.mark.parametrize(
+    "tracker_type, sql",
+    [(WaveAlerts, streams.STREAM_WAVE_ALERTS_SQL), (ServerSessions, streams.STREAM_SERVER_SESSIONS_SQL)],
+    ids=["alerts", "sessions"],
+)
+def test_compaction_changes_no_result(feed, topic, tmp_path, monkeypatch, tracker_type, sql):
+    monkeypatch.setattr("logweir.sources.stored._FAN_IN", 3)
+    messages = awkward_tables(seed=3)["topic_messages"]
+    land(topic, messages[::3])
+    land(topic, messages[1::3])
+    assert_matches_sql(feed(tracker_type, messages[2::3]), sql, tmp_path)
+    assert list((tmp_path / "table").rglob("write-merged-*"))

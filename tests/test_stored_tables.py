@@ -38,7 +38,8 @@ def test_a_change_rewrites_only_its_days_and_spares_earlier_readers(spark, table
     assert plain(table.read().select("id", "info_count")) == [(1, 5), (2, 2)]
     assert plain(before.select("id", "info_count")) == [(1, 1), (2, 2)]
     assert untouched and table.read({"2024-11-05"}).inputFiles() == untouched
-    assert [Path(folder).name for folder in table.superseded()] == ["000000000001.json", "day=2024-10-27"]
+    assert [Path(folder).name for folder in table.superseded(age=0)] == ["000000000001.json", "day=2024-10-27"]
+    assert table.superseded() == []
 
 
 def test_a_failed_rewrite_changes_nothing(table):
@@ -82,7 +83,7 @@ def test_the_serving_folder_matches_names_in_any_case_and_defaults_counts(spark,
 
 
 def test_the_serving_folder_does_not_pile_up_small_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("logweir.sources.serving._FOLDERS_PER_DAY", 3)
+    monkeypatch.setattr("logweir.sources.stored._FAN_IN", 3)
     served = FolderServingTable(spark, str(tmp_path))
     for n in range(4):
         served.append(serving(spark, [(0, 0, n, 0, 0)]).drop("id"), Load("job", n))
@@ -147,3 +148,65 @@ def test_the_archive_takes_each_message_once(spark, tmp_path):
         *((1, n, payload, reason) for n, (payload, reason) in enumerate(broken.items())),
     ]
     assert {Path(file).parent.name for file in archive.logs().inputFiles()} == {"day=2024-10-26", "day=2024-10-27"}
+
+
+def test_an_offset_that_lands_after_a_higher_one_is_archived_once_and_old_input_is_not_read(spark, topic, progress):
+    archive, read = LogArchive(spark, f"{progress}-archive"), []
+    for offsets in ([10], [5, 10], []):
+        if offsets:
+            land(topic, [message(1, "INFO", offset) for offset in offsets])
+        query = archive.follow(topic.subscribe(), progress)
+        query.awaitTermination()
+        read.append(sum(batch.numInputRows for batch in query.recentProgress))
+        for file in Path(topic.path).iterdir():
+            file.write_text("made-up damage, which a second read of this file would trip over")
+    assert plain(archive.logs().select("msg_offset")) == [(5,), (10,)]
+    assert read[-1] == 0
+
+
+def test_expiry_frees_the_space_of_this_run_and_only_lists_that_of_others(spark, table, tmp_path):
+    def stored_days() -> list[str]:
+        return sorted(folder.name for folder in Path(table.path).glob("write-*/day=*"))
+
+    upkeep.expire(table, StoredTable(spark, str(tmp_path / "archive"), SERVING_SCHEMA, "window_start"))
+    later_run = StoredTable(spark, table.path, table.schema, table.divided_by)
+    later_run.free_space(grace=0)
+    table.free_space(grace="1 hour")
+    assert stored_days() == ["day=2024-10-27", "day=2024-11-05"]
+    table.free_space(grace=0)
+    assert stored_days() == ["day=2024-11-05"] and plain(later_run.read().select("id")) == [(2,)]
+    with pytest.raises(PermissionError):
+        storage.OwnFiles(spark).remove(table.path)
+
+
+def test_a_long_run_leaves_few_folders_and_version_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("logweir.sources.stored._FAN_IN", 2)
+    monkeypatch.setattr("logweir.sources.stored._VERSIONS_KEPT", 2)
+    served, reader = FolderServingTable(spark, str(tmp_path), grace=0), FolderServingTable(spark, str(tmp_path))
+    assert reader.read().count() == 0
+    for n in range(5):
+        served.append(serving(spark, [(0, 0, n, 0, 0)]).drop("id"), Load("job", n))
+    assert [len(list(tmp_path.glob(pattern))) for pattern in ("_versions/0*.json", "write-*")] == [2, 2]
+    assert [count for _, count in plain(reader.read().select("id", "info_count"))] == [0, 1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("rival_load, rows", [(Load("job"), 1), (Load("other job"), 2)])
+def test_racing_appends_store_a_load_once_and_share_no_id(spark, tmp_path, monkeypatch, rival_load, rows):
+    ours, rival = FolderServingTable(spark, str(tmp_path)), FolderServingTable(spark, str(tmp_path))
+    counts, write = serving(spark, [(0, 1, 1, 1, 1)]).drop("id"), ours.stored._write
+
+    def write_while_the_rival_commits(dated):
+        rival.append(counts, rival_load)
+        return write(dated)
+
+    monkeypatch.setattr(ours.stored, "_write", write_while_the_rival_commits)
+    ours.append(counts, Load("job"))
+    assert ours.read().count() == ours.read().select("id").distinct().count() == rows
+
+
+def test_a_recent_panel_opens_only_the_days_in_its_range(spark, tmp_path):
+    served = FolderServingTable(spark, str(tmp_path))
+    assert served.read_recent("15 minutes").count() == 0
+    served.append(serving(spark, [(start, 1, 1, 1, 1) for start in (-2 * DAY, -60, 300, 5 * DAY + 900)]).drop("id"))
+    for now, days in [(at(600), {"day=2024-10-26", "day=2024-10-27"}), (None, {"day=2024-11-01"})]:
+        assert {Path(file).parent.name for file in served.read_recent("15 minutes", now).inputFiles()} == days
