@@ -22,6 +22,11 @@ def message_template(message: Column | str) -> Column:
     return mask_numbers(F.substring_index(F.substring_index(message, "\n", 1), "\r", 1))
 
 
+def line_templates(message: Column | str) -> Column:
+    """The different wordings among all lines of a message, in order, with numbers and ids masked."""
+    return F.array_distinct(F.split(mask_numbers(message), r"[\r\n]+"))
+
+
 def word_count(text: Column | str, word: str) -> Column:
     """How often `word` occurs in a text as a whole word, in any ASCII case."""
     if not re.fullmatch(r"[A-Za-z0-9]+", word):

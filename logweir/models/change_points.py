@@ -10,24 +10,28 @@ from pyspark.sql import functions as F
 from logweir.functions import times
 from logweir.functions.levels import total_count
 from logweir.functions.times import WINDOW_LENGTH, Duration
+from logweir.operators.lookup import lookup
 from logweir.operators.series import Series, latest, total
 from logweir.sources.storage import materialize
 
-_BLOCK_WINDOWS = 1024
 # A cut must raise the log-likelihood by this many times the logarithm of the number of windows.
 _CUT_COST = 1.5
 _MEDIAN_OF_SQUARED_NORMAL = 0.455
 
 
-def error_share_stretches(windows: DataFrame, lasting: Duration = "5 minutes", min_ratio: float = 1.25) -> DataFrame:
+def error_share_stretches(
+    windows: DataFrame, lasting: Duration = "5 minutes", min_ratio: float = 1.25, block_windows: int = 1024
+) -> DataFrame:
     """Split a `served_timeline` into stretches of steady `error_share`, and say what `change` each one brought.
 
     A stretch is lasting if it has at least `lasting` of served time, and `usual_share` is the share of the last
     such stretch before it. If the two shares differ beyond chance and by a factor of `min_ratio`, a lasting stretch
     is a 'regression' or 'recovery' and a shorter one a 'blip', as a single error wave is. All others are 'steady'.
 
-    The cuts maximise the binomial likelihood less a penalty for each (optimal partitioning, Jackson et al.
-    2005). Only windows that do not overlap are used, and a pause in the timeline is no reason to cut.
+    A cut must raise the binomial likelihood by more than a penalty. Sharp changes are found by optimal
+    partitioning (Jackson et al. 2005), `block_windows` at a time. The stretches between them, of any length, are
+    then split for as long as that pays, which finds the changes too slight to show in one block. Only windows
+    that do not overlap are used, and a pause in the timeline is no reason to cut.
     """
     disjoint = windows.where(times.is_multiple("window_start", WINDOW_LENGTH) & (total_count() > 0)).select(
         F.col("window_start").alias("stretch_start"),
@@ -36,10 +40,14 @@ def error_share_stretches(windows: DataFrame, lasting: Duration = "5 minutes", m
         total_count().alias("records"),
         F.col("error_count").alias("errors"),
     )
-    numbered = Series.by_day(disjoint, "stretch_start").preceding(place=total(F.lit(1))).rows
-    points = materialize(numbered.select(*disjoint.columns, "place"), "error-shares")
+    sums = {"place": total(F.lit(1)), **{f"{name}_before": total(F.col(name)) for name in ("records", "errors")}}
+    numbered = Series.by_day(disjoint, "stretch_start").preceding(**sums).rows
+    points = materialize(numbered.select(*disjoint.columns, *sums), "error-shares")
     penalty = _penalty(points)
-    stretches = Series.by_day(points.join(_cuts(points, penalty), "place", "left"), "stretch_start").fold_runs(
+    cuts = materialize(_cuts_in_blocks(points, penalty, block_windows), "cuts")
+    while not (more := materialize(_best_splits(points, cuts, penalty), "cuts")).isEmpty():
+        cuts = cuts.union(more)
+    stretches = Series.by_day(points.join(cuts, "place", "left"), "stretch_start").fold_runs(
         lambda _: F.col("cut").isNull(),
         stretch_start=F.min("stretch_start"),
         stretch_end=F.max("stretch_end"),
@@ -82,7 +90,31 @@ def _penalty(points: DataFrame) -> float:
     return _CUT_COST * math.log(max(windows or 0, 20)) * max((typical or 0) / _MEDIAN_OF_SQUARED_NORMAL, 1)
 
 
-def _cuts(points: DataFrame, penalty: float) -> DataFrame:
+def _best_splits(points: DataFrame, cuts: DataFrame, penalty: float) -> DataFrame:
+    """One step of binary segmentation: each stretch's best further cut, if it gains more than the penalty.
+
+    Both sides of a cut are differences of prefix sums, so a stretch is never gathered in one task.
+    """
+    origin = F.struct(F.col("records_before").alias("records"), F.col("errors_before").alias("errors"))
+    opening = F.when(F.col("cut") | (F.col("place") == 0), origin)
+    rows = Series.by_day(points.join(cuts, "place", "left"), "stretch_start").preceding(origin=latest(opening)).rows
+    rows = materialize(rows.withColumn("origin", F.coalesce(opening, "origin")), "stretch-origins")
+    totals = rows.groupBy("origin").agg(F.sum("records").alias("all_records"), F.sum("errors").alias("all_errors"))
+
+    records, errors = (F.col(f"{name}_before") - F.col(f"origin.{name}") for name in ("records", "errors"))
+    all_records, all_errors = F.col("all_records"), F.col("all_errors")
+    split = _likelihood(records, errors) + _likelihood(all_records - records, all_errors - errors)
+    gain = split - _likelihood(all_records, all_errors)
+    paying = lookup(rows, totals, ["origin"], spread_by=["place"]).where(gain > penalty)
+    best = paying.groupBy("origin").agg(F.max_by("place", F.struct(gain, "place")).alias("place"))
+    return best.select("place", F.lit(True).alias("cut"))
+
+
+def _likelihood(records: Column, errors: Column) -> Column:
+    return sum(F.when(part > 0, part * F.log(part / records)).otherwise(0.0) for part in (errors, records - errors))
+
+
+def _cuts_in_blocks(points: DataFrame, penalty: float, block_windows: int) -> DataFrame:
     """The places at which stretches start.
 
     Blocks of windows are split side by side. Each sees half a block of either neighbour, so that its own
@@ -92,9 +124,9 @@ def _cuts(points: DataFrame, penalty: float) -> DataFrame:
     def cuts_in_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("place")
         cuts = rows.iloc[_best_cuts(rows["records"].to_numpy(), rows["errors"].to_numpy(), penalty)]
-        return cuts.loc[cuts["place"] // _BLOCK_WINDOWS == key[0], ["place"]].assign(cut=True)
+        return cuts.loc[cuts["place"] // block_windows == key[0], ["place"]].assign(cut=True)
 
-    position = F.col("place") / _BLOCK_WINDOWS
+    position = F.col("place") / block_windows
     blocks = F.explode(F.array(F.floor(position - 0.5), F.floor(position + 0.5))).alias("block")
     by_block = points.select("place", "records", "errors", blocks).where(F.col("block") >= 0).groupBy("block")
     return by_block.applyInPandas(cuts_in_block, "place long, cut boolean")

@@ -10,8 +10,7 @@ from logweir.sources.storage import materialize
 
 logger = logging.getLogger(__name__)
 
-# An hour's busiest day counts for at most this many times the usual volume, so one storm sets no trend.
-_STORM_FACTOR = 3
+STORM_FACTOR = 3
 
 
 def hourly_volume(messages: DataFrame) -> DataFrame:
@@ -20,11 +19,13 @@ def hourly_volume(messages: DataFrame) -> DataFrame:
     return messages.groupBy("partition_id", day.alias("day"), hour.alias("hour")).agg(F.count("*").alias("messages"))
 
 
-def forecast_day(volume: DataFrame, first_day: int, day: int) -> DataFrame:
+def forecast_day(volume: DataFrame, first_day: int, day: int, storm_factor: float | None = STORM_FACTOR) -> DataFrame:
     """Each partition's `forecast` for every hour of `day`, learned from the days from `first_day` up to it.
 
     It is the mean of that hour on those days with storms trimmed, averaged with the daily shape of all
-    partitions together, which is steadier. `plain_mean` and the day's `actual` count stand beside it.
+    partitions together, which is steadier. `plain_mean` and the day's `actual` count stand beside it. An hour's
+    busiest day counts for at most `storm_factor` times the usual volume, so one storm sets no trend. With None
+    nothing is trimmed.
     """
     days, messages = max(day - first_day, 1), F.col("messages")
     past = F.when(F.col("day").between(first_day, day - 1), messages)
@@ -41,7 +42,8 @@ def forecast_day(volume: DataFrame, first_day: int, day: int) -> DataFrame:
     partition = Window.partitionBy("partition_id")
     others = F.col("total") - F.col("peak")
     usual = F.greatest(others / max(days - 1, 1), F.avg("total").over(partition) / days, F.lit(1))
-    hours = hours.withColumn("own", (others + F.least("peak", _STORM_FACTOR * usual)) / days)
+    peak = F.col("peak") if storm_factor is None else F.least("peak", storm_factor * usual)
+    hours = hours.withColumn("own", (others + peak) / days)
     hours = hours.withColumn("pooled", F.sum("own").over(Window.partitionBy("hour")))
     by_shape = F.try_divide(F.sum("own").over(partition) * F.col("pooled"), F.sum("pooled").over(partition))
     return hours.select(
@@ -53,11 +55,11 @@ def forecast_day(volume: DataFrame, first_day: int, day: int) -> DataFrame:
     )
 
 
-def backtest(messages: DataFrame) -> DataFrame:
+def backtest(messages: DataFrame, storm_factor: float | None = STORM_FACTOR) -> DataFrame:
     """Hold out the last date of arrival, forecast it from all earlier ones, and log the error."""
     volume = materialize(hourly_volume(messages), "hourly-volume")
     first_day, last_day = volume.agg(F.min("day"), F.max("day")).first()
-    forecasts = forecast_day(volume, first_day or 0, last_day or 0)
+    forecasts = forecast_day(volume, first_day or 0, last_day or 0, storm_factor)
     logger.info("volume forecast on the held-out date: %s", forecast_error(forecasts).first().asDict())
     return forecasts
 

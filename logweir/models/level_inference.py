@@ -40,11 +40,11 @@ def infer_levels(records: DataFrame, hold_out_every: int = 5) -> DataFrame:
     The accuracy on the held-out records is logged.
     """
     labelled = is_level(*LEVELS)
-    texts = records.where(F.col("message").isNotNull()).select("record_id", "log_level", "message").distinct()
+    texts = records.where(F.col("message").isNotNull()).select("record_id", "log_level", "message")
     texts = texts.withColumn("held_out", labelled & (F.col("record_id") % hold_out_every == 0))
     trains = labelled & ~F.col("held_out")
-    predicted = predict_levels(train_level_model(texts.where(trains)), texts.where(~trains))
-    predicted = materialize(predicted.drop("message"), "predicted-levels")
+    predicted = predict_levels(train_level_model(texts.where(trains).distinct()), texts.where(~trains))
+    predicted = materialize(predicted.drop("message").distinct(), "predicted-levels")
     logger.info("level model on the held-out records: %s", level_accuracy(predicted).first().asDict())
     return predicted
 

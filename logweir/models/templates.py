@@ -27,7 +27,11 @@ def learn_templates(records: DataFrame, min_records: int = 3, min_variants: int
     `min_variants` different words in otherwise equal patterns is a variable. A null message has no template.
     """
     lines = _lines(records.select("record_id", "message").dropDuplicates(["record_id"]), "record_id", "message")
-    patterns = _join_lines(_line_patterns(lines, _vocabulary(lines, min_records)), "record_id", "pattern")
+    lines = materialize(lines.withColumn("digest", F.unhex(F.md5("text"))), "record-lines")
+    different = lines.dropna(subset="text").groupBy("digest", "text").agg(F.count("*").alias("records"))
+    different = materialize(different, "different-lines")
+    line_patterns = _line_patterns(different, _vocabulary(different, min_records))
+    patterns = _join_lines(lookup(lines.drop("text"), line_patterns, ["digest"], ["record_id"]), "record_id", "pattern")
     patterns = materialize(patterns, "record-patterns")
     parts = materialize(_lines(patterns.select("pattern").dropna().distinct(), "pattern", "pattern"), "pattern-lines")
     merged = lookup(parts, _merge_variants(parts.select("text").distinct(), min_variants), ["text"], ["pattern"])
@@ -53,20 +57,19 @@ def _words(rows: DataFrame, text: str, *keep: str) -> DataFrame:
     return split.select(*keep, "length", F.posexplode_outer("words").alias("place", "word"))
 
 
-def _vocabulary(lines: DataFrame, min_records: int) -> DataFrame:
+def _vocabulary(different: DataFrame, min_records: int) -> DataFrame:
     """For each known word at a place in lines of a length: the number of different lines, its `spread`."""
-    different = lines.groupBy("text").agg(F.count("*").alias("records"))
     counted = _words(different, "text", "records").groupBy(*_SLOT)
     known = counted.agg(F.count("*").alias("spread"), F.sum("records").alias("records"))
     return known.where(F.col("records") >= min_records).drop("records")
 
 
-def _line_patterns(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each line of each record as a `pattern`, with `VARIABLE` for the words of too little spread."""
+def _line_patterns(different: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each different line as a `pattern`, with `VARIABLE` for the words of too little spread."""
     word = F.struct("place", "word", F.coalesce("spread", F.lit(0)).alias("spread"))
     matched = (
-        lookup(_words(lines, "text", "record_id", "line"), vocabulary, _SLOT, spread_by=["record_id"])
-        .groupBy("record_id", "line")
+        lookup(_words(different, "text", "digest"), vocabulary, _SLOT, spread_by=["digest"])
+        .groupBy("digest")
         .agg(F.sort_array(F.collect_list(word)).alias("words"))
         .withColumn("spreads", F.sort_array("words.spread", asc=False))
     )
@@ -74,8 +77,7 @@ def _line_patterns(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
     # Unknown words are variables, unless there are not even two known ones: then the line is a one-off.
     least = F.greatest(_FIXED_RATIO * median, F.least(F.zeroifnull(F.get("spreads", 1)), F.lit(1)))
     kept = F.transform("words", lambda at: F.when(at["spread"] >= F.col("least"), at["word"]).otherwise(VARIABLE))
-    pattern = F.when(F.col("words")[0]["word"].isNotNull(), F.array_join(kept, " "))
-    return matched.withColumn("least", least).select("record_id", "line", pattern.alias("pattern"))
+    return matched.withColumn("least", least).select("digest", F.array_join(kept, " ").alias("pattern"))
 
 
 def _merge_variants(patterns: DataFrame, min_variants: int) -> DataFrame:

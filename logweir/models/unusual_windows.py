@@ -4,34 +4,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.levels import COUNT_COLUMNS, count_levels, sum_each, total_count
-from logweir.functions.text import message_template
+from logweir.functions.text import line_templates
 from logweir.operators.counts import per_window
 from logweir.operators.lookup import lookup
 from logweir.operators.series import SLICE, Series, total
 from logweir.sources.storage import materialize
 
-# In learning what is usual, no window weighs more than this many records, or a storm would look normal.
-_FULL_WEIGHT_RECORDS = 30
 
-
-def unusual_windows(logs: DataFrame) -> DataFrame:
+def unusual_windows(logs: DataFrame, full_weight: int | None = 30) -> DataFrame:
     """Every server window with its `score` and its `place` in the ranking, 1 being the most unusual.
 
     The usual shares of levels and of message templates are learned from all windows. Scores are deviances,
     about minus the logarithm of the chance of such counts under those shares, so small and large windows
     compare fairly. `level_score` covers the whole level mix, and `message_score` the template that is most
     in excess, which `odd_template` names. `score` is their sum.
+
+    Every line of a message has a template, which counts once per record however deep a stack repeats it. In
+    learning what is usual, no window weighs more than `full_weight` records, or a storm would look normal. With
+    None all records weigh alike.
     """
     key, records, lines = ["server_id", "window_start"], F.col("records"), F.col("lines")
-    worded = logs.withColumn("template", F.coalesce(message_template("message"), F.lit("")))
-    cells = per_window(worded, [F.count("*").alias("lines"), *count_levels()], keys=["server_id", "template"])
+    worded = logs.select("*", F.posexplode(line_templates(F.coalesce("message", F.lit("")))).alias("line", "template"))
+    heads_record = F.col("line") == 0
+    worded = worded.withColumn("log_level", F.when(heads_record, F.col("log_level")))
+    counts = [F.count("*").alias("lines"), F.count_if(heads_record).alias("heads"), *count_levels()]
+    cells = per_window(worded, counts, keys=["server_id", "template"])
     cells = materialize(cells.drop("window_end"), "window-templates")
     # A storm of different wordings gives one window very many cells, so they meet its totals slice by slice.
     cells = Series.balanced(cells.withColumn("kind", F.xxhash64("template")), key, ["kind"]).rows
     slices = F.sequence(F.min(SLICE), F.max(SLICE)).alias("slices")
-    windows = materialize(cells.groupBy(*key).agg(F.sum(lines).alias("records"), *sum_each(), slices), "window-levels")
+    windows = cells.groupBy(*key).agg(F.sum("heads").alias("records"), *sum_each(), slices)
+    windows = materialize(windows, "window-levels")
 
-    weight = F.least(_FULL_WEIGHT_RECORDS / records, F.lit(1.0))
+    weight = F.lit(1.0) if full_weight is None else F.least(full_weight / records, F.lit(1.0))
     levels = [*map(F.col, COUNT_COLUMNS), records - total_count()]
     masses = [mass or 0.0 for mass in windows.agg(*(F.sum(weight * count) for count in levels)).first()]
     all_mass = sum(masses) or 1.0

@@ -29,14 +29,15 @@ def top_error_servers(logs: DataFrame, limit: int = 5) -> DataFrame:
 def new_kinds(logs: DataFrame, templates: DataFrame, quiet_days: int = 3) -> DataFrame:
     """The templates that occur on a UTC date but on none of the `quiet_days` before it, and how far they spread.
 
-    `templates` gives each `record_id` its `template`. A date is judged only if each of those days had logs;
-    otherwise everything would be new where the logs begin.
+    `templates` gives the records to look at, each `record_id` with its `template`. A date is judged only if each
+    of those days had logs of any kind; otherwise everything would be new where the logs begin.
     """
+    day = times.slot_of("event_time", DAY).alias("day")
     per_server = (
         logs.select("record_id", "server_id", "event_time")
         .dropDuplicates(["record_id"])
         .join(templates.where(F.col("template") != ""), "record_id")
-        .groupBy(times.slot_of("event_time", DAY).alias("day"), "template", "server_id")
+        .groupBy(day, "template", "server_id")
         .agg(F.count("*").alias("records"), F.min("event_time").alias("first_seen"))
     )
     kinds = per_server.groupBy("day", "template").agg(
@@ -47,7 +48,7 @@ def new_kinds(logs: DataFrame, templates: DataFrame, quiet_days: int = 3) -> Dat
     )
     kinds = materialize(kinds, "kinds")
     days_after = F.explode(F.sequence(F.col("day") + 1, F.col("day") + quiet_days))
-    known_days = kinds.select("day").distinct().withColumn("day", days_after).groupBy("day").count()
+    known_days = logs.select(day).distinct().withColumn("day", days_after).groupBy("day").count()
     unseen = kinds.join(kinds.withColumn("day", days_after), ["day", "template"], "left_anti")
     judged = lookup(unseen, known_days, ["day"], spread_by=["template"]).where(F.col("count") == quiet_days)
     return judged.select(times.utc_date("first_seen").alias("log_date"), *kinds.drop("day").columns)

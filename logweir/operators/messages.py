@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions import text, times
 from logweir.functions.levels import LEVELS, is_level
+from logweir.operators.lookup import lookup
 from logweir.operators.ranking import top_per_group
 from logweir.operators.series import Series
 
@@ -32,16 +33,19 @@ def message_templates(logs: DataFrame) -> DataFrame:
             F.min("event_time").alias("first_seen"),
             F.max("event_time").alias("last_seen"),
             F.min("record_id").alias("record_id"),
-            F.min_by("message", "record_id").alias("example"),
         )
     )
-    return per_server.groupBy("log_level", "message_template").agg(
+    templates = per_server.groupBy("log_level", "message_template").agg(
         F.sum("records").alias("records"),
         F.count("server_id").alias("servers"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
-        F.min_by("example", "record_id").alias("example"),
+        F.min("record_id").alias("record_id"),
     )
+    # Texts in an aggregate would turn it from hashing to sorting, so the examples are fetched afterwards.
+    texts = logs.select("record_id", F.col("message").alias("example"))
+    examples = lookup(texts, templates, ["record_id"], spread_by=["record_id"]).where(F.col("records").isNotNull())
+    return examples.select(*templates.drop("record_id").columns, "example").distinct()
 
 
 def top_messages(logs: DataFrame, limit: int = 10) -> DataFrame:

@@ -93,8 +93,8 @@ def new_error_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Kinds are learned templates, so a known error about a new name or host is nothing new.
     """
-    logged = _logs(spark, data_dir).where(is_level("ERROR"))
-    return errors.new_kinds(logged, learn_templates(logged))
+    logs = _logs(spark, data_dir)
+    return errors.new_kinds(logs, learn_templates(logs.where(is_level("ERROR"))))
 
 
 def error_context(spark: SparkSession, data_dir: str) -> DataFrame:

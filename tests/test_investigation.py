@@ -138,3 +138,10 @@ def test_lag_quantiles_are_real_lags_close_to_their_rank(spark, data_root, awkwa
         first, last = bisect.bisect_left(lags[hour], lag) + 1, bisect.bisect_right(lags[hour], lag)
         slack = 0.002 * n + 1
         assert n == len(lags[hour]) and first <= last and first - slack <= n * pct / 100 <= last + slack
+
+
+def test_templates_are_counted_by_hashing_and_shown_by_their_first_record(spark):
+    logs = with_event_time(records(spark, [(1, 9, "INFO", "job 7 done"), (2, 3, "INFO", "job 1 done")]))
+    result = messages.message_templates(logs.union(logs))
+    assert plain(result) == [("INFO", "job # done", 4, 2, 3, 9, "job 7 done")]
+    assert "SortAggregate" not in physical_plan(result)

@@ -1,8 +1,10 @@
 """Models against brute-force versions, planted structure and held-out data. Planted messages are made up."""
 
 import itertools
+import logging
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -20,7 +22,7 @@ from logweir.models.wave_classifier import classify_windows, held_out_auc
 from logweir.operators.changelog import served_timeline
 from logweir.operators.records import server_logs
 from logweir.plans import learning
-from logweir.plans.sql_parts import KNOWN_LEVEL, LEVEL_COUNTS, RECORDS, TEMPLATE, in_windows
+from logweir.plans.sql_parts import KNOWN_LEVEL, LEVEL_COUNTS, RECORDS, in_windows
 from logweir.session import session_settings
 from logweir.sources import tables
 from tests.compare import run_sql
@@ -201,16 +203,22 @@ def test_names_and_hosts_are_learned_as_variables(spark):
 def test_unusual_window_scores_match_brute_force(spark, awkward_dir):
     sql = f"""WITH {RECORDS}
     SELECT server_id, epoch(window_start) - {MIDNIGHT}, list(CASE WHEN {KNOWN_LEVEL} THEN log_level END),
-        list(coalesce({TEMPLATE}, ''))
+        list(coalesce(message, ''))
     FROM {in_windows("server_logs")} GROUP BY ALL ORDER BY ALL"""
     windows = list(zip(*run_sql(sql, awkward_dir).to_pydict().values()))
 
+    def wordings(text):
+        return set(re.split("[\r\n]+", re.sub("[A-Za-z0-9]*[0-9][A-Za-z0-9]*", "#", text)))
+
     def deviances(column):
-        usual = Counter()
-        for kinds in (window[column] for window in windows):
-            usual.update({kind: n * min(30 / len(kinds), 1) for kind, n in Counter(kinds).items()})
-        for kinds in (window[column] for window in windows):
-            cells = [(kinds.count(kind), len(kinds) * mass / usual.total()) for kind, mass in usual.items()]
+        usual, tallies = Counter(), []
+        for values in (window[column] for window in windows):
+            kinds = Counter(values if column == 2 else itertools.chain(*map(wordings, values)))
+            usual.update({kind: n * min(30 / len(values), 1) for kind, n in kinds.items()})
+            tallies.append((kinds, len(values)))
+        weight = sum(min(size, 30) for _, size in tallies)
+        for kinds, size in tallies:
+            cells = [(kinds[kind], size * mass / weight) for kind, mass in usual.items()]
             yield [(n > mean, (n * math.log(n / mean) if n else 0) - n + mean) for n, mean in cells]
 
     scored = plain(learning.unusual_window_scores(spark, awkward_dir))
@@ -243,3 +251,41 @@ def test_waves_floods_and_new_messages_outrank_ordinary_windows(spark):
     assert min(places[13]) > len(ranked) / 2
     assert [row.place for row in ranked] == list(range(1, len(ranked) + 1))
     assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
+
+
+def test_a_new_second_line_makes_a_window_unusual_but_a_deep_stack_does_not(spark):
+    lines = [(1, 30 * n, "ERROR", f"failed {n}\n at run:{n}") for n in range(200)]
+    lines += [(2, 1, "ERROR", "failed 1\n disk on fire")] * 8 + [(3, 1, "ERROR", "failed 1" + "\n at run:7" * 40)] * 8
+    scored = unusual_windows(server_logs(records(spark, lines))).where("server_id > 1")
+    new, deep = plain(scored.select("server_id", "records", "message_score", "odd_template").distinct())
+    assert new[1] == deep[1] == 8 and new[3] == " disk on fire" and new[2] > 10 and deep[2] < 0.1
+
+
+def test_the_caps_on_storms_can_be_turned_off(spark):
+    logs = server_logs(records(spark, [(1, 1, "ERROR", "storm")] * 900 + [(2, 60, "INFO", "calm")] * 20))
+    assert [unusual_windows(logs, cap).where("place = 1").first().server_id for cap in (30, None)] == [1, 2]
+    messages = frame(spark, "topic_messages", [message(0, "INFO")] * 600 + [message(6 * DAY, "INFO")])
+    assert plain(forecast.backtest(messages, storm_factor=None))[0][3:] == (pytest.approx(100), 100)
+
+
+@pytest.mark.parametrize("block_windows", [100, 1024])
+def test_a_change_too_slight_for_one_block_is_dated(spark, block_windows):
+    errors = np.random.default_rng(1).binomial(12, [0.02] * 10_000 + [0.03] * 10_000).tolist()
+    timeline = served_timeline(serving(spark, [(30 * n, 0, 12 - count, 0, count) for n, count in enumerate(errors)]))
+    stretches = plain(error_share_stretches(timeline, block_windows=block_windows))
+    assert [row[-1] for row in stretches] == ["steady", "regression"]
+    assert stretches[1][0] / 30 == pytest.approx(10_000, abs=200)
+
+
+def test_models_report_their_quality_on_held_out_data(spark, caplog):
+    caplog.set_level(logging.INFO, "logweir")
+    lines = [(1, 3600 * (n // 2) + 60 * (n % 2), *[("INFO", "fine"), ("ERROR", "lost")][n % 2]) for n in range(20)]
+    labels = [(n, 1, at(time), level == "ERROR") for n, (_, time, level, _) in enumerate(lines)]
+    level_inference.infer_levels(records(spark, lines))
+    classify_windows(server_logs(records(spark, lines)), frame(spark, "wave_labels", labels))
+    forecast.backtest(frame(spark, "topic_messages", [message(0, "INFO"), message(DAY, "INFO")]))
+    assert [record.message for record in caplog.records if record.name.startswith("logweir")] == [
+        "level model on the held-out records: {'records': 4, 'accuracy': 1.0}",
+        "wave classifier on the held-out windows: area under ROC 1.0",
+        "volume forecast on the held-out date: {'hours': 24, 'forecast_error': 0.0, 'plain_mean_error': 0.0}",
+    ]
