@@ -1,9 +1,10 @@
 """Encoding texts with a tokenizer file of the `tokenizers` library."""
 
 import os
+import re
+import string
+import struct
 from collections.abc import Callable, Iterator
-from functools import cached_property
-from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -14,73 +15,91 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logweir.llm.frames import WHITESPACE, text_or_empty
-from logweir.llm.texts import Texts, bounds_of, in_blocks
+from logweir.llm.texts import in_blocks
 
 ID_TYPE = np.dtype("<u4")
 BLOCK_BYTES = 2**22
-_CACHED_WORDS = 2**19
-_WORDS_PER_CALL = 256
+_CACHED = 2**19
+
+_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(string.punctuation)}]*)")
+# Texts on which a tokenizer shows whether it treats the parts of a text separately.
 _PROBE_WORDS = ("It's", "a", "probe,", "42", "\u0301é", "ΟΔΟΣ", "日本語", "...", "end")
+_PLAIN_PROBES = (_LETTERS, "McÉtagère", "the" + string.punctuation, *(f"Word{mark}" for mark in string.punctuation))
+
+
+class _Memo(dict):
+    """The results of a function of short strings. The first `_CACHED` are kept, which the common ones are among."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        self._function = function
+
+    def __missing__(self, key: str) -> bytes:
+        value = self._function(key)
+        if len(self) < _CACHED and len(key) < 64:
+            self[key] = value
+        return value
 
 
 class Encoder:
     """Turns texts into ids, as the tokenizer does without its special tokens, and appends `end_id` to each.
 
-    If the tokenizer drops white space, a text's ids are those of its words, so each distinct word is encoded
-    once and up to `_CACHED_WORDS` of them are remembered. Other tokenizers get the whole texts.
+    Most of a tokenizer's time goes into normalising and splitting, so two shortcuts are taken if the tokenizer
+    shows on probes that they hold. If it drops white space, a text's ids are those of its words, and each
+    distinct word is encoded once. If it also spells Latin letters one by one and parts them from punctuation,
+    such words go straight to its model. Other tokenizers get the whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
-        self._definition = definition
-        self._end_id = end_id
-        self._known: dict[str, bytes] = {"": b""}
-
-    @cached_property
-    def largest_id(self) -> int:
-        """The greatest id that can occur."""
-        return max(self._end_id, *self._tokenizer.get_vocab().values())
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._end = _packed([end_id])
+        self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
+
+        model = self._tokenizer.model
+        self._stems = _Memo(lambda stem: _packed([token.id for token in model.tokenize(stem)]))
+        self._endings = _Memo(self._whole)
+        self._spelling = str.maketrans({letter: self._spelled(letter) for letter in _LETTERS})
+        knows_plain_words = all(self._plain_word(word) == self._whole(word) for word in _PLAIN_PROBES)
+        self._words = _Memo(self._plain_word if knows_plain_words else self._whole)
+        spaced = {self._whole(gap + gap.join(_PROBE_WORDS) + gap) for gap in (*WHITESPACE, WHITESPACE)}
+        self._drops_whitespace = spaced == {b"".join(map(self._whole, _PROBE_WORDS))}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """For each text, its ids as little-endian unsigned 32-bit integers in one binary value."""
-        ids = self._by_word(texts) if self._drops_whitespace else pa.array(self._whole(texts.to_pylist()), pa.binary())
-        return pc.binary_join_element_wise(ids, np.array(self._end_id, ID_TYPE).tobytes(), b"")
+        if self._drops_whitespace:
+            split = pc.ascii_split_whitespace(texts)
+            words = split.values.dictionary_encode()
+            word_ids = _mapped(self._words.__getitem__, words.dictionary).take(words.indices)
+            ids = pc.binary_join(pa.ListArray.from_arrays(split.offsets, word_ids), b"")
+        else:
+            ids = _mapped(self._whole, texts)
+        return pc.binary_join_element_wise(ids, self._end, b"")
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _drops_whitespace(self) -> bool:
-        spaced = [gap + gap.join(_PROBE_WORDS) + gap for gap in (*WHITESPACE, WHITESPACE)]
-        return set(self._whole(spaced)) == {b"".join(self._words(_PROBE_WORDS))}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def _words(self, words: tuple[str, ...]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        ids = Texts(np.array(encoding.ids, ID_TYPE).view(np.uint8), bounds_of(counts * ID_TYPE.itemsize))
-        return ids.to_arrow().to_numpy(zero_copy_only=False).tolist()
-
-    def _by_word(self, texts: pa.Array) -> pa.Array:
-        split = pc.ascii_split_whitespace(texts)
-        coded = split.values.dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        new_words = [word for word, ids in zip(words, found) if ids is None]
-        new_ids = list(chain.from_iterable(map(self._words, batched(new_words, _WORDS_PER_CALL))))
-        if len(self._known) < _CACHED_WORDS:
-            self._known.update(zip(new_words, new_ids))
-        fresh = iter(new_ids)
-        word_ids = pa.array([next(fresh) if ids is None else ids for ids in found], pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, word_ids.take(coded.indices)), b"")
+    def _whole(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def _plain_word(self, word: str) -> bytes:
+        if parts := _PLAIN_WORD.fullmatch(word):
+            return self._stems[parts[1].translate(self._spelling)] + self._endings[parts[2]]
+        return self._whole(word)
+
+    def _spelled(self, letter: str) -> str:
+        """A letter as the tokenizer's model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _mapped(function: Callable[[str], bytes], texts: pa.Array) -> pa.Array:
+    return pa.array(list(map(function, texts.to_numpy(zero_copy_only=False))), pa.binary())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -94,7 +113,13 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Cal
     The tokenizer's definition is broadcast, so executors need not have the file.
     """
     slot = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
-    return lambda: slot.value.setdefault("encoder", Encoder(slot.value["definition"], end_id))
+
+    def encoder() -> Encoder:
+        if "encoder" not in slot.value:
+            slot.value["encoder"] = Encoder(slot.value["definition"], end_id)
+        return slot.value["encoder"]
+
+    return encoder
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
