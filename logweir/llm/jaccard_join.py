@@ -5,7 +5,8 @@ groups of bounded size, and each group stores the union of its members' tokens:
 overlap with that union bounds its overlap with every member, so only groups that pass the bound are opened.
 
 The matrix is sparse and is never multiplied out. A set that the union of all other sets cannot cover is ruled
-out first. Any other reads only the columns of its rarest tokens, of which every partner must have one.
+out first. Any other reads only the columns of its rarest tokens, and is sent only to the groups that have
+enough of them.
 """
 
 from fractions import Fraction
@@ -72,9 +73,15 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     return kept
 
 
-def _spare(threshold: Fraction) -> Column:
+def _spare(threshold: Fraction, size: Column | str = "size") -> Column:
     """How many tokens of a set of `size` a partner may lack."""
-    return F.expr(f"size * {threshold.denominator - threshold.numerator} div {threshold.denominator}")
+    size = F.col(size) if isinstance(size, str) else size
+    return F.call_function("div", size * (threshold.denominator - threshold.numerator), F.lit(threshold.denominator))
+
+
+def _surplus(threshold: Fraction, size: Column | str = "size") -> Column:
+    """By how many tokens a prefix exceeds what its set can spare. Partners' prefixes share the lesser surplus."""
+    return F.shiftright(_spare(threshold, size), 2) + 1
 
 
 def _coverable(outlines: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
@@ -90,7 +97,7 @@ def _coverable(outlines: DataFrame, classes: DataFrame, threshold: Fraction) ->
 
 
 def _grouped_prefixes(sets: DataFrame, threshold: Fraction, group_tokens: int) -> DataFrame:
-    """`doc_id`, `size`, `group` and `prefix`: the set's first tokens by rarity, one more than it can spare.
+    """`doc_id`, `size`, `group` and `prefix`: the set's first tokens by rarity, more than it can spare.
 
     Tokens are ordered by a level of frequency, which replaces their high bits, and then by hash. The least hash
     of the commonest level in the prefix names the group. Being a min-hash, it brings similar sets together, and
@@ -100,7 +107,7 @@ def _grouped_prefixes(sets: DataFrame, threshold: Fraction, group_tokens: int) -
     frequent = tokens.groupBy("token").count().where(F.col("count") > _RARE)
     levels = frequent.select("token", F.ceil(F.log(4.0, "count")).alias("level"))
     rank = F.shiftleft(F.zeroifnull("level"), _LEVEL_SHIFT) + F.shiftrightunsigned("token", 64 - _LEVEL_SHIFT)
-    prefix = F.slice(F.sort_array(F.collect_list(rank)), 1, (_spare(threshold) + 1).cast("int"))
+    prefix = F.slice(F.sort_array(F.collect_list(rank)), 1, (_spare(threshold) + _surplus(threshold)).cast("int"))
     ranked = lookup(tokens, levels, ["token"], spread_by=["doc_id"])
     prefixes = stored(ranked.groupBy("doc_id", "size").agg(prefix.alias("prefix")), "prefixes")
 
@@ -121,7 +128,8 @@ def _search(sets: DataFrame, threshold: Fraction, group_tokens: int) -> DataFram
     probes = prefixes.select("doc_id", "size", "group", F.explode("prefix").alias("token"))
     columns = probes.groupBy("token", "group").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     met = probes.drop("group").join(columns, "token").where("doc_id != first OR doc_id != last")
-    candidates = stored(met.select("doc_id", "size", "group").distinct(), "candidate-groups")
+    enough = F.col("count") >= _surplus(threshold, F.col("size") - _spare(threshold))
+    candidates = stored(met.groupBy("doc_id", "size", "group").count().where(enough).drop("count"), "candidate-groups")
 
     queries = candidates.drop("size").join(sets.select("doc_id", "tokens"), "doc_id")
     parts = oversized(candidates, "group", F.col("size"), _QUERY_TOKENS)
