@@ -1,42 +1,35 @@
-"""An exact Jaccard self-join on word shingles, by a token-group matrix.
+"""An exact Jaccard self-join on word shingles, by a token-group matrix (see `token_groups`).
 
-Documents with equal sets are one class, and its smallest id takes part for all. Similar sets are partitioned into
-groups of bounded size, and each group stores the union of its members' tokens: its row of the matrix. A set's
-overlap with that union bounds its overlap with every member, so only groups that pass the bound are opened.
+Documents with equal sets are one class, and its smallest id takes part for all. A set that even the union of all
+other sets cannot cover is ruled out. The others are indexed in groups and run as queries against them.
 
-The matrix is sparse and is never multiplied out. A set that the union of all other sets cannot cover is ruled
-out first. Any other reads only the columns of its rarest tokens, and is sent only to the groups that have
-enough of them.
+A large family of near copies is one group of many pages. Queries open its first page, which mostly connects them
+to the family, and only those that it leaves apart go on to the other pages.
 """
 
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.components import least_connected
-from logweir.llm.frames import cogroup_in_blocks, identified_texts, one_row_per_id, oversized, split_by_ids, with_part
+from logweir.llm.frames import identified_texts, one_row_per_id, split_by_ids
 from logweir.llm.shingles import shingle_sets
 from logweir.llm.steps import stored
+from logweir.llm.token_groups import TokenGroups, spare_tokens
 from logweir.operators.lookup import lookup
 
-# A set weighs at least this much in a group, which so bounds the members as well as the tokens.
-_LEAST_WEIGHT = 256
-_QUERY_TOKENS = 2**20
-_RARE = 16
-_LEVEL_SHIFT = 56
 
-
-def jaccard_components(docs: DataFrame, words: int = 5, threshold: float = 0.8, group_tokens: int = 2**17) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, count_links: bool = False, page_tokens: int = 2**17
+) -> DataFrame:
     """Link documents whose sets of `words`-word shingles have a Jaccard similarity of `threshold` or more.
 
-    Returns one row per document: `doc_id`, `n_shingles`, `component_id`, the smallest id that links reach, and
-    `n_links`, the number of other documents it is linked with. Sets are those of `shingle_sets`; a null or blank
-    text is linked with nothing. The threshold is applied in whole numbers, so a tie links. Rows without an id
-    are left out and rows that share one count once. A group holds about `group_tokens` tokens, or one long set.
+    Returns one row per document: `doc_id`, `n_shingles` and `component_id`, the smallest id that links reach.
+    `count_links` adds `n_links`, the number of other documents that it is linked with, for which every member of
+    a family must open all its pages. Sets are those of `shingle_sets`; a null or blank text is linked with
+    nothing. The threshold is applied in whole numbers, so a tie links. Rows without an id are left out and rows
+    that share one count once.
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle has at least one word, and the threshold lies in (0, 1]")
@@ -46,23 +39,22 @@ def jaccard_components(docs: DataFrame, words: int = 5, threshold: float = 0.8,
     classes = stored(classes.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "set-classes")
 
     coverable = stored(_coverable(outlines, classes, least), "coverable-sets")
-    sets = shingle_sets(split_by_ids(texts, coverable)[0], words).join(coverable, "doc_id")
-    found = stored(_search(stored(sets.drop("digest"), "sets"), least, group_tokens), "links")
+    sets = shingle_sets(split_by_ids(texts, coverable)[0], words).join(coverable, "doc_id").drop("digest")
+    links, roots = _linked(TokenGroups.of(stored(sets, "sets"), least, page_tokens), count_links)
 
-    roots = least_connected(found.select("doc_id", F.explode("joins"))).toDF("doc_id", "root")
-    partners = found.groupBy("doc_id").agg(F.sum("partners").alias("partners"))
+    partners = links.groupBy("doc_id").agg(F.sum("partners").alias("partners"))
     n_links = F.col("copies") - 1 + F.zeroifnull("partners")
     linked = (
         classes.join(partners, "doc_id", "left")
-        .where(n_links > 0)
         .join(roots, "doc_id", "left")
+        .where((n_links > 0) | F.col("root").isNotNull())
         .select("digest", F.coalesce("root", "doc_id").alias("root"), n_links.alias("n_links"))
     )
     return lookup(outlines.drop("tokens"), linked, ["digest"], spread_by=["doc_id"]).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("root", "doc_id").alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+        *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
     )
 
 
@@ -73,17 +65,6 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     return kept
 
 
-def _spare(threshold: Fraction, size: Column | str = "size") -> Column:
-    """How many tokens of a set of `size` a partner may lack."""
-    size = F.col(size) if isinstance(size, str) else size
-    return F.call_function("div", size * (threshold.denominator - threshold.numerator), F.lit(threshold.denominator))
-
-
-def _surplus(threshold: Fraction, size: Column | str = "size") -> Column:
-    """By how many tokens a prefix exceeds what its set can spare. Partners' prefixes share the lesser surplus."""
-    return F.shiftright(_spare(threshold, size), 2) + 1
-
-
 def _coverable(outlines: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
     """`doc_id` and `copies` of the classes, except those proven to have too many tokens that no other set has.
 
@@ -93,80 +74,34 @@ def _coverable(outlines: DataFrame, classes: DataFrame, threshold: Fraction) ->
     holders = outlines.select(owner, F.explode("tokens").alias("token")).groupBy("token")
     private = holders.agg(F.min("owner").alias("owner"), F.max("owner").alias("last")).where("owner = last")
     counted = classes.select("*", owner).join(private.groupBy("owner").count(), "owner", "left")
-    return counted.where(F.zeroifnull("count") <= _spare(threshold)).select("doc_id", "copies")
+    return counted.where(F.zeroifnull("count") <= spare_tokens(threshold, F.col("size"))).select("doc_id", "copies")
 
 
-def _grouped_prefixes(sets: DataFrame, threshold: Fraction, group_tokens: int) -> DataFrame:
-    """`doc_id`, `size`, `group` and `prefix`: the set's first tokens by rarity, more than it can spare.
+def _linked(index: TokenGroups, find_all: bool) -> tuple[DataFrame, DataFrame]:
+    """The links, or enough of them to connect what they all do, and the `root` of each `doc_id` that is not one."""
 
-    Tokens are ordered by a level of frequency, which replaces their high bits, and then by hash. The least hash
-    of the commonest level in the prefix names the group. Being a min-hash, it brings similar sets together, and
-    above all those that would otherwise meet in the longest columns.
-    """
-    tokens = sets.select("doc_id", "size", F.explode("tokens").alias("token"))
-    frequent = tokens.groupBy("token").count().where(F.col("count") > _RARE)
-    levels = frequent.select("token", F.ceil(F.log(4.0, "count")).alias("level"))
-    rank = F.shiftleft(F.zeroifnull("level"), _LEVEL_SHIFT) + F.shiftrightunsigned("token", 64 - _LEVEL_SHIFT)
-    prefix = F.slice(F.sort_array(F.collect_list(rank)), 1, (_spare(threshold) + _surplus(threshold)).cast("int"))
-    ranked = lookup(tokens, levels, ["token"], spread_by=["doc_id"])
-    prefixes = stored(ranked.groupBy("doc_id", "size").agg(prefix.alias("prefix")), "prefixes")
-
-    top_level = F.shiftleft(F.shiftright(F.element_at("prefix", -1), _LEVEL_SHIFT), _LEVEL_SHIFT)
-    signed = prefixes.withColumn("sign", F.array_min(F.filter("prefix", lambda token: token >= top_level)))
-    parts = oversized(signed, "sign", F.greatest("size", F.lit(_LEAST_WEIGHT)), group_tokens)
-    dealt = with_part(signed, parts, "sign", ["doc_id"])
-    return dealt.select("doc_id", "size", F.xxhash64("sign", "part").alias("group"), "prefix")
-
-
-def _search(sets: DataFrame, threshold: Fraction, group_tokens: int) -> DataFrame:
-    """Run every set as a query against the groups that share a rare token with it. See `_open_group`."""
-    prefixes = _grouped_prefixes(sets, threshold, group_tokens)
-    members = F.collect_list(F.struct("doc_id", "copies", "tokens")).alias("members")
-    groups = sets.join(prefixes.select("doc_id", "group"), "doc_id").groupBy("group").agg(members)
-    matrix = groups.withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.tokens"))))
-
-    probes = prefixes.select("doc_id", "size", "group", F.explode("prefix").alias("token"))
-    columns = probes.groupBy("token", "group").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    met = probes.drop("group").join(columns, "token").where("doc_id != first OR doc_id != last")
-    enough = F.col("count") >= _surplus(threshold, F.col("size") - _spare(threshold))
-    candidates = stored(met.groupBy("doc_id", "size", "group").count().where(enough).drop("count"), "candidate-groups")
-
-    queries = candidates.drop("size").join(sets.select("doc_id", "tokens"), "doc_id")
-    parts = oversized(candidates, "group", F.col("size"), _QUERY_TOKENS)
-    blocks = cogroup_in_blocks(queries, matrix, "group", parts, "doc_id")
-    return blocks.applyInArrow(
-        lambda asked, group: _open_group(asked, group, threshold), "doc_id long, partners long, joins array<long>"
-    )
+    def roots_of(links: DataFrame) -> DataFrame:
+        return least_connected(links.select("doc_id", F.explode("joins"))).toDF("doc_id", "root")
+
+    candidates = index.candidates()
+    links = index.search(candidates.withColumn("page", F.lit(0)))
+    roots = roots_of(links)
+    waiting = lookup(candidates, index.large, ["group"], spread_by=["doc_id"]).where("parts > 1")
+    if not find_all and not waiting.isEmpty():
+        waiting = stored(_still_apart(waiting, index.members, roots), "unsettled-queries")
+    if waiting.isEmpty():
+        return links, roots
+    links = links.union(index.search(waiting.withColumn("page", F.explode(F.sequence(F.lit(1), F.col("parts") - 1)))))
+    return links, roots_of(links)
 
 
-def _open_group(queries: pa.Table, group: pa.Table, threshold: Fraction) -> pa.Table:
-    """For each query with links into the group: their number, `partners`, and `joins`, the members to connect it to.
+def _still_apart(candidates: DataFrame, members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The candidates, except queries that are in the main component both of their own group and of the one asked.
 
-    Members that an earlier query has connected need one link between them all, so `joins` spans the same
-    components as all pairs would, with no more links than there are queries and members.
+    Of two linked sets in different components, at most one can be such a query, so the other finds the link.
     """
-    found = pa.schema({"doc_id": pa.int64(), "partners": pa.int64(), "joins": pa.list_(pa.int64())})
-    union = group["union"][0].values.to_numpy()
-    qualified = []
-    for doc_id, listed in zip(queries["doc_id"].to_pylist(), queries["tokens"]):
-        tokens = listed.values.to_numpy()
-        columns = np.minimum(np.searchsorted(union, tokens), len(union) - 1)
-        columns = columns[union[columns] == tokens]
-        if len(columns) >= threshold * len(tokens):
-            qualified.append((doc_id, len(tokens), columns))
-    if not qualified:
-        return found.empty_table()
-
-    ids, copies, tokens = group["members"][0].values.flatten()
-    ids, copies, sizes = ids.to_numpy(), copies.to_numpy(), tokens.value_lengths().to_numpy().astype(np.int64)
-    holds = np.zeros((len(union), len(ids)), bool)
-    holds[np.searchsorted(union, tokens.flatten().to_numpy()), pc.list_parent_indices(tokens).to_numpy()] = True
-    labels, rows = ids.copy(), []
-    for doc_id, size, columns in qualified:
-        shared = holds[columns].sum(axis=0)
-        similar = shared * threshold.denominator >= (size + sizes - shared) * threshold.numerator
-        if partners := int(copies[similar & (ids != doc_id)].sum()):
-            joins = np.unique(labels[similar])
-            labels[np.isin(labels, joins)] = joins[0]
-            rows.append({"doc_id": doc_id, "partners": partners, "joins": joins})
-    return pa.Table.from_pylist(rows, found)
+    placed = members.join(roots, "doc_id", "left").select("doc_id", "group", F.coalesce("root", "doc_id").alias("root"))
+    commonest = F.max_by("root", F.struct("count", "root")).alias("main")
+    main = stored(placed.groupBy("group", "root").count().groupBy("group").agg(commonest), "main-components")
+    at_home = lookup(placed, main, ["group"], spread_by=["doc_id"]).where("root = main").select("doc_id", "main")
+    return lookup(candidates, main, ["group"], spread_by=["doc_id"]).join(at_home, ["doc_id", "main"], "anti")

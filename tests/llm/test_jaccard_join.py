@@ -1,12 +1,14 @@
 """The Jaccard join of documents, and connected components."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
 from logweir.llm import queries
 from logweir.llm.components import least_connected
 from logweir.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from logweir.llm.token_groups import TokenGroups
 from logweir.operators import lookup
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, edited, frame, repetitive_texts, untidy, words
@@ -21,17 +23,31 @@ def with_near_copies(seed: int) -> dict[int, str | None]:
     return repetitive_texts(seed) | {1000 + n: " ".join(edited(rng, original, n % 9)) for n in range(70)}
 
 
+def components_only(texts: dict, words: int, threshold: float) -> dict[int, tuple]:
+    return {doc_id: row[:2] for doc_id, row in brute_force.jaccard_components(texts, words, threshold).items()}
+
+
 def test_against_brute_force(spark):
     texts = with_near_copies(1)
-    found = jaccard_components(untidy(frame(spark, texts)), words=3, threshold=0.9)
+    found = jaccard_components(untidy(frame(spark, texts)), words=3, threshold=0.9, count_links=True, page_tokens=5000)
     assert by_id(found, *COLUMNS) == brute_force.jaccard_components(texts, 3, 0.9)
 
 
-def test_small_groups_and_salted_joins_change_nothing(spark, monkeypatch):
+def test_small_pages_and_salted_joins_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
     texts = with_near_copies(2)
-    found = jaccard_components(frame(spark, texts), group_tokens=1000)
-    assert by_id(found, *COLUMNS) == brute_force.jaccard_components(texts, 5, 0.8)
+    found = jaccard_components(frame(spark, texts), page_tokens=600)
+    assert by_id(found, *COLUMNS[:2]) == components_only(texts, 5, 0.8)
+
+
+def test_a_large_family_of_near_copies_costs_a_few_queries_per_member(spark):
+    rng = random.Random(4)
+    original = words(rng, 150)
+    docs = frame(spark, {n: " ".join(edited(rng, original, 1)) for n in range(3000)})
+    with patch.object(TokenGroups, "search", autospec=True, side_effect=TokenGroups.search) as search:
+        found = jaccard_components(docs, page_tokens=5000)
+    assert found.select("component_id").distinct().collect() == [(0,)]
+    assert sum(call.args[1].count() for call in search.call_args_list) < 3 * 3000
 
 
 def test_a_tie_links_a_chain_is_one_group_and_long_texts_count_whole(spark):
@@ -69,4 +85,4 @@ def test_components_of_a_shuffled_chain_a_hub_and_random_links(spark):
 
 def test_the_query_matches_brute_force(spark, small_dir, small_texts):
     found = queries.ngram_jaccard_join(spark, small_dir)
-    assert by_id(found, *COLUMNS) == brute_force.jaccard_components(small_texts, 3, 0.9)
+    assert by_id(found, *COLUMNS[:2]) == components_only(small_texts, 3, 0.9)
