@@ -7,6 +7,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
+from threading import Event
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from logweir.sources.stored import StoredTable
 from logweir.sources.tables import RECORD_SCHEMA
 from logweir.sources.topics import FolderTopic, UnusableMessages
 from logweir.streaming.alerts import WaveAlerts
+from logweir.streaming.dashboard import REFRESH, LiveDashboard
+from logweir.streaming.late import LateCapture
 from logweir.streaming.live import LiveJob
 from logweir.streaming.log_files import MinuteCounts
 from logweir.streaming.routing import forward_errors, publish_records
@@ -64,6 +67,18 @@ def live(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> N
     await_any(queries)
 
 
+def capture_late(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Count the topic into the serving folder, and store the messages that come too late for a window."""
+    capture = LateCapture(spark, args.folder, _serving_folder(spark, settings, args.grace), args.lateness)
+    capture.follow(settings.topic(spark, dict(args.option)).subscribe(), args.checkpoint, args.every).awaitTermination()
+
+
+def dashboard(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Refresh the timeline and the pie from the serving folder until interrupted, and record what they show."""
+    panel_data = LiveDashboard(spark, args.folder, _serving_folder(spark, settings, args.grace), args.span, args.limit)
+    panel_data.keep_refreshing(Event(), args.every)
+
+
 def track(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Follow the topic and keep a table of wave alerts, server sessions or server status."""
     limit = {} if args.lateness is None else {"lateness": args.lateness}
@@ -145,10 +160,7 @@ def backfill(spark: SparkSession, settings: Settings, args: argparse.Namespace)
 
 def expire(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Move old windows from the serving folder to an archive folder."""
-    if not settings.serving_folder:
-        raise SettingsError(f"set {VARIABLES['serving_folder']}")
-    live_table, old_table = (FolderServingTable(spark, path).stored for path in (settings.serving_folder, args.folder))
-    upkeep.expire(live_table, old_table, args.keep)
+    upkeep.expire(_serving_folder(spark, settings).stored, FolderServingTable(spark, args.folder).stored, args.keep)
 
 
 def superseded(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
@@ -162,6 +174,12 @@ def query(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
     return named_queries()[args.name](spark, args.data_dir)
 
 
+def _serving_folder(spark: SparkSession, settings: Settings, grace: int | None = None) -> FolderServingTable:
+    if not settings.serving_folder:
+        raise SettingsError(f"set {VARIABLES['serving_folder']}")
+    return FolderServingTable(spark, settings.serving_folder, grace)
+
+
 def _duration(text: str) -> int:
     try:
         return times.to_seconds(text)
@@ -241,6 +259,14 @@ def build_parser() -> argparse.ArgumentParser:
     argument("--now", type=_instant, help="end of the time range, in ISO form (default: the newest window)")
     argument("--span", type=_duration, default=panels.PANEL_SPAN, help="default: %(default)s")
 
+    argument = add(dashboard, folder, grace).add_argument
+    argument("--every", type=_duration, default=REFRESH, help="default: %(default)s seconds")
+    argument("--limit", type=int, default=panels.PANEL_ROWS, help="windows to show (default: %(default)s)")
+    argument("--span", type=_duration, default=panels.PANEL_SPAN, help="default: %(default)s")
+
+    argument = add_stream(capture_late, folder, grace, every=times.TRIGGER).add_argument
+    argument("--lateness", type=_duration, default=times.LATENESS, help="default: %(default)s seconds")
+
     add(archive, topic, folder)
     add(load_hourly, topic, folder).add_argument("date", type=_instant, help="as YYYY-MM-DD")
     add(compact, folder)

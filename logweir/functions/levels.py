@@ -1,11 +1,12 @@
 """The log levels and the count columns that are named after them."""
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logweir.functions.text import ascii_lower
+
 # The known levels, from least to most severe, and their labels on the dashboard.
 LEVELS = ("DEBUG", "INFO", "WARN", "ERROR")
 LEVEL_LABELS = {"DEBUG": "Debug", "INFO": "Info", "WARN": "Warning", "ERROR": "Error"}
@@ -44,7 +45,7 @@ def level_spelling(level: Column | str) -> Column:
 
     Full Unicode lower-casing would make look-alike letters of other scripts match.
     """
-    return F.translate(F.btrim(level, F.lit(" \t\r\n")), string.ascii_uppercase, string.ascii_lowercase)
+    return ascii_lower(F.btrim(level, F.lit(" \t\r\n")))
 
 
 def percent(part: Column, whole: Column) -> Column:

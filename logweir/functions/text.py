@@ -1,6 +1,7 @@
 """Expressions over message texts. A word is a maximal run of ASCII letters and digits."""
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +10,11 @@ from pyspark.sql import functions as F
 _WORD_WITH_DIGIT = r"(?<!\p{Alnum})\p{Alpha}*+\d\p{Alnum}*+"
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """Text with only A to Z in lower case."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def mask_numbers(text: Column | str) -> Column:
     """Text with '#' for every word that holds a digit: numbers, ids and the parts of addresses."""
     return F.regexp_replace(text, _WORD_WITH_DIGIT, "#")

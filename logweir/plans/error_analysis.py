@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.levels import is_level
 from logweir.models.templates import learn_templates
-from logweir.operators import errors, waves
-from logweir.operators.records import server_logs
-from logweir.plans.sql_parts import RECORDS, TEMPLATE, in_windows
+from logweir.operators import crashes, errors, waves
+from logweir.operators.records import server_logs, with_event_time
+from logweir.plans.sql_parts import RECORDS, TEMPLATE, ascii_lower, in_windows
 from logweir.sources import tables
 
 _WAVES = f"""
@@ -123,3 +123,23 @@ SELECT e.record_id, e.server_id, e.event_time, count(*) FILTER (w.us >= e.us - 3
     max([w.us, w.record_id])[2] AS last_warning_id, min(e.us - w.us) AS lead_us
 FROM lines e LEFT JOIN (SELECT * FROM lines WHERE log_level = 'WARN') w ON w.server_id = e.server_id AND w.us < e.us
 WHERE e.log_level = 'ERROR' GROUP BY ALL"""
+
+
+def crash_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each location in the logged stack traces, how many crashes start there or pass through it."""
+    return crashes.crash_locations(with_event_time(tables.log_records(spark, data_dir)))
+
+
+CRASH_LOCATIONS_SQL = f"""
+WITH {RECORDS},
+split AS (SELECT DISTINCT record_id, server_id, event_time, string_split(message, chr(10)) AS lines FROM records),
+lines AS (
+    SELECT *, generate_subscripts(lines, 1) AS place,
+        {ascii_lower("trim(unnest(lines), ' ' || chr(9) || chr(13))")} AS line
+    FROM split),
+frames AS (
+    SELECT *, place = min(place) OVER (PARTITION BY record_id) AS is_first
+    FROM lines WHERE place > 1 AND starts_with(line, 'at '))
+SELECT line[4:] AS code_location, count(DISTINCT record_id) AS crashes, count(*) FILTER (is_first) AS raised_here,
+    count(DISTINCT server_id) AS servers, min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM frames GROUP BY ALL"""

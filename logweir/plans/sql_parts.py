@@ -53,6 +53,11 @@ timeline AS (
     WHERE epoch_us(window_start) % 15000000 = 0 AND window_end = window_start + INTERVAL 30 SECOND)"""
 
 
+def ascii_lower(text: str) -> str:
+    """An expression with only A to Z of `text` in lower case."""
+    return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
 def in_windows(source: str = "logs", overlap: int = 2) -> str:
     """Each row of `source` once for every window that holds it. Windows last `overlap` slides of 15 s."""
     return f"""(

@@ -1,12 +1,13 @@
 """Queries that run a streaming job until it has caught up, and return what it stored."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.levels import COUNT_COLUMNS
-from logweir.functions.times import ALLOWED_LEAD, DAY, floor_time
+from logweir.functions.times import ALLOWED_LEAD, DAY, floor_time, utc_date
 from logweir.jobs.serving import start_window_table
 from logweir.operators.changelog import latest_revisions, served_timeline
 from logweir.operators.trends import daily_distribution
@@ -17,8 +18,10 @@ from logweir.sources.storage import work_folder
 from logweir.sources.tables import log_records, log_topic, serving_rows
 from logweir.sources.topics import FolderTopic
 from logweir.streaming.alerts import WaveAlerts
+from logweir.streaming.dashboard import LiveDashboard
+from logweir.streaming.late import LateCapture
 from logweir.streaming.live import STREAMED, LiveJob
-from logweir.streaming.replay import Outage, batch_date, replay_by_day
+from logweir.streaming.replay import Outage, batch_date, deliver_by_day, replay_by_day
 from logweir.streaming.routing import forward_errors, publish_records
 from logweir.streaming.servers import ServerSessions, ServerStatus
 
@@ -241,3 +244,48 @@ WITH {RECORDS}, days AS (SELECT event_time::DATE AS log_date, {LEVEL_COUNTS} FRO
 SELECT log_date, level_name, log_count,
     100.0::DOUBLE * log_count / nullif(sum(log_count) OVER (PARTITION BY log_date), 0) AS share_percent
 FROM {sql_parts.by_level("days")}"""
+
+
+def stream_capture_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that a day-by-day run drops as late, stored with their raw bytes while counting goes on."""
+    capture = LateCapture(spark, work_folder(spark, "late"), _new_serving_table(spark))
+    deliver_by_day(log_topic(spark, data_dir).replay(), partial(capture.follow, every=0))
+    origin = ["partition_id", "msg_offset", utc_date("broker_time").alias("batch_date")]
+    return capture.read().select(*origin, "event_time", "cutoff", "windows_missed", "msg_value")
+
+
+STREAM_CAPTURE_LATE_MESSAGES_SQL = f"""
+WITH {MESSAGES},
+cutoffs AS (
+    SELECT broker_time::DATE AS batch_date,
+        max(max(us)) OVER (ORDER BY batch_date ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - 30000000 AS limit_us
+    FROM parsed GROUP BY batch_date)
+SELECT partition_id, msg_offset, batch_date, event_time, make_timestamp(limit_us) AS cutoff,
+    count(*)::INT AS windows_missed, msg_value
+FROM {in_windows()} JOIN cutoffs ON batch_date = broker_time::DATE
+WHERE epoch_us(window_end) <= limit_us GROUP BY ALL"""
+
+
+def stream_live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the timeline and the pie show after each batch of a day-by-day run, as of that batch's last arrival."""
+    messages, serving = log_topic(spark, data_dir).replay(), _new_serving_table(spark)
+    dashboard = LiveDashboard(spark, work_folder(spark, "refreshes"), serving)
+    last_arrivals = messages.groupBy(utc_date("broker_time")).agg(F.max("broker_time").alias("last")).toArrow()
+    clock = iter(sorted(last_arrivals["last"].to_pylist()))
+    replay_by_day(LiveJob(lateness=None), messages, serving, after_day=lambda: dashboard.refresh(next(clock)))
+    return dashboard.read()
+
+
+STREAM_LIVE_DASHBOARD_SQL = f"""
+WITH {MESSAGES},
+refreshes AS (SELECT max(broker_time) AS refreshed_at FROM parsed GROUP BY broker_time::DATE),
+in_range AS (
+    SELECT refreshed_at, window_start, {LEVEL_COUNTS} FROM refreshes JOIN {in_windows()}
+    ON broker_time <= refreshed_at AND window_start BETWEEN refreshed_at - INTERVAL 15 MINUTE AND refreshed_at
+    GROUP BY ALL),
+shown AS (
+    SELECT *, row_number() OVER (PARTITION BY refreshed_at ORDER BY window_start DESC) AS age FROM in_range
+    QUALIFY age <= 50)
+SELECT refreshed_at, window_start, log_level, log_count,
+    CASE WHEN age = 1 THEN 100.0::DOUBLE * log_count / nullif(list_sum([{COUNTS}]), 0) END AS pie_percent
+FROM {sql_parts.by_level("shown")}"""

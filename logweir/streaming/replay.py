@@ -4,12 +4,13 @@ What a stream drops as late, and which revisions it serves, depends on where its
 fixes the cuts, so that settings can be tried on past traffic with repeatable results.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.times import utc_date
 from logweir.sources import storage
@@ -35,12 +36,25 @@ class Outage:
         return self.serving.read()
 
 
-def replay_by_day(job: LiveJob, messages: DataFrame, serving: ServingTable) -> list[date]:
+def replay_by_day(
+    job: LiveJob, messages: DataFrame, serving: ServingTable, after_day: Callable[[], None] = lambda: None
+) -> list[date]:
     """Stream messages through `job`, one batch per UTC date of arrival. Returns the date of each batch."""
+
+    def start(stream: DataFrame, checkpoint: str, after_batch: Callable[[], None]) -> StreamingQuery:
+        return replace(job, every=0).append_to(stream, serving, checkpoint, after_batch)
+
+    needed = messages.columns if job.deduplicate else ["msg_value", "broker_time"]
+    return deliver_by_day(messages.select(needed), start, after_day)
+
+
+def deliver_by_day(
+    messages: DataFrame, start: Callable[..., StreamingQuery], after_day: Callable[[], None] = lambda: None
+) -> list[date]:
+    """Feed messages, one batch per UTC date of arrival, to the stream `start(messages, checkpoint, after_batch=)`."""
     spark = messages.sparkSession
     folder = storage.work_folder(spark, "replay")
-    needed = messages.columns if job.deduplicate else ["msg_value", "broker_time"]
-    by_day = messages.select(*needed, utc_date("broker_time").alias("day")).write.partitionBy("day")
+    by_day = messages.withColumn("day", utc_date("broker_time")).write.partitionBy("day")
     by_day.options(**SMALL_ROW_GROUPS).parquet(f"{folder}/waiting")
     days = [name.removeprefix("day=") for name in storage.matching_names(spark, f"{folder}/waiting/day=*")]
     topic, waiting = FolderTopic(spark, f"{folder}/topic", {"recursiveFileLookup": "true"}), iter(days)
@@ -49,10 +63,14 @@ def replay_by_day(job: LiveJob, messages: DataFrame, serving: ServingTable) -> l
         if day := next(waiting, None):
             storage.move(spark, f"{folder}/waiting/day={day}", f"{topic.path}/{day}")
 
+    def end_day() -> None:
+        after_day()
+        deliver_next_day()
+
     # Each day lands as the batch before it ends, so the stream never finds half a day, or two, or a pause.
     if days:
         deliver_next_day()
-        query = replace(job, every=0).append_to(topic.subscribe(), serving, f"{folder}/progress", deliver_next_day)
+        query = start(topic.subscribe(), f"{folder}/progress", after_batch=end_day)
         try:
             query.processAllAvailable()
         finally:

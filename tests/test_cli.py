@@ -1,4 +1,5 @@
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -11,6 +12,8 @@ from logweir.sources.database import Database
 from logweir.sources.log_files import write_log_files
 from logweir.sources.serving import FolderServingTable
 from logweir.sources.topics import FolderTopic
+from logweir.streaming.dashboard import LiveDashboard
+from logweir.streaming.late import LateCapture
 from logweir.streaming.log_files import MinuteCounts
 from logweir.streaming.servers import ServerStatus
 from tests.made_up import land, message, plain, records
@@ -111,3 +114,15 @@ def test_jobs_on_a_published_folder_topic_work_or_say_why_not(spark, run, topic,
 def test_state_can_be_bounded_from_the_command_line(command):
     line = f"{command} --folder table --checkpoint progress".split()
     assert [build_parser().parse_args(line + more).lateness for more in ([], ["--lateness", "1hour"])] == [None, 3600]
+
+
+def test_late_capture_dashboard_and_housekeeping_commands(spark, run, topic, tmp_path, capsys):
+    for time in (100, 101, 1):
+        land(topic, [message(time, "INFO")])
+    run("capture-late --folder ~/late --checkpoint ~/progress --once --option maxFilesPerTrigger=1")
+    serving = FolderServingTable(spark, str(tmp_path / "serving"))
+    assert plain(LateCapture(spark, str(tmp_path / "late"), serving).read().select("event_time")) == [(1,)]
+    with patch.object(LiveDashboard, "refresh", side_effect=KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
+        run("dashboard --folder ~/shown")
+    run("superseded --folder ~/serving --age 0")
+    assert "_versions/000000000001.json" in capsys.readouterr().out

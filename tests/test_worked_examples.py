@@ -181,3 +181,19 @@ def test_the_first_error_after_calm_days_is_a_new_kind(run):
     calm = [(1, day * DAY, "INFO", "all is well") for day in range(5)]
     rows = logged(*calm, *((2, 4 * DAY + n, "ERROR", "disk on fire") for n in range(9)))
     assert [row[1:] for row in run("new_error_kinds", log_records=rows)] == [("disk on fire", 4 * DAY, 2, 9, 1)]
+
+
+def test_crash_locations(run):
+    texts = ["at top\n\tAT Main.Run \r\n at É\nat main.run\nat \nattic", "oops\n\nat É", "at main.run", None]
+    rows = logged(*((server, 5 * n, "INFO", texts[n]) for n, server in enumerate([1, None, 2, 3])))
+    rows += [rows[0], (9, 4, None, None, "no time\nat  É")]
+    expected = [(" É", 1, 1, 1, None, None), ("main.run", 1, 1, 1, 0, 0), ("É", 2, 1, 1, 0, 5)]
+    assert run("crash_locations", log_records=rows) == expected
+
+
+def test_request_metrics(run):
+    texts = [f"GET /Users/{n}/v2/ answered {399 + 10 * n} in {n + 1} ms" for n in range(21)]
+    texts += [" put\t/7//8 ANSWERED 500\nin 000000009 msec", "get /a answered 200 in 1234567890 ms", "get a answered"]
+    rows = logged(*((None, 3599, "?", text) for text in texts))
+    expected = [(0, "get", "/users/#/v2/", 21, 10, 10, 11, 20, 21), (0, "put", "/#//#", 1, 0, 1, 9, 9, 9)]
+    assert run("request_metrics", log_records=rows + rows[:5]) == expected
