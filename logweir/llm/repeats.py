@@ -3,17 +3,19 @@
 The corpus is cut into segments (see `segments`), and these are dealt into shards by their anchors, so all
 occurrences of a window meet in one shard of bounded size, where a `Matcher` indexes them. The steps:
 
-1. Anchors alone are counted over the corpus. A segment whose anchor occurs once repeats nothing and stays behind.
-2. The other segments are shuffled to their shards and matched.
-3. An anchor too frequent for one shard is dealt over several. Each of them passes on the windows that it could
+1. Of identical texts only the first is cut, as all windows of the others repeat it.
+2. Anchors alone are counted over the corpus. A segment whose anchor occurs once repeats nothing and stays behind.
+3. The other segments are shuffled to their shards and matched.
+4. An anchor too frequent for one shard is dealt over several. Each of them passes on the windows that it could
    not decide alone, and these are matched once more, now dealt by their whole content.
 
-Hashes only route. What counts as a repeat is decided on the text itself, so results are exact.
+Anchors only route. Whether a window repeats is decided on the text itself, so results are exact.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.frames import with_part
+from logweir.llm.exact_dedup import exact_duplicates
+from logweir.llm.frames import split_by_ids, with_part
 from logweir.llm.segments import Segments
 from logweir.llm.steps import stored
 from logweir.llm.texts import Texts, bounds_of, in_blocks, opens_run, owners, ranges, scramble, true_runs
@@ -55,6 +58,8 @@ class Matcher(ABC):
 
     window: int
     shard_size: int
+    # Whether the first document with a repeated window keeps it.
+    spares_first: ClassVar[bool]
 
     @property
     @abstractmethod
@@ -77,18 +82,22 @@ class Matcher(ABC):
 def with_repeats(texts: DataFrame, matcher: Matcher) -> DataFrame:
     """Add `starts` and `ends` to `identified_texts`: spans, in units, that together cover the repeated windows.
 
-    The spans are in no order, may overlap and are null if there are none. `Removal` merges them.
+    The spans are in no order, may overlap or pass the end, and are null if there are none. `Removal` merges them.
     """
+    copies = stored(exact_duplicates(texts, ignored="").where("group_size > 1").select("doc_id", "kept"), "copies")
+    _, different = split_by_ids(texts, copies.where("NOT kept"))
+    whole = copies.where(~(F.col("kept") & matcher.spares_first))
+
     corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = corpus_bytes // (matcher.bytes_per_segment * _ANCHORS_PER_BUCKET) + 1
-    suspects = stored(_suspects(texts, matcher, buckets), "suspect-segments")
+    suspects = stored(_suspects(different, matcher, buckets), "suspect-segments")
 
     crowded = suspects.where("parts > 1").select("anchor", "parts", F.lit(True).alias("dealt")).distinct()
     segments = with_part(_contents(texts, suspects, matcher, buckets), crowded, "anchor", ["doc_id", "start"])
     found = _match(segments, F.xxhash64("anchor", "part"), suspects.count(), matcher)
 
     passed_on = found.where("content IS NOT NULL").withColumn("dealt", F.lit(False))
-    spans = found.where("content IS NULL")
+    spans = found.where("content IS NULL").union(whole.select("doc_id", F.lit(0), F.lit(2**31), F.lit(None)))
     if count := passed_on.count():
         spans = spans.union(_match(passed_on, F.xxhash64(matcher.canonical(F.col("content"))), count, matcher))
     lists = (F.collect_list(bound).alias(f"{bound}s") for bound in ("start", "end"))
@@ -104,11 +113,12 @@ class Removal:
     left: np.ndarray
 
     @classmethod
-    def of(cls, block: pa.RecordBatch, bounds: np.ndarray) -> "Removal":
+    def of(cls, block: pa.RecordBatch, bounds: np.ndarray, window: int) -> "Removal":
         """Merge the spans of a block of `with_repeats`, whose texts have the units between `bounds`."""
-        base = bounds[pc.list_parent_indices(block["starts"]).to_numpy()]
-        places = (base + block[name].flatten().to_numpy() for name in ("starts", "ends"))
-        opened, closed = (np.bincount(place, minlength=bounds[-1] + 1) for place in places)
+        text = pc.list_parent_indices(block["starts"]).to_numpy()
+        starts, ends = (bounds[text] + block[name].flatten().to_numpy() for name in ("starts", "ends"))
+        ends = np.minimum(ends, bounds[text + 1])
+        opened, closed = (np.bincount(at[ends - starts >= window], minlength=bounds[-1] + 1) for at in (starts, ends))
         removed = np.cumsum(opened - closed)[:-1] > 0
         starts, ends = true_runs(removed, bounds)
         offsets = np.searchsorted(starts, bounds)

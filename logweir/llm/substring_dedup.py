@@ -39,7 +39,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, block_segments:
         for block in in_blocks(batches, _BLOCK_BYTES):
             texts = Texts.of(block["text"])
             words = texts.words()
-            removal = Removal.of(block, words.bounds)
+            removal = Removal.of(block, words.bounds, window)
             kept = pa.ListArray.from_arrays(bounds_of(removal.left), texts.spellings(words).filter(removal.kept))
             text = pc.binary_join(kept, b" ").view(pa.string())
             columns = dict(doc_id=block["doc_id"], n_words=np.diff(words.bounds), spans=removal.spans, text=text)
@@ -107,6 +107,8 @@ class ReferenceBlock:
 
 
 class _PassageMatcher(Matcher):
+    spares_first = False
+
     @property
     def bytes_per_segment(self) -> int:
         return 2 * self.window

@@ -35,7 +35,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, shard_segments: int
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, _BLOCK_BYTES):
             texts = Texts.of(block["text"])
-            removal = Removal.of(block, texts.bounds)
+            removal = Removal.of(block, texts.bounds, length)
             kept = Texts(texts.data[removal.kept], bounds_of(removal.left)).to_arrow()
             columns = dict(doc_id=block["doc_id"], n_bytes=np.diff(texts.bounds), spans=removal.spans, kept=kept)
             yield pa.record_batch(columns)
@@ -81,6 +81,8 @@ class IndexFamily:
 
 
 class _SuffixMatcher(Matcher):
+    spares_first = True
+
     @property
     def bytes_per_segment(self) -> int:
         return self.window // 4
