@@ -6,6 +6,7 @@ neighbours, which brute force over all rows supplies. Leaves are stored in shard
 together and a crowded one in many, and each block of queries is searched in each shard that it visits.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from logweir.llm.kmeans_tree import KMeansTree
 from logweir.llm.steps import stored
 from logweir.llm.texts import bounds_of, opens_run, ranges
 
+logger = logging.getLogger(__name__)
+
 _FOUND = "query_id long, vec_id long, score double"
 _QUERIES_PER_BLOCK = 2**10
 _QUERIES_AT_ONCE = 128
@@ -83,7 +86,11 @@ class VectorIndex:
         truth = _ranked(self.vectors.mapInArrow(compare_with_all, f"{_FOUND}, leaf long"), k).toArrow()
         turns = np.argsort([list(self.tree.best_bins_first(probe)) for probe in probes], axis=1)
         needed = turns[np.searchsorted(ids, truth["query_id"].to_numpy()), truth["leaf"].to_numpy()] + 1
-        return int(np.quantile(needed, recall, method="higher")) if len(needed) else 1
+        if not len(needed):
+            return 1
+        visits = int(np.quantile(needed, recall, method="higher"))
+        logger.info("%d of %d leaves give a recall of %.3f", visits, self.tree.leaves, np.mean(needed <= visits))
+        return visits
 
     def search(self, queries: DataFrame, k: int, visits: int, shard_size: int = 2**14) -> DataFrame:
         """`query_id`, `rank` from 1, `vec_id` and `score`: each query's `k` nearest in its first `visits` leaves.

@@ -41,13 +41,14 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces whose `length` lies between 1 and `capacity`.
 
     Sequences are numbered from 0 and filled without gaps from offset 0. Every row gets a place of its own, also
-    a repeated row or one without a document id. Pieces of equal length are ranked by a hash of all their
+    a repeated row or one without a document id. Pieces of equal length are ranked by a hash of their
     columns, so reruns agree. Other columns are handed on; ones named like the two new columns are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    piece = F.struct("*")
-    length = F.zeroifnull("length").alias("length")
-    rows = stored(pieces.select(piece.alias("piece"), length, F.xxhash64(piece).alias("lot")), "pieces")
+    rows = pieces.select(F.struct("*").alias("piece"), F.zeroifnull("length").alias("length"))
+    lot = F.xxhash64(*(F.col("piece")[name] for name, kind in pieces.dtypes if "map<" not in kind))
+    # The serial number parts repeated rows, so that very many of them can still be ranked in several tasks.
+    rows = stored(rows.withColumns({"lot": lot, "serial": F.monotonically_increasing_id()}), "pieces")
     histogram = dict(rows.groupBy("length").count().collect())
     places = pieces.sparkSession.sparkContext.broadcast(_places(plan_bins(histogram, capacity)))
 
@@ -59,7 +60,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             sequences = first_sequences[run] + ranks - first_ranks[run]
             yield pa.record_batch({"piece": batch["piece"], "sequence_id": sequences, "offset": offsets[run]})
 
-    ranked = with_total_before(rows, F.lit(1), ["length", "lot"]).select("piece", "before")
+    ranked = with_total_before(rows, F.lit(1), ["length", "lot", "serial"]).select("piece", "before")
     placed = StructType([ranked.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
     return ranked.mapInArrow(place, placed).select("piece.*", "sequence_id", "offset")
 

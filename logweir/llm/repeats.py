@@ -34,6 +34,7 @@ SPANS = "array<struct<start: long, end: long>>"
 _ANCHORS_PER_BUCKET = 2**19
 _EXCHANGE_BYTES = 2**23
 _CACHE_BYTES = 2**17
+_SEGMENTS_AT_ONCE = 2**13
 
 
 @dataclass(frozen=True)
@@ -182,14 +183,15 @@ def _contents(texts: DataFrame, suspects: DataFrame, matcher: Matcher, buckets:
             content = Texts.of(block["text"])
             cut = matcher.cut(content)
             text = pc.list_parent_indices(block["numbers"]).to_numpy()
-            chosen = bounds_of(np.bincount(cut.text))[text] + block["numbers"].flatten().to_numpy()
-            columns = {
-                "doc_id": block["doc_id"].take(text),
-                "start": cut.first[chosen],
-                "anchor": _anchor_ids(cut.anchor[chosen], buckets),
-                "content": content.slices(cut.starts[chosen], cut.ends[chosen]).to_arrow(),
-            }
-            yield pa.record_batch(columns)
+            wanted = bounds_of(np.bincount(cut.text))[text] + block["numbers"].flatten().to_numpy()
+            for chosen in np.array_split(wanted, len(wanted) // _SEGMENTS_AT_ONCE + 1):
+                columns = {
+                    "doc_id": block["doc_id"].take(cut.text[chosen]),
+                    "start": cut.first[chosen],
+                    "anchor": _anchor_ids(cut.anchor[chosen], buckets),
+                    "content": content.slices(cut.starts[chosen], cut.ends[chosen]).to_arrow(),
+                }
+                yield pa.record_batch(columns)
 
     numbers = suspects.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("number").alias("numbers"))
     return texts.join(numbers, "doc_id").mapInArrow(extract, "doc_id long, start long, anchor long, content binary")
