@@ -4,28 +4,33 @@ A line is the set of its words, ordered from rare to common. Two similar lines m
 words, so only that prefix is joined. Pairs then have to pass a length filter, a positional filter and a check of
 parity bits before their Jaccard similarity is computed from the words themselves. No filter loses a match.
 
-Three things keep frequent words and lines from making the join quadratic. Equal sets take part once. A frequent
-word is joined together with a second word of the prefix. And a line needs just one earlier match, so it first
-tries the earliest line under each of its keys, which settles whole families of similar lines.
+Three things keep frequent words and lines from making the join quadratic. Equal sets take part once. A short line,
+which may have no rare word, joins a frequent one together with a second. And a line needs just one earlier
+match, so it first tries the earliest line under each of its keys, which settles whole families of similar lines.
 """
 
 import json
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.frames import identified_texts, split_by_ids
+from logweir.llm.frames import GAP, identified_texts, split_by_ids
 from logweir.llm.steps import stored
+from logweir.session import session_settings
 
 _COUNTERS = 2**18
+_ALL_COUNTERS_IN_FAST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18"}
 _HASH_BITS = 48
 # Pairs of words grow with the square of a prefix, so longer lines than this are joined by single words.
-_LONGEST_PAIRED = 256
-# Lines with this many words can differ in most of 64 parity bits and still match, so they get 256.
-_LONG_LINE = 80
-_PARITIES = ("parity", "parity_1", "parity_2", "parity_3")
+_LONGEST_PAIRED = 40
+# Each word flips one of 64 parity bits. Long lines can differ in most of these and still match, so they also get
+# the parities of a half and of two quarters of their words: (least size, hash bits, their value in that part).
+_PARITIES = {"parity": (0, 0, 0), "half": (80, 64, 64), "in_half": (180, 192, 192), "outside_half": (180, 192, 128)}
+_FILTERED_BY = ("size", "rest", *_PARITIES)
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, frequent: int = 512) -> DataFrame:
@@ -41,12 +46,13 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, frequent: int
         raise ValueError("the threshold must lie in (0.5, 1]")
     least = Fraction(threshold).limit_denominator(10**4)
     texts = identified_texts(docs)
-    lines = _lines(texts)
-    firsts = stored(_distinct_sets(lines, least), "line-sets")
+    firsts = stored(_distinct_sets(_lines(texts), least), "line-sets")
+    matched = _matched(_keyed(firsts, least, frequent), _lines(texts), least)
 
-    matched = _matched(_keyed(firsts, least, frequent), lines, least)
-    numbers = F.sort_array(F.collect_list("line.number")).alias("kept")
-    kept = firsts.select("line").join(matched, "line", "anti").groupBy("line.doc_id").agg(numbers)
+    gone = matched.select("line.doc_id", F.col("line.number").alias("gone"))
+    verdicts = firsts.select("line.*").unionByName(gone, allowMissingColumns=True)
+    numbers = F.sort_array(F.array_except(F.collect_list("number"), F.collect_list("gone")))
+    kept = verdicts.repartition("doc_id").groupBy("doc_id").agg(numbers.alias("kept"))
     marked = texts.join(kept, "doc_id", "left")
     return marked.withColumns({"kept": F.coalesce("kept", F.array()), "lines": F.split("text", "\n")}).select(
         "doc_id",
@@ -57,14 +63,16 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, frequent: int
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """`line`, a struct of `doc_id` and `number`, and its `content` with spaces as the only white space."""
-    spaced = reduce(lambda text, gap: F.replace(text, F.lit(gap), F.lit(" ")), "\t\x0b\x0c\r", F.col("text"))
-    numbered = texts.select("doc_id", F.posexplode(F.split(spaced, "\n")).alias("number", "content"))
+    """`line`, a struct of `doc_id` and `number`, and its `content`."""
+    numbered = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "content"))
     return numbered.select(F.struct("doc_id", "number").alias("line"), "content")
 
 
-def _words() -> Column:
-    return F.array_remove(F.split("content", " "), "")
+def _split(content: str = "content") -> Column:
+    """A line's words, with empty strings between adjacent white space."""
+    # Splitting at a plain space is several times faster than at a class, and most lines have no other gaps.
+    has_other_gaps = reduce(or_, (F.col(content).contains(gap) for gap in "\t\x0b\x0c\r"))
+    return F.when(has_other_gaps, F.split(content, GAP)).otherwise(F.split(content, " "))
 
 
 def _rarity_levels(lines: DataFrame) -> Column:
@@ -73,9 +81,11 @@ def _rarity_levels(lines: DataFrame) -> Column:
     Words that share a counter seem commoner than they are. The join is exact in any order that all lines share.
     """
     counter = F.xxhash64("word").bitwiseAND(_COUNTERS - 1).alias("counter")
-    counts = lines.select(F.explode(F.split("content", " ")).alias("word")).groupBy(counter).count()
+    counts = lines.select(F.explode(_split()).alias("word")).groupBy(counter).count()
+    with session_settings(lines.sparkSession, _ALL_COUNTERS_IN_FAST_MAP):
+        by_level = counts.groupBy(F.floor(F.log2("count"))).agg(F.collect_list("counter")).collect()
     levels = [0] * _COUNTERS
-    for level, counters in counts.groupBy(F.floor(F.log2("count"))).agg(F.collect_list("counter")).collect():
+    for level, counters in by_level:
         for number in counters:
             levels[number] = level
     return F.from_json(F.lit(json.dumps(levels, separators=(",", ":"))), "array<long>")
@@ -93,12 +103,14 @@ def _distinct_sets(lines: DataFrame, threshold: Fraction) -> DataFrame:
     """
     levels = _rarity_levels(lines)
 
-    def rank(word: Column) -> Column:
-        digest = F.xxhash64(word)
-        level = F.get(levels, digest.bitwiseAND(_COUNTERS - 1).cast("int"))
+    def ranks(words: Column) -> Column:
+        return F.transform(F.transform(words, lambda word: F.xxhash64(word)), rank)
+
+    def rank(digest: Column) -> Column:
+        level = F.zeroifnull(levels[digest.bitwiseAND(_COUNTERS - 1)])
         return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(digest, 64 - _HASH_BITS))
 
-    ranked = lines.select("line", F.sort_array(F.array_distinct(F.transform(_words(), rank))).alias("ranks"))
+    ranked = lines.select("line", F.sort_array(F.array_except(ranks(_split()), ranks(F.lit([""])))).alias("ranks"))
     sets = ranked.withColumn("size", F.size("ranks")).select(
         "line",
         F.xxhash64("ranks").alias("digest"),
@@ -111,21 +123,18 @@ def _distinct_sets(lines: DataFrame, threshold: Fraction) -> DataFrame:
     return firsts.drop("digest", "blank")
 
 
-def _parities() -> list[Column]:
-    """Each word flips one bit of `parity`, and in a long line the same bit of at most one of the other three."""
-
-    def flipped(bit: str) -> str:
-        return f"aggregate(ranks, 0L, (bits, rank) -> bits ^ shiftleft({bit}, int(rank & 63)))"
-
-    quarters = [f"if(size >= {_LONG_LINE}, {flipped(f'bigint((rank & 192) = {64 * n})')}, NULL)" for n in (1, 2, 3)]
-    return [F.expr(parity).alias(name) for name, parity in zip(_PARITIES, [flipped("1L"), *quarters])]
+def _parities() -> Iterator[Column]:
+    for name, (least_size, bits, value) in _PARITIES.items():
+        part = f"filter(ranks, rank -> (rank & {bits}) = {value})" if bits else "ranks"
+        parity = F.expr(f"aggregate({part}, 0L, (parity, rank) -> parity ^ shiftleft(1L, int(rank & 63)))")
+        yield F.when(F.col("size") >= least_size, parity).alias(name)
 
 
 def _least_difference() -> str:
-    """A lower bound on the words that only one of `this` and `that` has, as each flips a single parity bit."""
-    quarters = [f"coalesce(this.{name} ^ that.{name}, 0L)" for name in _PARITIES[1:]]
-    remainder = " ^ ".join(["this.parity", "that.parity", *quarters])
-    return " + ".join(f"bit_count({bits})" for bits in [remainder, *quarters])
+    """A lower bound on the words that only one of `this` and `that` has: the parity bits that differ, by quarter."""
+    whole, half, in_half, outside_half = (f"coalesce(this.{name} ^ that.{name}, 0L)" for name in _PARITIES)
+    quarters = [in_half, f"{half} ^ {in_half}", outside_half, f"{whole} ^ {half} ^ {outside_half}"]
+    return " + ".join(f"bit_count({bits})" for bits in quarters)
 
 
 def _keyed(sets: DataFrame, threshold: Fraction, frequent: int) -> DataFrame:
@@ -141,7 +150,7 @@ def _keyed(sets: DataFrame, threshold: Fraction, frequent: int) -> DataFrame:
     seconds = F.slice("prefix", F.col("place") + 1 + alone, F.when(paired, F.size("prefix")).otherwise(1))
     keyed = words.withColumn("second", F.explode(seconds))
     key = F.shiftrightunsigned(F.xxhash64("word", "second"), 64 - _HASH_BITS)
-    return keyed.select(key.alias("key"), "line", "size", (F.col("size") - F.col("place")).alias("rest"), *_PARITIES)
+    return keyed.withColumn("rest", F.col("size") - F.col("place")).select(key.alias("key"), "line.*", *_FILTERED_BY)
 
 
 def _may_match(threshold: Fraction) -> Column:
@@ -150,27 +159,53 @@ def _may_match(threshold: Fraction) -> Column:
     sizes = "(this.size + that.size)"
     length = f"least(this.size, that.size) * {whole}L >= greatest(this.size, that.size) * {part}L"
     position = f"least(this.rest, that.rest) * {whole + part}L >= {sizes} * {part}L"
-    parity = f"({_least_difference()}) * {whole + part}L <= {sizes} * {whole - part}L"
-    return F.expr(f"this.key = that.key AND {parity} AND {length} AND {position}")
+    rough, fine = (
+        f"({difference}) * {whole + part}L <= {sizes} * {whole - part}L"
+        for difference in ("bit_count(this.parity ^ that.parity)", _least_difference())
+    )
+    return F.expr(f"this.key = that.key AND {rough} AND {length} AND {position} AND {fine}")
+
+
+def _by_prefix(keyed: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The rows early enough in their line to meet one of equal size, and the later ones.
+
+    Two later rows always fail the positional filter, so they are never joined, however many share a key.
+    """
+    part, whole = threshold.numerator, threshold.denominator
+    is_early = F.expr(f"rest * {whole + part}L >= size * {2 * part}L")
+    return keyed.where(is_early), keyed.where(~is_early)
 
 
 def _matched(keyed: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
     """Each `line` that is similar to an earlier one."""
-    may_match, is_later = _may_match(threshold), F.expr("this.line > that.line")
-    suspects = keyed.alias("this").join(keyed.alias("that"), may_match & F.expr("this.line != that.line"), "semi")
-    suspects = stored(suspects, "suspect-lines")
-    contents, _ = split_by_ids(lines, suspects.select("line").distinct(), "line")
-    words = stored(contents.select("line", F.array_distinct(_words()).alias("words")), "suspect-words")
-
-    def verified(these: DataFrame, those: DataFrame) -> DataFrame:
-        pairs = these.alias("this").join(those.alias("that"), may_match & is_later)
-        pairs = pairs.select("this.line", F.col("that.line").alias("other")).distinct()
-        compared = pairs.join(words, "line").join(words.toDF("other", "others"), "other")
-        shared = F.size(F.array_intersect("words", "others")).cast("long")
-        sizes = F.size("words").cast("long") + F.size("others")
-        similar = shared * (threshold.denominator + threshold.numerator) >= sizes * threshold.numerator
-        return stored(compared.where(similar).select("line").distinct(), "matched-lines")
-
-    earliest = F.min(F.struct("line", "size", "rest", *_PARITIES)).alias("earliest")
-    settled = verified(suspects, stored(suspects.groupBy("key").agg(earliest).select("key", "earliest.*"), "earliest"))
-    return settled.union(verified(suspects.join(settled, "line", "anti"), suspects))
+
+    def joined(these: DataFrame, those: DataFrame, condition: str, how: str = "inner") -> DataFrame:
+        return these.alias("this").join(those.alias("that"), _may_match(threshold) & F.expr(condition), how)
+
+    def with_partner(these: DataFrame, those: DataFrame) -> DataFrame:
+        return joined(these, those, "this.doc_id != that.doc_id OR this.number != that.number", "semi")
+
+    def pairs(these: DataFrame, those: DataFrame) -> DataFrame:
+        return joined(these, those, "this.line > that.line").select("this.line", F.col("that.line").alias("other"))
+
+    early, late = _by_prefix(keyed, threshold)
+    suspects = with_partner(early, early).union(with_partner(early, late)).union(with_partner(late, early))
+    suspects = stored(suspects.select("key", F.struct("doc_id", "number").alias("line"), *_FILTERED_BY), "suspects")
+    contents = stored(split_by_ids(lines, suspects.select("line").distinct(), "line")[0], "suspect-lines")
+
+    earliest = suspects.groupBy("key").agg(F.min(F.struct("line", *_FILTERED_BY)).alias("earliest"))
+    settled = _verified(pairs(suspects, stored(earliest.select("key", "earliest.*"), "earliest")), contents, threshold)
+    unsettled = suspects.join(settled, "line", "anti")
+    early, late = _by_prefix(suspects, threshold)
+    others = pairs(unsettled, early).union(pairs(_by_prefix(unsettled, threshold)[0], late))
+    return settled.union(_verified(others, contents, threshold))
+
+
+def _verified(pairs: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `line` whose words are similar to those of an `other` line that it is paired with."""
+    compared = pairs.distinct().join(contents.toDF("other", "other_content"), "other").join(contents, "line")
+    own, others = (F.array_except(_split(content), F.lit([""])) for content in ("content", "other_content"))
+    shared, sizes = F.size(F.array_intersect(own, others)).cast("long"), F.size(own).cast("long") + F.size(others)
+    similar = shared * (threshold.denominator + threshold.numerator) >= sizes * threshold.numerator
+    judged = compared.groupBy("line").agg(F.bool_or(similar).alias("similar"))
+    return stored(judged.where("similar").select("line"), "matched-lines")

@@ -3,8 +3,6 @@
 import random
 from unittest.mock import patch
 
-import pytest
-
 from logweir.llm import queries
 from logweir.llm.components import least_connected
 from logweir.llm.jaccard_join import drop_near_duplicates, jaccard_components

@@ -16,7 +16,8 @@ def lined_texts(seed: int) -> dict[int, str | None]:
     """Texts whose lines are edits of earlier ones, around every length at which the join changes its ways."""
     rng = random.Random(seed)
     lines = [words(rng, size, vocabulary=30) for size in (1, 2, 3, 4, 5, 6, 9, 12, 20, 30) * 3]
-    lines += [[f"w{n}" for n in rng.sample(range(400), size)] for size in (72, 79, 81, 230, 255, 258, 318, 330)]
+    for size in (36, 40, 41, 49, 51, 72, 79, 81, 170, 185, 230):
+        lines.append([f"w{n}" for n in rng.sample(range(400), size)])
     for _ in range(500):
         line = rng.choice(lines) or ["w1"]
         lines.append(rng.choice([edited(rng, line + line, rng.randrange(len(line))), line[len(line) // 5 :]]))
@@ -50,6 +51,12 @@ def test_ties_chains_blank_lines_and_very_long_lines(spark):
     }
 
 
+def test_large_families_of_lines_are_not_compared_in_pairs(spark):
+    unlike, alike = "concat('page ', id, ' of the site')", "concat('one two three four five six seven eight nine ', id)"
+    docs = spark.range(100_000).selectExpr("id AS doc_id", f"concat_ws('\\n', {unlike}, {alike}) AS text")
+    assert sorted(remove_similar_lines(docs).groupBy("n_removed").count().collect()) == [(0, 1), (1, 99_999)]
+
+
 def test_no_documents(no_documents):
     assert remove_similar_lines(no_documents).collect() == []
 

@@ -2,7 +2,6 @@
 
 import io
 import math
-import random
 import struct
 import zlib
 from collections import Counter, defaultdict
