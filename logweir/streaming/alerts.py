@@ -1,6 +1,6 @@
 """One alert per error wave of a server: opened when the wave begins and cleared when the server recovers."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -75,12 +75,8 @@ class WaveAlerts:
         at, is_open = F.col("at"), F.col("is_open")
         turns = _newest(self.turns.read(), _SERVER_DAY).select("server_id", F.inline("turns"))
         turns = turns.withColumns({"opened_at": F.when(is_open, at), "cleared_at": F.when(~is_open, at)})
-        # An alert is a run of openings and the clearings after it. The next one starts with the next opening.
-        alerts = Series.by_day(turns, "at", ["server_id"]).fold_runs(
-            lambda window: F.lag(at).over(window).isNotNull()
-            & (F.col("opened_at").isNull() | F.lag("cleared_at").over(window).isNull()),
-            **{name: F.min(name) for name in ("at", "opened_at", "cleared_at")},
-        )
+        earliest = {name: F.min(name) for name in ("at", "opened_at", "cleared_at")}
+        alerts = Series.by_day(turns, "at", ["server_id"]).fold_runs(_continues_alert, **earliest)
         return alerts.where(F.col("opened_at").isNotNull()).drop("at")
 
     def _update(self, verdicts: DataFrame, load: Load) -> None:
@@ -106,6 +102,12 @@ class WaveAlerts:
         return verdicts.join(stored, _SERVER_DAY, "left").where(~agrees.eqNullSafe(True)).select(_SERVER_DAY).distinct()
 
 
+def _continues_alert(window: WindowSpec) -> Column:
+    """An alert is a run of openings and the clearings after it. The next one starts with the next opening."""
+    reopens = F.col("opened_at").isNotNull() & F.lag("cleared_at").over(window).isNotNull()
+    return F.lag("at").over(window).isNotNull() & ~reopens
+
+
 def _dated(verdicts: DataFrame) -> DataFrame:
     return verdicts.withColumn("date", times.floor_time("at", DAY))
 
