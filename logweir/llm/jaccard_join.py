@@ -39,8 +39,8 @@ def jaccard_components(
     classes = stored(classes.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "set-classes")
 
     coverable = stored(_coverable(outlines, classes, least), "coverable-sets")
-    sets = shingle_sets(split_by_ids(texts, coverable)[0], words).join(coverable, "doc_id").drop("digest")
-    links, roots = _linked(TokenGroups.of(stored(sets, "sets"), least, page_tokens), count_links)
+    sets = stored(shingle_sets(split_by_ids(texts, coverable)[0], words).drop("digest"), "sets")
+    links, roots = _linked(TokenGroups.of(sets, coverable, least, page_tokens), count_links)
 
     partners = links.groupBy("doc_id").agg(F.sum("partners").alias("partners"))
     n_links = F.col("copies") - 1 + F.zeroifnull("partners")

@@ -32,19 +32,21 @@ def spare_tokens(threshold: Fraction, size: Column) -> Column:
 
 @dataclass(frozen=True)
 class TokenGroups:
-    """An index of `sets` (`doc_id`, `size`, `copies`, `tokens`) for Jaccard similarities of `threshold` or more.
+    """An index of `sets` (`doc_id`, `size`, `tokens`) for Jaccard similarities of `threshold` or more.
 
+    copies: for each `doc_id`, the number of `copies` that its set stands for.
     members: each set's `doc_id`, `size`, `prefix` of rarest tokens, `group`, and `page` in that group.
     large: the groups that have more than one page, and how many `parts` that is.
     """
 
     sets: DataFrame
+    copies: DataFrame
     threshold: Fraction
     members: DataFrame
     large: DataFrame
 
     @classmethod
-    def of(cls, sets: DataFrame, threshold: Fraction, page_tokens: int) -> "TokenGroups":
+    def of(cls, sets: DataFrame, copies: DataFrame, threshold: Fraction, page_tokens: int) -> "TokenGroups":
         """Partition the sets into groups, and these into pages of about `page_tokens` tokens or one long set.
 
         Tokens are ordered by a level of frequency, which replaces their high bits, and then by hash. The least hash
@@ -64,7 +66,7 @@ class TokenGroups:
         grouped = prefixes.withColumn("group", F.array_min(F.filter("prefix", lambda token: token >= top_level)))
         large = oversized(grouped, "group", F.greatest(size, F.lit(_LEAST_WEIGHT)), page_tokens)
         members = with_part(grouped, large, "group", ["doc_id"]).withColumnRenamed("part", "page")
-        return cls(sets, threshold, members, large)
+        return cls(sets, copies, threshold, members, large)
 
     def candidates(self) -> DataFrame:
         """`doc_id`, `size` and `group`: every set with each group that may hold a partner of it."""
@@ -80,18 +82,24 @@ class TokenGroups:
         Returns `doc_id`, `partners` and `joins` for each query and page with links. See `_open_page`.
         """
         threshold, row = self.threshold, F.xxhash64("group", F.col("page").cast("long")).alias("row")
+        asked = asked.select("doc_id", "size", row)
+        placed = self.members.select("doc_id", row).join(asked.select("row").distinct(), "row")
         listed = F.collect_list(F.struct("doc_id", "copies", "tokens")).alias("members")
-        pages = self.sets.join(self.members.select("doc_id", row), "doc_id").groupBy("row").agg(listed)
+        pages = self._with_tokens(placed.join(self.copies, "doc_id")).groupBy("row").agg(listed)
         matrix = pages.withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.tokens"))))
 
-        asked = asked.select("doc_id", "size", row)
-        queries = asked.drop("size").join(self.sets.select("doc_id", "tokens"), "doc_id")
+        queries = self._with_tokens(asked.groupBy("doc_id").agg(F.collect_list("row").alias("row")))
+        queries = queries.select("doc_id", "tokens", F.explode("row").alias("row"))
         parts = oversized(asked, "row", F.col("size"), _QUERY_TOKENS)
         found = cogroup_in_blocks(queries, matrix, "row", parts, "doc_id").applyInArrow(
             lambda block, page: _open_page(block, page, threshold), "doc_id long, partners long, joins array<long>"
         )
         return stored(found, "links")
 
+    def _with_tokens(self, rows: DataFrame) -> DataFrame:
+        """Add the sets to `rows`, one per `doc_id`. The narrow rows go to the tokens, unless they measure too large."""
+        return lookup(self.sets, rows, ["doc_id"], spread_by=["doc_id"]).where("row IS NOT NULL")
+
 
 def _surplus(threshold: Fraction, size: Column) -> Column:
     """By how many tokens a prefix exceeds what its set can spare. Partners' prefixes share the lesser surplus."""
