@@ -15,7 +15,7 @@ from fractions import Fraction
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.llm.frames import GAP, identified_texts, split_by_ids
@@ -186,21 +186,30 @@ def _matched(keyed: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFra
         return joined(these, those, "this.doc_id != that.doc_id OR this.number != that.number", "semi")
 
     def pairs(these: DataFrame, those: DataFrame) -> DataFrame:
-        return joined(these, those, "this.line > that.line").select("this.line", F.col("that.line").alias("other"))
+        # Lines that also share the key before this one have met there.
+        is_new = "this.line > that.line AND coalesce(this.previous != that.previous, true)"
+        return joined(these, those, is_new).select("this.line", F.col("that.line").alias("other"))
 
     early, late = _by_prefix(keyed, threshold)
     suspects = with_partner(early, early).union(with_partner(early, late)).union(with_partner(late, early))
-    suspects = stored(suspects.select("key", F.struct("doc_id", "number").alias("line"), *_FILTERED_BY), "suspects")
+    suspects = stored(_with_previous_key(suspects), "suspects")
     contents = stored(split_by_ids(lines, suspects.select("line").distinct(), "line")[0], "suspect-lines")
 
     earliest = suspects.groupBy("key").agg(F.min(F.struct("line", *_FILTERED_BY)).alias("earliest"))
-    settled = _verified(pairs(suspects, stored(earliest.select("key", "earliest.*"), "earliest")), contents, threshold)
+    earliest = stored(earliest.select("key", "earliest.*"), "earliest").withColumn("previous", F.lit(None))
+    settled = _verified(pairs(suspects, earliest), contents, threshold)
     unsettled = suspects.join(settled, "line", "anti")
     early, late = _by_prefix(suspects, threshold)
     others = pairs(unsettled, early).union(pairs(_by_prefix(unsettled, threshold)[0], late))
     return settled.union(_verified(others, contents, threshold))
 
 
+def _with_previous_key(keyed: DataFrame) -> DataFrame:
+    """The different keyed rows, with their `line` and the key before theirs in it."""
+    rows = keyed.select("key", F.struct("doc_id", "number").alias("line"), *_FILTERED_BY).repartition("line").distinct()
+    return rows.withColumn("previous", F.lag("key").over(Window.partitionBy("line").orderBy(F.desc("rest"), "key")))
+
+
 def _verified(pairs: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
     """Each `line` whose words are similar to those of an `other` line that it is paired with."""
     compared = pairs.distinct().join(contents.toDF("other", "other_content"), "other").join(contents, "line")
