@@ -24,7 +24,8 @@ from logweir.session import session_settings
 
 _COUNTERS = 2**18
 _ALL_COUNTERS_IN_FAST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18"}
-_HASH_BITS = 48
+_HASH_BITS = 56
+_KEY_BITS = 48
 # Pairs of words grow with the square of a prefix, so longer lines than this are joined by single words.
 _LONGEST_PAIRED = 40
 # Each word flips one of 64 parity bits. Long lines can differ in most of these and still match, so they also get
@@ -53,8 +54,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, frequent: int
     verdicts = firsts.select("line.*").unionByName(gone, allowMissingColumns=True)
     numbers = F.sort_array(F.array_except(F.collect_list("number"), F.collect_list("gone")))
     kept = verdicts.repartition("doc_id").groupBy("doc_id").agg(numbers.alias("kept"))
-    marked = texts.join(kept, "doc_id", "left")
-    return marked.withColumns({"kept": F.coalesce("kept", F.array()), "lines": F.split("text", "\n")}).select(
+    marked = texts.select("doc_id", F.split("text", "\n").alias("lines")).join(kept, "doc_id", "left")
+    return marked.withColumn("kept", F.coalesce("kept", F.array())).select(
         "doc_id",
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size("kept")).cast("long").alias("n_removed"),
@@ -149,7 +150,7 @@ def _keyed(sets: DataFrame, threshold: Fraction, frequent: int) -> DataFrame:
     paired = is_frequent & (F.col("size") - spare <= _LONGEST_PAIRED)
     seconds = F.slice("prefix", F.col("place") + 1 + alone, F.when(paired, F.size("prefix")).otherwise(1))
     keyed = words.withColumn("second", F.explode(seconds))
-    key = F.shiftrightunsigned(F.xxhash64("word", "second"), 64 - _HASH_BITS)
+    key = F.shiftrightunsigned(F.xxhash64("word", "second"), 64 - _KEY_BITS)
     return keyed.withColumn("rest", F.col("size") - F.col("place")).select(key.alias("key"), "line.*", *_FILTERED_BY)
 
 
