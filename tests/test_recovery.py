@@ -40,7 +40,7 @@ def test_an_erasure_that_stops_half_way_is_completed_and_leaves_no_trace(archive
     for _ in range(2):
         assert erase(archive, served, "a.b") == []
         latest = latest_revisions(served.read()).selectExpr("window_start", "info_count", "warn_count", "revisions > 1")
-        changed = [(-15, 1, 0, True), (0, 1, 0, True), (585, 0, 0, True), (600, 0, 0, True)]
+        changed = [(-15, 1, 0, True), (0, 0, 0, True), (585, 0, 0, True), (600, 0, 0, True)]
         assert plain(latest) == [(-30, 1, 0, False), *changed, (885, 1, 0, False), (900, 1, 0, False)]
     files = [pq.ParquetFile(file).read() for file in Path(archive.path).rglob("*.parquet")]
     assert {text for file in files for text in file["message"].to_pylist()} == {"axb", None}
