@@ -1,8 +1,9 @@
 """Removing near-duplicate lines by an exact set-similarity join, in DataFrame functions alone.
 
 A line is the set of its words, ordered from rare to common. Two similar lines must share one of their first few
-words, so only that prefix is joined. Pairs then have to pass a length filter, a positional filter and a check of
-parity bits before their Jaccard similarity is computed from the words themselves. No filter loses a match.
+words, so only that prefix is joined, and only within a band of sizes. Pairs then have to pass a length filter, a
+positional filter and a check of parity bits before their Jaccard similarity is computed from the words themselves.
+No filter loses a match.
 
 Three things keep frequent words and lines from making the join quadratic. Equal sets take part once. A short line,
 which may have no rare word, joins a frequent one together with a second. And a line needs just one earlier
@@ -18,21 +19,28 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.llm.bloom import BloomFilter
 from logweir.llm.frames import GAP, identified_texts, split_by_ids
 from logweir.llm.steps import stored
 from logweir.session import session_settings
 
 _COUNTERS = 2**18
-_ALL_COUNTERS_IN_FAST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18"}
 _HASH_BITS = 56
-_KEY_BITS = 48
-# Pairs of words grow with the square of a prefix, so longer lines than this are joined by single words.
-_LONGEST_PAIRED = 40
+_KEY_MASK, _BAND_MASK = 2**48 - 1, 2**5 - 1
+# Pairs of words grow with the square of a prefix, so lines of 40 words or more are joined by single words.
+_FIRST_UNPAIRED_BAND = 5
 # Each word flips one of 64 parity bits. Long lines can differ in most of these and still match, so they also get
-# the parities of a half and of two quarters of their words: (least size, hash bits, their value in that part).
-_PARITIES = {"parity": (0, 0, 0), "half": (80, 64, 64), "in_half": (180, 192, 192), "outside_half": (180, 192, 128)}
+# the parities of a half and of two quarters of their words: (least band, hash bits, their value in that part).
+_PARITIES = {"parity": (0, 0, 0), "half": (6, 64, 64), "in_half": (7, 192, 192), "outside_half": (7, 192, 128)}
 _FILTERED_BY = ("size", "rest", *_PARITIES)
 
+# A counting task holds all counters and shuffles them all, however little it reads.
+_COUNTING = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18", "spark.sql.files.maxPartitionBytes": "128m"}
+_NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
+_HASH_JOINS_IF_MEASURED_SMALL = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+# The prefix join sorts about a hundred rows per document, so it gets this many times the session's partitions.
+_PREFIX_PARTITIONS = 4
+
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, frequent: int = 512) -> DataFrame:
     """Remove each line whose set of words has a Jaccard similarity of `threshold` or more with an earlier line.
@@ -47,8 +55,11 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, frequent: int
         raise ValueError("the threshold must lie in (0.5, 1]")
     least = Fraction(threshold).limit_denominator(10**4)
     texts = identified_texts(docs)
-    firsts = stored(_distinct_sets(_lines(texts), least), "line-sets")
-    matched = _matched(_keyed(firsts, least, frequent), _lines(texts), least)
+    with session_settings(docs.sparkSession, _NO_DICTIONARIES):
+        firsts = stored(_distinct_sets(_lines(texts), least), "line-sets")
+        suspects = stored(_suspects(_keyed(firsts, least, frequent), least), "suspects")
+        with session_settings(docs.sparkSession, _HASH_JOINS_IF_MEASURED_SMALL):
+            matched = _matched(suspects, _lines(texts), least)
 
     gone = matched.select("line.doc_id", F.col("line.number").alias("gone"))
     verdicts = firsts.select("line.*").unionByName(gone, allowMissingColumns=True)
@@ -83,7 +94,7 @@ def _rarity_levels(lines: DataFrame) -> Column:
     """
     counter = F.xxhash64("word").bitwiseAND(_COUNTERS - 1).alias("counter")
     counts = lines.select(F.explode(_split()).alias("word")).groupBy(counter).count()
-    with session_settings(lines.sparkSession, _ALL_COUNTERS_IN_FAST_MAP):
+    with session_settings(lines.sparkSession, _COUNTING):
         by_level = counts.groupBy(F.floor(F.log2("count"))).agg(F.collect_list("counter")).collect()
     levels = [0] * _COUNTERS
     for level, counters in by_level:
@@ -97,6 +108,11 @@ def _spare(threshold: Fraction) -> Column:
     return F.expr(f"int(size * {threshold.denominator - threshold.numerator}L div {threshold.denominator})")
 
 
+def _band(size: Column) -> Column:
+    """The band of a size. Each is twice as wide as the one before, and band 2 has the sizes from 5 to 9."""
+    return F.floor(F.log2((size + 0.25) / 1.25))
+
+
 def _distinct_sets(lines: DataFrame, threshold: Fraction) -> DataFrame:
     """The first `line` with each set of words, and every blank line, with `size`, parities and `prefix`.
 
@@ -125,90 +141,97 @@ def _distinct_sets(lines: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _parities() -> Iterator[Column]:
-    for name, (least_size, bits, value) in _PARITIES.items():
+    for name, (least_band, bits, value) in _PARITIES.items():
         part = f"filter(ranks, rank -> (rank & {bits}) = {value})" if bits else "ranks"
         parity = F.expr(f"aggregate({part}, 0L, (parity, rank) -> parity ^ shiftleft(1L, int(rank & 63)))")
-        yield F.when(F.col("size") >= least_size, parity).alias(name)
+        yield F.when(_band(F.col("size")) >= least_band, parity).alias(name)
 
 
-def _least_difference() -> str:
-    """A lower bound on the words that only one of `this` and `that` has: the parity bits that differ, by quarter."""
-    whole, half, in_half, outside_half = (f"coalesce(this.{name} ^ that.{name}, 0L)" for name in _PARITIES)
-    quarters = [in_half, f"{half} ^ {in_half}", outside_half, f"{whole} ^ {half} ^ {outside_half}"]
-    return " + ".join(f"bit_count({bits})" for bits in quarters)
+def _in_bands(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets once for each `band` that may hold a match of at most their size, with only that band's parities."""
+    size, band = F.col("size"), F.col("band")
+    # The set nearest to another is the one with one word more.
+    can_match = size.cast("long") * (threshold.denominator - threshold.numerator) >= threshold.numerator
+    ends = {"least_band": _band(size - _spare(threshold)), "own_band": _band(size)}
+    banded = sets.where(can_match).withColumns(ends).withColumn("band", F.explode(F.sequence(*ends)))
+    shared = {name: F.when(band >= least, F.col(name)).otherwise(0) for name, (least, _, _) in _PARITIES.items()}
+    return banded.withColumns(shared)
 
 
 def _keyed(sets: DataFrame, threshold: Fraction, frequent: int) -> DataFrame:
-    """One row per join `key` of a line, with `rest`, the number of its words from the key's first word on."""
-    spare = _spare(threshold)
-    # The set nearest to another is the one with one word more.
-    can_match = F.col("size").cast("long") * (threshold.denominator - threshold.numerator) >= threshold.numerator
-    words = sets.where(can_match).select("*", F.posexplode(F.slice("prefix", 1, spare + 1)).alias("place", "word"))
+    """One row per join `key` of a line, with `rest`, the number of its words from the key's first word on.
+
+    A key's low bits are its band. A row is `indexed` if it may meet a line at least as long as its own. Of two
+    similar lines the shorter has such a row, so the others are never joined with each other.
+    """
+    part, whole = threshold.numerator, threshold.denominator
+    size, band, place = F.col("size"), F.col("band"), F.col("place")
+    prefix = F.posexplode(F.slice("prefix", 1, _spare(threshold) + 1)).alias("place", "word")
+    words = _in_bands(sets, threshold).select("*", prefix).withColumn("rest", size - place)
+    longest_match = F.expr(f"rest * {whole + part}L div {part} - size")
+    words = words.where((band == F.col("least_band")) | (band <= _band(longest_match)))
 
     is_frequent = F.shiftright("word", _HASH_BITS) >= frequent.bit_length() - 1
-    alone = F.when(~is_frequent | (F.col("size") > _LONGEST_PAIRED), 0).otherwise(1)
-    paired = is_frequent & (F.col("size") - spare <= _LONGEST_PAIRED)
-    seconds = F.slice("prefix", F.col("place") + 1 + alone, F.when(paired, F.size("prefix")).otherwise(1))
-    keyed = words.withColumn("second", F.explode(seconds))
-    key = F.shiftrightunsigned(F.xxhash64("word", "second"), 64 - _KEY_BITS)
-    return keyed.withColumn("rest", F.col("size") - F.col("place")).select(key.alias("key"), "line.*", *_FILTERED_BY)
+    seconds = F.when(is_frequent & (band < _FIRST_UNPAIRED_BAND), F.slice("prefix", place + 2, F.size("prefix")))
+    key = F.xxhash64("word", "second").bitwiseAND(_KEY_MASK - _BAND_MASK).bitwiseOR(band)
+    indexed = (band == F.col("own_band")) & (longest_match >= size)
+    paired = words.withColumn("second", F.explode_outer(seconds))
+    return paired.select(key.alias("key"), indexed.alias("indexed"), "line.*", *_FILTERED_BY)
+
 
+def _least_difference() -> str:
+    """A lower bound on the words that only one of `this` and `that` has: the parity bits that differ, by quarter."""
+    whole, half, in_half, outside_half = (f"this.{name} ^ that.{name}" for name in _PARITIES)
+    quarters = [in_half, f"{half} ^ {in_half}", outside_half, f"{whole} ^ {half} ^ {outside_half}"]
+    return " + ".join(f"bit_count({bits})" for bits in quarters)
 
-def _may_match(threshold: Fraction) -> Column:
-    """The filters on two keyed rows, `this` and `that`, which hold if the key starts with their first common word."""
+
+def _joined(these: DataFrame, those: DataFrame, threshold: Fraction, condition: str, how: str = "inner") -> DataFrame:
+    """Join keyed rows, as `this` and `that`, under the filters that hold for the first common word of a match."""
     part, whole = threshold.numerator, threshold.denominator
     sizes = "(this.size + that.size)"
+    parity = f"({_least_difference()}) * {whole + part}L <= {sizes} * {whole - part}L"
     length = f"least(this.size, that.size) * {whole}L >= greatest(this.size, that.size) * {part}L"
     position = f"least(this.rest, that.rest) * {whole + part}L >= {sizes} * {part}L"
-    rough, fine = (
-        f"({difference}) * {whole + part}L <= {sizes} * {whole - part}L"
-        for difference in ("bit_count(this.parity ^ that.parity)", _least_difference())
-    )
-    return F.expr(f"this.key = that.key AND {rough} AND {length} AND {position} AND {fine}")
+    on = F.expr(f"this.key = that.key AND {parity} AND {length} AND {position} AND ({condition})")
+    return these.alias("this").join(those.alias("that"), on, how)
 
 
-def _by_prefix(keyed: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The rows early enough in their line to meet one of equal size, and the later ones.
+def _suspects(keyed: DataFrame, threshold: Fraction) -> DataFrame:
+    """The keyed rows that pass the filters with some other line, each with the `previous` key of its line and band."""
 
-    Two later rows always fail the positional filter, so they are never joined, however many share a key.
-    """
-    part, whole = threshold.numerator, threshold.denominator
-    is_early = F.expr(f"rest * {whole + part}L >= size * {2 * part}L")
-    return keyed.where(is_early), keyed.where(~is_early)
-
-
-def _matched(keyed: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each `line` that is similar to an earlier one."""
+    def with_partner(these: DataFrame, those: DataFrame, indexed: bool) -> DataFrame:
+        is_other = "this.doc_id != that.doc_id OR this.number != that.number"
+        return _joined(these, those, threshold, is_other, "semi").withColumn("indexed", F.lit(indexed))
 
-    def joined(these: DataFrame, those: DataFrame, condition: str, how: str = "inner") -> DataFrame:
-        return these.alias("this").join(those.alias("that"), _may_match(threshold) & F.expr(condition), how)
+    index, probes = (keyed.where(side).drop("indexed") for side in ("indexed", "NOT indexed"))
+    partitions = _PREFIX_PARTITIONS * int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with session_settings(keyed.sparkSession, {"spark.sql.shuffle.partitions": str(partitions)}):
+        hits = stored(with_partner(index, index, True).union(with_partner(probes, index, False)), "index-hits")
+    probe_hits = hits.where("NOT indexed")
+    probed, _ = BloomFilter.of(probe_hits, "key").split(index, "key")
+    rows = hits.union(with_partner(probed, probe_hits, True))
 
-    def with_partner(these: DataFrame, those: DataFrame) -> DataFrame:
-        return joined(these, those, "this.doc_id != that.doc_id OR this.number != that.number", "semi")
+    rows = rows.select("key", "indexed", F.struct("doc_id", "number").alias("line"), *_FILTERED_BY)
+    in_band = Window.partitionBy("line", F.col("key").bitwiseAND(_BAND_MASK)).orderBy(F.desc("rest"), "key")
+    return rows.withColumn("previous", F.lag("key").over(in_band)).where("key IS DISTINCT FROM previous")
 
-    def pairs(these: DataFrame, those: DataFrame) -> DataFrame:
-        # Lines that also share the key before this one have met there.
-        is_new = "this.line > that.line AND coalesce(this.previous != that.previous, true)"
-        return joined(these, those, is_new).select("this.line", F.col("that.line").alias("other"))
 
-    early, late = _by_prefix(keyed, threshold)
-    suspects = with_partner(early, early).union(with_partner(early, late)).union(with_partner(late, early))
-    suspects = stored(_with_previous_key(suspects), "suspects")
+def _matched(suspects: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `line` that is similar to an earlier one."""
     contents = stored(split_by_ids(lines, suspects.select("line").distinct(), "line")[0], "suspect-lines")
 
+    def matching(these: DataFrame, those: DataFrame, condition: str = "true") -> DataFrame:
+        pairs = _joined(these, those, threshold, f"this.line > that.line AND {condition}")
+        return _verified(pairs.select("this.line", F.col("that.line").alias("other")), contents, threshold)
+
     earliest = suspects.groupBy("key").agg(F.min(F.struct("line", *_FILTERED_BY)).alias("earliest"))
-    earliest = stored(earliest.select("key", "earliest.*"), "earliest").withColumn("previous", F.lit(None))
-    settled = _verified(pairs(suspects, earliest), contents, threshold)
-    unsettled = suspects.join(settled, "line", "anti")
-    early, late = _by_prefix(suspects, threshold)
-    others = pairs(unsettled, early).union(pairs(_by_prefix(unsettled, threshold)[0], late))
-    return settled.union(_verified(others, contents, threshold))
-
-
-def _with_previous_key(keyed: DataFrame) -> DataFrame:
-    """The different keyed rows, with their `line` and the key before theirs in it."""
-    rows = keyed.select("key", F.struct("doc_id", "number").alias("line"), *_FILTERED_BY).repartition("line").distinct()
-    return rows.withColumn("previous", F.lag("key").over(Window.partitionBy("line").orderBy(F.desc("rest"), "key")))
+    settled = matching(suspects, stored(earliest.select("key", "earliest.*"), "earliest"))
+    sides = F.explode(F.when(F.col("indexed"), F.lit([True, False])).otherwise(F.lit([True])))
+    unsettled = suspects.join(settled, "line", "anti").withColumn("side", sides)
+    # Lines that also share the key before this one have met there.
+    is_new = "this.side = that.indexed AND coalesce(this.previous != that.previous, true)"
+    return settled.union(matching(unsettled, suspects, is_new))
 
 
 def _verified(pairs: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:

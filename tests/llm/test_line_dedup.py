@@ -1,6 +1,7 @@
 """Removing near-duplicate lines."""
 
 import random
+from itertools import product
 
 import pytest
 
@@ -51,6 +52,17 @@ def test_ties_chains_blank_lines_and_very_long_lines(spark):
     }
 
 
+@pytest.mark.parametrize("frequent", [1, 2**30])
+def test_ties_across_every_band_of_sizes(spark, frequent):
+    """A line and its shortest match, or one word less. The words that it lacks are the rarest of the longer one."""
+    texts, expected = {}, {}
+    for doc_id, (size, short_by, step) in enumerate(product(range(5, 420), (0, 1), (1, -1))):
+        line = [f"d{doc_id}w{n}" for n in range(size)]
+        texts[doc_id] = "\n".join([" ".join(line), " ".join(line[size // 5 + short_by :])][::step])
+        expected[doc_id] = (2, 1 - short_by)
+    assert by_id(remove_similar_lines(frame(spark, texts), 0.8, frequent), "n_lines", "n_removed") == expected
+
+
 def test_large_families_of_lines_are_not_compared_in_pairs(spark):
     unlike, alike = "concat('page ', id, ' of the site')", "concat('one two three four five six seven eight nine ', id)"
     docs = spark.range(100_000).selectExpr("id AS doc_id", f"concat_ws('\\n', {unlike}, {alike}) AS text")
