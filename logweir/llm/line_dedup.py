@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from logweir.llm.bloom import BloomFilter
 from logweir.llm.frames import GAP, identified_texts, split_by_ids
 from logweir.llm.steps import stored
+from logweir.operators.lookup import lookup
 from logweir.session import session_settings
 
 _COUNTERS = 2**18
@@ -65,12 +66,14 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, frequent: int
     verdicts = firsts.select("line.*").unionByName(gone, allowMissingColumns=True)
     numbers = F.sort_array(F.array_except(F.collect_list("number"), F.collect_list("gone")))
     kept = verdicts.repartition("doc_id").groupBy("doc_id").agg(numbers.alias("kept"))
-    marked = texts.select("doc_id", F.split("text", "\n").alias("lines")).join(kept, "doc_id", "left")
-    return marked.withColumn("kept", F.coalesce("kept", F.array())).select(
+    marked = lookup(texts, kept, ["doc_id"], spread_by=["doc_id"])
+    n_removed = (F.size("lines") - F.size("kept")).cast("long")
+    others = F.array_join(F.transform("kept", lambda number: F.get("lines", number)), "\n")
+    return marked.withColumns({"lines": F.split("text", "\n"), "kept": F.coalesce("kept", F.array())}).select(
         "doc_id",
         F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - F.size("kept")).cast("long").alias("n_removed"),
-        F.array_join(F.transform("kept", lambda number: F.get("lines", number)), "\n").alias("text"),
+        n_removed.alias("n_removed"),
+        F.when(n_removed == 0, F.col("text")).otherwise(others).alias("text"),
     )
 
 
@@ -83,7 +86,8 @@ def _lines(texts: DataFrame) -> DataFrame:
 def _split(content: str = "content") -> Column:
     """A line's words, with empty strings between adjacent white space."""
     # Splitting at a plain space is several times faster than at a class, and most lines have no other gaps.
-    has_other_gaps = reduce(or_, (F.col(content).contains(gap) for gap in "\t\x0b\x0c\r"))
+    octets = F.col(content).cast("binary")
+    has_other_gaps = reduce(or_, (F.contains(octets, F.lit(gap.encode())) for gap in "\t\x0b\x0c\r"))
     return F.when(has_other_gaps, F.split(content, GAP)).otherwise(F.split(content, " "))
 
 
@@ -237,8 +241,10 @@ def _matched(suspects: DataFrame, lines: DataFrame, threshold: Fraction) -> Data
 def _verified(pairs: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
     """Each `line` whose words are similar to those of an `other` line that it is paired with."""
     compared = pairs.distinct().join(contents.toDF("other", "other_content"), "other").join(contents, "line")
-    own, others = (F.array_except(_split(content), F.lit([""])) for content in ("content", "other_content"))
-    shared, sizes = F.size(F.array_intersect(own, others)).cast("long"), F.size(own).cast("long") + F.size(others)
+    words = {side: F.array_except(_split(side), F.lit([""])) for side in ("content", "other_content")}
+    shared = F.size(F.array_intersect(*words)).cast("long")
+    sizes = F.size("content").cast("long") + F.size("other_content")
     similar = shared * (threshold.denominator + threshold.numerator) >= sizes * threshold.numerator
-    judged = compared.groupBy("line").agg(F.bool_or(similar).alias("similar"))
-    return stored(judged.where("similar").select("line"), "matched-lines")
+    # Verdicts are stored before they are grouped, so Spark can split the pairs of a line that has very many.
+    verdicts = stored(compared.withColumns(words).select("line", similar.alias("similar")), "line-verdicts")
+    return verdicts.where("similar").select("line").distinct()
